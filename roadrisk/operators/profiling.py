@@ -78,12 +78,14 @@ def preview(df: DataFrame, order_by: Sequence[str], n: int = 10) -> DataFrame:
     return first.select(F.row_number().over(w).cast("int").alias("position"), *df.columns)
 
 
-def approx_distinct(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
+def approx_distinct(df: DataFrame, cols: Sequence[str], lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct non-null values per column, ``column_name, approx_distinct``.
 
-    HyperLogLog++ sketches are built per partition and merged, so the cost is one scan and a
-    tiny shuffle whatever the number of distinct values; ``rsd`` is the relative standard
-    deviation of each estimate.
+    One HyperLogLog sketch per column is built in each partition and the sketches are merged,
+    so the cost is one scan and a shuffle of a few kilobytes per partition whatever the number of
+    distinct values. The sketch counts small sets exactly; with ``lg_config_k=14`` the relative
+    standard error of larger counts is about 0.8%.
     """
-    agg = df.agg(*[F.approx_count_distinct(F.col(c), rsd).cast("double").alias(c) for c in cols])
+    agg = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k))
+                   .cast("double").alias(c) for c in cols])
     return agg.unpivot([], list(cols), "column_name", "approx_distinct")

@@ -13,3 +13,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` at ``path`` and return the written table, cutting its lineage."""
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
