@@ -113,7 +113,7 @@ def evaluate(fitted: FittedForest) -> DataFrame:
                       F.lit(fitted.num_trees).cast("int").alias("num_trees"), "accuracy")
 
 
-def test_predictions(fitted: FittedForest, key: Sequence[str] = KEY) -> DataFrame:
+def held_out_predictions(fitted: FittedForest, key: Sequence[str] = KEY) -> DataFrame:
     """The held-out rows: ``key``, true ``label`` and ``prediction``."""
     scored = score(fitted.model, fitted.test, keep=[*key, fitted.label])
     return scored.select(*key, F.col(fitted.label).cast("int").alias("label"), "prediction")

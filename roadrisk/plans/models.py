@@ -25,8 +25,8 @@ from roadrisk.operators.models import (
     fit_forest,
     load_model,
     save_model,
+    held_out_predictions,
     score,
-    test_predictions,
 )
 from roadrisk.operators.risk import group_size_buckets, group_statistics, label_high_risk, \
     risk_summary
@@ -72,7 +72,7 @@ def severity_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, fitted: FittedForest, out: str) -> DataFrame:
-    result = materialize(test_predictions(fitted), os.path.join(out, "test_predictions"))
+    result = materialize(held_out_predictions(fitted), os.path.join(out, "test_predictions"))
     fitted.release()
     return result
 
@@ -146,7 +146,8 @@ def severity_prediction(clean: DataFrame, out_dir: str) -> DataFrame:
     fitted = fit_severity_model(clean)
     try:
         save_model(fitted.model, os.path.join(out_dir, "model"))
-        preds = materialize(test_predictions(fitted), os.path.join(out_dir, "test_predictions"))
+        preds = materialize(held_out_predictions(fitted),
+                            os.path.join(out_dir, "test_predictions"))
         matrix = materialize(confusion_matrix(preds, "label", "prediction"),
                              os.path.join(out_dir, "confusion_matrix"))
         write_table(feature_importance(fitted.forest, fitted.features, spark),
@@ -199,7 +200,7 @@ def area_risk(clean: DataFrame, out_dir: str) -> DataFrame:
     else:
         try:
             save_model(fitted.model, os.path.join(out_dir, "model"))
-            write_table(test_predictions(fitted), os.path.join(out_dir, "test_predictions"))
+            write_table(held_out_predictions(fitted), os.path.join(out_dir, "test_predictions"))
             write_table(feature_importance(fitted.forest, fitted.features, spark, 10),
                         os.path.join(out_dir, "feature_importance"))
             fit = evaluate(fitted).first()
