@@ -77,11 +77,16 @@ def fit_forest(labelled: DataFrame, categories: Sequence[str], num_trees: int,
         StorageLevel.MEMORY_AND_DISK)
     try:
         stages = fit_feature_stages(split, categories)
-        prepared = stages.transform(split.where(F.col("split") == TRAIN))
+        prepared = stages.transform(split.where(F.col("split") == TRAIN)).select(
+            FEATURES_COLUMN, F.col(label).cast("double").alias(label))
+        # The forest makes one pass over its input per tree level; spread the (narrow) feature
+        # rows over every core first, whatever partitioning the split left behind.
+        parallelism = labelled.sparkSession.sparkContext.defaultParallelism
         forest = RandomForestClassifier(
             featuresCol=FEATURES_COLUMN, labelCol=label, numTrees=num_trees, seed=seed,
             maxDepth=max_depth, featureSubsetStrategy=feature_subset, maxBins=max_bins,
-        ).fit(prepared.withColumn(label, F.col(label).cast("double")))
+            cacheNodeIds=True, maxMemoryInMB=512,
+        ).fit(prepared.repartition(parallelism))
     except Exception:
         split.unpersist()
         raise

@@ -7,8 +7,8 @@ for the classes with the largest remainders (ties to the smaller label).
 Membership needs a rank of every row within its class in a seeded random order. One window over
 a whole class would put that class in one task, so each class is cut into hash buckets: bucket
 sizes are counted (a tiny table), their running offsets are broadcast, and a row's rank is its
-bucket's offset plus its position inside the bucket. Every bucket holds about
-``rows_per_bucket`` rows whatever the class sizes.
+bucket's offset plus its position inside the bucket. Buckets hold about ``rows_per_bucket`` rows
+until there are ``max_buckets`` of them, which bounds the broadcast offset table.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def split_sizes(class_counts: dict, test_fraction: float = 0.2) -> dict:
 
 
 def stratified_split(df: DataFrame, label: str, key: Sequence[str], test_fraction: float = 0.2,
-                     seed: int = 42, rows_per_bucket: int = 1_000_000,
+                     seed: int = 42, rows_per_bucket: int = 50_000, max_buckets: int = 100_000,
                      split_col: str = "split") -> DataFrame:
     """``df`` with ``split_col`` set to ``'train'`` or ``'test'``, class proportions kept.
 
@@ -60,7 +60,7 @@ def stratified_split(df: DataFrame, label: str, key: Sequence[str], test_fractio
               df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     sizes = split_sizes(counts, test_fraction)
     n = sum(counts.values())
-    n_buckets = max(1, math.ceil(n / rows_per_bucket))
+    n_buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
 
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in key])
     keyed = (df.withColumn("__h", h)

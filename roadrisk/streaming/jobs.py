@@ -23,8 +23,8 @@ from roadrisk.operators.cleaning import drop_incomplete
 from roadrisk.operators.risk import high_risk_of
 from roadrisk.operators.versions import latest_versions
 from roadrisk.sources.schemas import ACCIDENT_REPORTS, AREA, RECORD_COLUMNS
-from roadrisk.sources.uploads import parse_uploads
-from roadrisk.streaming.sinks import read_batches, read_latest_batch, write_batch
+from roadrisk.plans.uploads import write_uploads
+from roadrisk.streaming.sinks import batch_path, read_batches, read_latest_batch, write_batch
 
 
 def _start(writer, checkpoint: str, available_now: bool, query_name: str | None):
@@ -207,11 +207,8 @@ def ingest_uploads_stream(lines: DataFrame, out_dir: str, checkpoint: str,
     written under its batch id.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        records, quarantine = parse_uploads(batch)
-        write_batch(records, os.path.join(out_dir, "records"), batch_id)
-        write_batch(quarantine, os.path.join(out_dir, "quarantine"), batch_id)
-        batch.unpersist()
+        write_uploads(batch, batch_path(os.path.join(out_dir, "records"), batch_id),
+                      batch_path(os.path.join(out_dir, "quarantine"), batch_id))
 
     writer = lines.writeStream.foreachBatch(sink)
     return _start(writer, checkpoint, available_now, None)
