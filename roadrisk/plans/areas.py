@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.operators.frequency import approx_top_values, top_values, value_counts
+from roadrisk.operators.frequency import approx_top_values, one_row, top_values, value_counts
 from roadrisk.operators.risk import (
     group_size_buckets,
     group_statistics,
@@ -16,9 +16,13 @@ from roadrisk.operators.risk import (
     risk_threshold as threshold_for,
     threshold_of,
 )
-from roadrisk.operators.frequency import one_row
-from roadrisk.plans.common import CLEAN_PARTNER_SQL, CLEAN_REPORTS_SQL, clean_partner_reports, \
-    clean_reports, top_k_sql
+from roadrisk.plans.common import (
+    CLEAN_PARTNER_SQL,
+    CLEAN_REPORTS_SQL,
+    clean_partner_reports,
+    clean_reports,
+    top_k_sql,
+)
 from roadrisk.sources.schemas import AREA
 
 
@@ -162,3 +166,21 @@ WHERE n >= (SELECT quantile_cont(CAST(n AS DOUBLE), 0.7) FROM top)
 def area_counts(clean: DataFrame) -> DataFrame:
     """``value, n`` per area of the clean reports."""
     return value_counts(clean, AREA)
+
+
+def casualties_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reports, total casualties and mean casualties per report for every area."""
+    clean = clean_reports(spark, tables_dir)
+    return clean.groupBy(F.col(AREA).alias("area")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("Number_of_casualties").cast("long").alias("casualties"),
+        F.avg("Number_of_casualties").alias("mean_casualties"))
+
+
+# Casualties per area among clean reports.
+CASUALTIES_BY_AREA_SQL = f"""
+SELECT "Area_accident_occured" AS area, CAST(count(*) AS BIGINT) AS n,
+       CAST(sum("Number_of_casualties") AS BIGINT) AS casualties,
+       avg("Number_of_casualties") AS mean_casualties
+FROM ({CLEAN_REPORTS_SQL}) GROUP BY 1
+"""

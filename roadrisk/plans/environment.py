@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.operators.frequency import crosstab, top_values_by_column, with_share
-from roadrisk.plans.common import CLEAN_REPORTS_SQL, clean_reports
+from roadrisk.operators.labels import label_by_keywords
+from roadrisk.plans.common import CLEAN_REPORTS_SQL, SEVERE_LABEL_SQL, clean_reports
 from roadrisk.plans.output import write_table
 from roadrisk.session import run_folder
 from roadrisk.sources.schemas import ENVIRONMENT_COLUMNS
@@ -89,3 +90,28 @@ def environment_analysis_page(spark: SparkSession, tables_dir: str,
 
 # Top eight values per factor with share of all clean rows.
 ENVIRONMENT_ANALYSIS_PAGE_SQL = _factor_sql(8, with_pct=True)
+
+
+def severity_rate_by_environment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of severe clean reports for every weather, light and road-surface value.
+
+    ``factor, value, n, n_severe, severe_pct``, where severe is the keyword severity label. One
+    scan feeds all three factors, and counts are combined map-side.
+    """
+    labelled = label_by_keywords(clean_reports(spark, tables_dir), "Accident_severity")
+    long = labelled.select("label", *ENVIRONMENT_COLUMNS).unpivot(
+        ["label"], list(ENVIRONMENT_COLUMNS), "factor", "value")
+    rates = long.where(F.col("value").isNotNull()).groupBy("factor", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").cast("long").alias("n_severe"))
+    return rates.withColumn("severe_pct", F.col("n_severe") * F.lit(100.0) / F.col("n"))
+
+
+# Share of severe reports per environment value.
+SEVERITY_RATE_BY_ENVIRONMENT_SQL = f"""
+WITH clean AS (SELECT *, {SEVERE_LABEL_SQL} AS label FROM ({CLEAN_REPORTS_SQL}))
+SELECT factor, value, CAST(count(*) AS BIGINT) AS n, CAST(sum(label) AS BIGINT) AS n_severe,
+       100.0 * sum(label) / count(*) AS severe_pct
+FROM ({' UNION ALL '.join(f"SELECT '{c}' AS factor, \"{c}\" AS value, label FROM clean"
+                          for c in ENVIRONMENT_COLUMNS)})
+GROUP BY factor, value
+"""

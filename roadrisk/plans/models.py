@@ -28,8 +28,12 @@ from roadrisk.operators.models import (
     held_out_predictions,
     score,
 )
-from roadrisk.operators.risk import group_size_buckets, group_statistics, label_high_risk, \
-    risk_summary
+from roadrisk.operators.risk import (
+    group_size_buckets,
+    group_statistics,
+    label_high_risk,
+    risk_summary,
+)
 from roadrisk.plans.common import clean_reports
 from roadrisk.plans.output import materialize, write_table
 from roadrisk.session import run_folder

@@ -6,8 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadrisk.operators.versions import COMMON_COLUMNS, latest_versions, merge_feeds, \
-    merge_versions
+from roadrisk.operators.versions import (
+    COMMON_COLUMNS,
+    latest_versions,
+    merge_feeds,
+    merge_versions,
+)
 from roadrisk.plans.output import child_names, exists, materialize
 from roadrisk.session import run_folder
 from roadrisk.sources.schemas import ACCIDENT_REPORTS

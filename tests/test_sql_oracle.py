@@ -32,6 +32,7 @@ CASES = [
     ("environment", "environment_highlights", "ENVIRONMENT_HIGHLIGHTS_SQL"),
     ("environment", "weather_light_crosstab", "WEATHER_LIGHT_CROSSTAB_SQL"),
     ("environment", "environment_analysis_page", "ENVIRONMENT_ANALYSIS_PAGE_SQL"),
+    ("environment", "severity_rate_by_environment", "SEVERITY_RATE_BY_ENVIRONMENT_SQL"),
     ("temporal", "hour_of_day", "HOUR_OF_DAY_SQL"),
     ("temporal", "hour_from_prefix", "HOUR_FROM_PREFIX_SQL"),
     ("temporal", "day_number", "DAY_NUMBER_SQL"),
@@ -51,6 +52,7 @@ CASES = [
     ("areas", "area_statistics", "AREA_STATISTICS_SQL"),
     ("areas", "area_size_buckets", "AREA_SIZE_BUCKETS_SQL"),
     ("areas", "merged_high_risk_areas", "MERGED_HIGH_RISK_AREAS_SQL"),
+    ("areas", "casualties_by_area", "CASUALTIES_BY_AREA_SQL"),
     ("severity", "parse_number", "PARSE_NUMBER_SQL"),
     ("severity", "severity_keyword_label", "SEVERITY_KEYWORD_LABEL_SQL"),
     ("severity", "severity_median_label", "SEVERITY_MEDIAN_LABEL_SQL"),
