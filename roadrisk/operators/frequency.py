@@ -2,6 +2,10 @@
 
 Ties follow one rule everywhere: count descending, then value ascending in code-point order.
 Null keys are skipped. Ranked results carry a ``rank`` column starting at 1.
+
+Every counting operator takes an optional ``weight`` column: rows then count as many times as
+their weight, so the operators also run on an aggregated summary (one row per distinct value
+combination with its count) instead of the records, which lets one scan feed many results.
 """
 
 from __future__ import annotations
@@ -21,11 +25,19 @@ def _by_count(value: str = "value") -> list[Column]:
     return [F.col("n").desc(), F.col(value).asc()]
 
 
-def value_counts(df: DataFrame, col, value: str = "value") -> DataFrame:
+def count_of(weight: str | None = None) -> Column:
+    """Rows counted one each, or by their ``weight`` column."""
+    if weight is None:
+        return F.count(F.lit(1))
+    return F.coalesce(F.sum(weight), F.lit(0)).cast("long")
+
+
+def value_counts(df: DataFrame, col, value: str = "value", weight: str | None = None
+                 ) -> DataFrame:
     """``value, n``: rows per non-null value of ``col`` (partial counts are combined map-side)."""
     c = as_column(col)
     return (df.where(c.isNotNull()).groupBy(c.alias(value))
-            .agg(F.count(F.lit(1)).alias("n")))
+            .agg(count_of(weight).alias("n")))
 
 
 def rank_counts(counts: DataFrame, value: str = "value") -> DataFrame:
@@ -38,23 +50,24 @@ def rank_counts(counts: DataFrame, value: str = "value") -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def frequencies(df: DataFrame, col, value: str = "value") -> DataFrame:
+def frequencies(df: DataFrame, col, value: str = "value", weight: str | None = None) -> DataFrame:
     """Every non-null value of ``col`` with its count and rank, most frequent first."""
-    return rank_counts(value_counts(df, col, value), value).orderBy("rank")
+    return rank_counts(value_counts(df, col, value, weight), value).orderBy("rank")
 
 
-def top_values(df: DataFrame, col, k: int = 10, value: str = "value") -> DataFrame:
+def top_values(df: DataFrame, col, k: int = 10, value: str = "value",
+               weight: str | None = None) -> DataFrame:
     """The ``k`` most frequent non-null values of ``col``: ``value, n, rank``.
 
     The sort-and-limit is planned as a per-partition top-k merged into one final list, so only
     ``k`` rows per partition leave the aggregation.
     """
-    top = value_counts(df, col, value).orderBy(*_by_count(value)).limit(k)
+    top = value_counts(df, col, value, weight).orderBy(*_by_count(value)).limit(k)
     return rank_counts(top, value)
 
 
 def top_values_per_group(df: DataFrame, group, col, k: int = 3, group_name: str = "group",
-                         value: str = "value") -> DataFrame:
+                         value: str = "value", weight: str | None = None) -> DataFrame:
     """The ``k`` most frequent values of ``col`` within each group: ``group, value, n, rank``.
 
     Counts are aggregated per (group, value) first. The ranking window then keeps ``k`` rows per
@@ -64,22 +77,25 @@ def top_values_per_group(df: DataFrame, group, col, k: int = 3, group_name: str
     g, c = as_column(group), as_column(col)
     counts = (df.where(g.isNotNull() & c.isNotNull())
               .groupBy(g.alias(group_name), c.alias(value))
-              .agg(F.count(F.lit(1)).alias("n")))
+              .agg(count_of(weight).alias("n")))
     w = Window.partitionBy(group_name).orderBy(*_by_count(value))
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k))
 
 
 def top_values_by_column(df: DataFrame, cols: Sequence[str], k: int = 8,
-                         factor: str = "factor", value: str = "value") -> DataFrame:
+                         factor: str = "factor", value: str = "value",
+                         weight: str | None = None) -> DataFrame:
     """The ``k`` most frequent values of each column in ``cols``: ``factor, value, n, rank``.
 
     The columns are unpivoted into ``(factor, value)`` pairs so one scan and one aggregation
     serve all of them.
     """
-    long = df.select(*[F.col(c).cast("string") for c in cols]).unpivot(
-        [], list(cols), factor, value)
-    return top_values_per_group(long, factor, value, k, group_name=factor, value=value)
+    ids = [weight] if weight else []
+    long = df.select(*ids, *[F.col(c).cast("string") for c in cols]).unpivot(
+        ids, list(cols), factor, value)
+    return top_values_per_group(long, factor, value, k, group_name=factor, value=value,
+                                weight=weight)
 
 
 def one_row(*frames: DataFrame) -> DataFrame:
@@ -93,14 +109,14 @@ def one_row(*frames: DataFrame) -> DataFrame:
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in names])
 
 
-def top_share(df: DataFrame, col, k: int = 5) -> DataFrame:
+def top_share(df: DataFrame, col, k: int = 5, weight: str | None = None) -> DataFrame:
     """Share of **all** rows that hold one of the ``k`` most frequent values of ``col``.
 
     One row: ``n_top`` (sum of the top-k counts), ``n_total`` (all rows, nulls included) and
     ``pct = 100 * n_top / n_total``, null when the table is empty.
     """
-    top = top_values(df, col, k).agg(F.sum("n").cast("long").alias("n_top"))
-    total = df.agg(F.count(F.lit(1)).alias("n_total"))
+    top = top_values(df, col, k, weight=weight).agg(F.sum("n").cast("long").alias("n_top"))
+    total = df.agg(count_of(weight).alias("n_total"))
     both = one_row(top, total)
     return both.select(
         F.coalesce(F.col("n_top"), F.lit(0)).cast("long").alias("n_top"),
@@ -131,7 +147,8 @@ def first_seen(df: DataFrame, col, order_by: Sequence[str], k: int = 5,
 
 
 def crosstab(df: DataFrame, row: str, col: str, row_name: str = "row_value",
-             col_name: str = "col_value", max_values: int = 10000) -> DataFrame:
+             col_name: str = "col_value", max_values: int = 10000,
+             weight: str | None = None) -> DataFrame:
     """Counts for every observed ``row`` value by every observed ``col`` value, zero filled.
 
     Long form: ``row_name, col_name, n``. The distinct ``col`` values become pivot columns; their
@@ -150,7 +167,8 @@ def crosstab(df: DataFrame, row: str, col: str, row_name: str = "row_value",
                                T.StructField("n", T.LongType())])
         return df.sparkSession.createDataFrame([], schema)
     slots = [f"__v{i}" for i in range(len(values))]
-    wide = pairs.groupBy(F.col(row).alias(row_name)).pivot(col, values).count().toDF(
+    grouped = pairs.groupBy(F.col(row).alias(row_name)).pivot(col, values)
+    wide = (grouped.count() if weight is None else grouped.agg(F.sum(weight))).toDF(
         row_name, *slots)
     lookup = F.array(*[F.lit(v) for v in values])
     long = wide.unpivot([row_name], slots, "__slot", "__n")

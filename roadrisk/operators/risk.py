@@ -72,7 +72,9 @@ def risk_summary(df: DataFrame, col: str = "Area_accident_occured", q: float = 0
                  top_k: int | None = 20) -> DataFrame:
     """One row: ``n_areas`` (all distinct values), ``n_high_risk`` and ``threshold``."""
     counts = value_counts(df, col)
-    n_groups = counts.agg(F.count(F.lit(1)).cast("long").alias("n_areas"))
+    # Counting ``n`` (not rows) keeps this branch's aggregation identical to the others', so
+    # the three share one shuffle of the records.
+    n_groups = counts.agg(F.count("n").cast("long").alias("n_areas"))
     high = high_risk_of(counts, q, top_k).agg(
         F.count(F.lit(1)).cast("long").alias("n_high_risk"))
     thr = threshold_of(counts, q, top_k)

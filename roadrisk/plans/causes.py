@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadrisk.functions import keyword_category
@@ -24,7 +25,8 @@ from roadrisk.plans.common import (
     clean_reports,
     top_k_sql,
 )
-from roadrisk.plans.output import write_table
+from roadrisk.plans.output import materialize, write_table
+from roadrisk.session import run_folder
 from roadrisk.sources.schemas import AREA, CAUSE
 from roadrisk.sources.tables import read_reports
 
@@ -137,30 +139,46 @@ def approx_top_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_top_values(clean_reports(spark, tables_dir), CAUSE, 10, capacity=2000)
 
 
-def cause_analysis(clean: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """The causes page over clean reports.
+def cause_summary(clean: DataFrame) -> DataFrame:
+    """One row per cause: ``value, n`` and ``first_seen``, its earliest (received_at, report_id).
 
-    Returns the ten most frequent causes with ``pct`` of all clean rows and their keyword
-    ``category``. When ``out_dir`` is given, also writes the most common cause, the top-five
-    share and the first five causes seen, each as its own table.
+    One scan with map-side combining; every result of the causes page is derived from it.
     """
-    total = clean.count()
-    top = with_share(top_values(clean, CAUSE, 10), total).withColumn(
-        "category", keyword_category("value"))
-    if out_dir is not None:
+    return clean.groupBy(F.col(CAUSE).alias("value")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(*ARRIVAL_ORDER)).alias("first_seen"))
+
+
+def cause_analysis(clean: DataFrame, out_dir: str) -> DataFrame:
+    """The causes page over clean reports, written under ``out_dir``.
+
+    ``result`` holds the ten most frequent causes with ``pct`` of all clean rows and their
+    keyword ``category``; beside it are the most common cause, the top-five share and the first
+    five causes seen. The reports are scanned once, into the per-cause summary.
+    """
+    summary = cause_summary(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = summary.agg(F.sum("n")).first()[0] or 0
+        top = with_share(top_values(summary, "value", 10, weight="n"), total).withColumn(
+            "category", keyword_category("value"))
+        top = materialize(top.select("value", "n", "rank", "pct", "category"),
+                          os.path.join(out_dir, "result"))
         write_table(top.where(F.col("rank") == 1).select("value", "n"),
                     os.path.join(out_dir, "most_common_cause"))
-        write_table(top_share(clean, CAUSE, 5), os.path.join(out_dir, "top_causes_share"))
-        firsts = first_seen(clean, CAUSE, ARRIVAL_ORDER, 5)
-        write_table(firsts.withColumn("category", keyword_category("value")),
-                    os.path.join(out_dir, "first_seen_causes"))
-    return top.select("value", "n", "rank", "pct", "category")
+        write_table(top_share(summary, "value", 5, weight="n"),
+                    os.path.join(out_dir, "top_causes_share"))
+        known = summary.where(F.col("value").isNotNull())
+        firsts = known.orderBy("first_seen", "value").limit(5).select(
+            (F.row_number().over(Window.orderBy("first_seen", "value")) - 1).cast("int")
+            .alias("position"), "value", keyword_category("value").alias("category"))
+        write_table(firsts, os.path.join(out_dir, "first_seen_causes"))
+    finally:
+        summary.unpersist()
+    return top
 
 
 def cause_analysis_page(spark: SparkSession, tables_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """The causes page as one job over the clean police reports."""
-    from roadrisk.session import run_folder
     out = out_dir or run_folder(spark, "cause_analysis_page")
     return cause_analysis(clean_reports(spark, tables_dir), out)
 

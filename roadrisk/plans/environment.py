@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.operators.frequency import crosstab, top_values_by_column, with_share
 from roadrisk.operators.labels import label_by_keywords
 from roadrisk.plans.common import CLEAN_REPORTS_SQL, SEVERE_LABEL_SQL, clean_reports
-from roadrisk.plans.output import write_table
+from roadrisk.plans.output import materialize, write_table
 from roadrisk.session import run_folder
 from roadrisk.sources.schemas import ENVIRONMENT_COLUMNS
 
@@ -64,21 +65,29 @@ FROM w CROSS JOIN l LEFT JOIN c ON c.weather = w.weather AND c.light = l.light
 """
 
 
-def environment_analysis(clean: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """The environment page: top eight values per factor with ``pct`` of all clean rows.
+def environment_analysis(clean: DataFrame, out_dir: str) -> DataFrame:
+    """The environment page over clean reports, written under ``out_dir``.
 
-    When ``out_dir`` is given, the top three per factor and the weather-by-light count table
-    are written there.
+    ``result`` holds the top eight values per factor with ``pct`` of all clean rows; beside it
+    are the top three per factor and the weather-by-light count table. The reports are scanned
+    once, into counts per (weather, light, surface) combination, a table bounded by the three
+    vocabularies; everything else is derived from those counts.
     """
-    top = top_values_by_column(clean, ENVIRONMENT_COLUMNS, 8)
-    ranked = with_share(top, clean.count())
-    if out_dir is not None:
-        write_table(ranked.where(F.col("rank") <= 3).drop("pct"),
+    combos = clean.groupBy(*ENVIRONMENT_COLUMNS).agg(F.count(F.lit(1)).alias("n")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = combos.agg(F.sum("n")).first()[0] or 0
+        top = with_share(top_values_by_column(combos, ENVIRONMENT_COLUMNS, 8, weight="n"), total)
+        top = materialize(top.select("factor", "value", "n", "rank", "pct"),
+                          os.path.join(out_dir, "result"))
+        write_table(top.where(F.col("rank") <= 3).drop("pct"),
                     os.path.join(out_dir, "environment_highlights"))
-        write_table(crosstab(clean, "Weather_conditions", "Light_conditions",
-                             row_name="weather", col_name="light"),
+        write_table(crosstab(combos, "Weather_conditions", "Light_conditions",
+                             row_name="weather", col_name="light", weight="n"),
                     os.path.join(out_dir, "weather_light_crosstab"))
-    return ranked.select("factor", "value", "n", "rank", "pct")
+    finally:
+        combos.unpersist()
+    return top
 
 
 def environment_analysis_page(spark: SparkSession, tables_dir: str,

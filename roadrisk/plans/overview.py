@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.operators.cleaning import clean_shape, drop_incomplete, table_shapes
-from roadrisk.operators.frequency import frequencies, one_row
+from roadrisk.functions import is_number, parse_number
+from roadrisk.operators.cleaning import clean_shape, complete_row, drop_incomplete, table_shapes
+from roadrisk.operators.frequency import frequencies
 from roadrisk.operators.profiling import (
     approx_distinct,
     column_types as schema_types,
@@ -25,7 +27,7 @@ from roadrisk.plans.common import (
     clean_reports,
     top_k_sql,
 )
-from roadrisk.plans.output import write_table
+from roadrisk.plans.output import materialize, write_table
 from roadrisk.session import run_folder
 from roadrisk.sources.schemas import ACCIDENT_REPORTS, AREA, RECORD_COLUMNS, SEVERITY
 from roadrisk.sources.tables import read_reports, read_table
@@ -165,29 +167,49 @@ def severity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 SEVERITY_DISTRIBUTION_SQL = top_k_sql(CLEAN_REPORTS_SQL, SEVERITY, None)
 
 
-def data_overview(raw: DataFrame, clean: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """The overview page: one row of table size, areas and severity summary.
+def data_overview(raw: DataFrame, clean: DataFrame, out_dir: str) -> DataFrame:
+    """The overview page, written under ``out_dir``.
 
-    ``n_rows`` and ``n_columns`` describe the clean table, ``n_areas`` counts its distinct
-    areas. When ``out_dir`` is given, the ten-row preview, the column types and the missing-value
-    profile of the raw table are written there.
+    ``result`` is one row: ``n_rows`` and ``n_columns`` of the clean table, its distinct areas
+    and the severity summary. Beside it are the ten-row preview, the column types and the
+    missing-value profile of the raw table. One aggregate over the raw table yields both the
+    clean-table figures (rows are tested for completeness inside the aggregate) and the null
+    counts of every column; the preview is a per-partition top ten of ``clean``.
     """
-    sizes = clean.agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
-    areas = distinct_count(clean, AREA).withColumnRenamed("n_distinct", "n_areas")
-    severity = numeric_or_category_summary(clean, SEVERITY, prefix="severity_")
-    row = one_row(sizes, areas, severity).select(
-        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-        F.lit(len(clean.columns)).cast("long").alias("n_columns"),
-        F.coalesce("n_areas", F.lit(0)).cast("long").alias("n_areas"),
-        F.coalesce("severity_kind", F.lit("categorical")).alias("severity_kind"),
-        F.col("severity_mean"),
-        F.coalesce("severity_n_categories", F.lit(0)).cast("long").alias("n_severity_categories"),
-    )
-    if out_dir is not None:
-        write_table(first_rows(clean, ARRIVAL_ORDER, 10), os.path.join(out_dir, "preview"))
-        write_table(schema_types(raw), os.path.join(out_dir, "column_types"))
-        write_table(null_profile(raw), os.path.join(out_dir, "missing_profile"))
-    return row
+    spark = raw.sparkSession
+    ok = complete_row(raw)
+    sev = F.col(SEVERITY)
+    row = raw.agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.count_if(ok).alias("n_rows"),
+        F.count_distinct(F.when(ok, F.col(AREA))).alias("n_areas"),
+        F.count_if(ok & is_number(sev)).alias("n_numeric"),
+        F.avg(F.when(ok, parse_number(sev))).alias("mean"),
+        F.count_distinct(F.when(ok, sev)).alias("n_categories"),
+        *[F.count_if(F.col(c).isNull()).alias(f"__null_{i}") for i, c in enumerate(raw.columns)],
+    ).first()
+    numeric = row["n_numeric"] > 0
+    result = spark.createDataFrame(
+        [(row["n_rows"], len(clean.columns), row["n_areas"],
+          "numeric" if numeric else "categorical", row["mean"] if numeric else None,
+          row["n_categories"])],
+        "n_rows bigint, n_columns bigint, n_areas bigint, severity_kind string, "
+        "severity_mean double, n_severity_categories bigint")
+    nulls = [(c, row[f"__null_{i}"]) for i, c in enumerate(raw.columns)]
+    profile = spark.createDataFrame(
+        [(c, n, _pct(n, row["__rows"])) for c, n in nulls],
+        "column_name string, n_missing bigint, pct_missing double")
+    write_table(first_rows(clean, ARRIVAL_ORDER, 10), os.path.join(out_dir, "preview"))
+    write_table(schema_types(raw), os.path.join(out_dir, "column_types"))
+    write_table(profile, os.path.join(out_dir, "missing_profile"))
+    return materialize(result, os.path.join(out_dir, "result"))
+
+
+def _pct(n: int, total: int) -> float | None:
+    """``100 * n / total`` rounded to two decimals, ties to even; None when ``total`` is 0."""
+    if not total:
+        return None
+    return float((Decimal(n) * 100 / Decimal(total)).quantize(Decimal("0.01"), ROUND_HALF_EVEN))
 
 
 def data_overview_page(spark: SparkSession, tables_dir: str,

@@ -11,7 +11,7 @@ from roadrisk.operators.cleaning import drop_incomplete
 from roadrisk.plans.causes import cause_analysis
 from roadrisk.plans.environment import environment_analysis
 from roadrisk.plans.models import area_risk, severity_prediction
-from roadrisk.plans.output import materialize, write_table
+from roadrisk.plans.output import exists, materialize, write_table
 from roadrisk.plans.overview import data_overview
 from roadrisk.plans.temporal import temporal_analysis
 from roadrisk.session import run_folder
@@ -39,7 +39,10 @@ def run_all_analyses(raw: DataFrame, out_dir: str) -> DataFrame:
     spark = raw.sparkSession
     for page in PAGES:
         page_dir = os.path.join(out_dir, page)
-        path = write_table(runs[page](page_dir), os.path.join(page_dir, "result"))
+        result = runs[page](page_dir)
+        path = os.path.join(page_dir, "result")
+        if not exists(spark, os.path.join(path, "_SUCCESS")):
+            write_table(result, path)
         rows.append((page, path, spark.read.parquet(path).count()))
     schema = T.StructType([T.StructField("page", T.StringType()),
                            T.StructField("result_path", T.StringType()),

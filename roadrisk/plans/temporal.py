@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadrisk.functions import day_number as day_number_of
 from roadrisk.functions import hour_from_prefix as prefix_hour
@@ -19,7 +21,7 @@ from roadrisk.operators.temporal import (
     weekday_counts as counts_by_weekday,
 )
 from roadrisk.plans.common import CLEAN_REPORTS_SQL, HOUR_SQL, clean_reports, top_k_sql
-from roadrisk.plans.output import write_table
+from roadrisk.plans.output import materialize, write_table
 from roadrisk.session import run_folder
 from roadrisk.sources.schemas import AREA, DAY, TIME
 from roadrisk.sources.tables import read_reports
@@ -150,19 +152,29 @@ FROM ({CLEAN_REPORTS_SQL}) GROUP BY 1, 2
 """
 
 
-def temporal_analysis(clean: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """The time page: clean reports per hour with ``pct`` of all clean rows.
+def temporal_analysis(clean: DataFrame, out_dir: str) -> DataFrame:
+    """The time page over clean reports, written under ``out_dir``.
 
-    When ``out_dir`` is given, the weekday counts, the hour-by-weekday table and the peak hour
-    and weekday are written there.
+    ``result`` holds the clean reports per hour with ``pct`` of all clean rows; beside it are the
+    weekday counts, the hour-by-weekday table and the peak hour and weekday. The reports are
+    scanned once, into counts per (hour, raw day label), and every output is derived from them.
     """
-    hourly = with_share(counts_by_hour(clean, TIME), clean.count())
-    if out_dir is not None:
-        write_table(counts_by_weekday(clean, DAY), os.path.join(out_dir, "weekday_counts"))
-        write_table(matrix_of(clean, TIME, DAY), os.path.join(out_dir, "hour_weekday_matrix"))
-        write_table(busiest_hour(clean, TIME), os.path.join(out_dir, "peak_hour"))
-        write_table(busiest_weekday(clean, DAY), os.path.join(out_dir, "peak_weekday"))
-    return hourly.select("hour", "n", "pct")
+    cells = clean.groupBy(clock_hour(TIME).alias("hour"), F.col(DAY)).agg(
+        F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = cells.agg(F.sum("n")).first()[0] or 0
+        hourly = with_share(counts_by_hour(cells, weight="n", hour_col="hour"), total)
+        hourly = materialize(hourly.select("hour", "n", "pct"), os.path.join(out_dir, "result"))
+        write_table(counts_by_weekday(cells, DAY, weight="n"),
+                    os.path.join(out_dir, "weekday_counts"))
+        write_table(matrix_of(cells, day_col=DAY, weight="n", hour_col="hour"),
+                    os.path.join(out_dir, "hour_weekday_matrix"))
+        write_table(busiest_hour(cells, weight="n", hour_col="hour"),
+                    os.path.join(out_dir, "peak_hour"))
+        write_table(busiest_weekday(cells, DAY, weight="n"), os.path.join(out_dir, "peak_weekday"))
+    finally:
+        cells.unpersist()
+    return hourly
 
 
 def temporal_analysis_page(spark: SparkSession, tables_dir: str,
