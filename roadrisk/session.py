@@ -21,9 +21,30 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, total_cores: int, partition_bytes: int = 128 << 20
+               ) -> dict[str, str]:
+    """Shuffle and split sizes for reading about ``input_bytes`` on ``total_cores`` cores.
+
+    Scans are cut into ``partition_bytes`` splits. The shuffle starts with enough partitions for
+    the whole input to pass a shuffle at that size (at least two per core), and adaptive
+    execution merges the small ones at run time, so aggregated, tiny shuffles stay cheap while a
+    full-table shuffle (the forest's input, the version merge) never has partitions that outgrow
+    executor memory.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(partition_bytes, 64 << 20)),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "roadrisk",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings in ``DEFAULT_CONF`` plus ``conf``."""
+    """Create or reuse a session with the settings in ``DEFAULT_CONF`` plus ``conf``.
+
+    For a large cluster pass ``conf=scale_conf(input_bytes, total_cores)`` as well.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -296,3 +296,10 @@ def test_latest_versions_any_order_any_batches(spark):
     newer_first = latest_versions(df.where("received_at >= 20"))
     merged = merge_versions(newer_first, df.where("received_at < 20"))
     assert sorted((tuple(r) for r in merged.collect()), key=repr) == expected
+
+
+def test_scale_conf_sizes_partitions():
+    from roadrisk.session import scale_conf
+    conf = scale_conf(100 * 2 ** 40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2 ** 40 // (128 << 20)
+    assert int(scale_conf(1 << 20, 8)["spark.sql.shuffle.partitions"]) == 16
