@@ -142,8 +142,8 @@ def feature_importance(forest: RandomForestClassificationModel, names: Sequence[
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Save ``model`` (encoders, feature list and forest) at ``path``."""
-    model.write().overwrite().save(path)
+    """Save ``model`` (encoders, feature list and forest) at ``path``; ``path`` must be new."""
+    model.write().save(path)
     return path
 
 

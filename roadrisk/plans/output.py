@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet at ``path`` and return the path."""
+    """Write ``df`` as Parquet at ``path`` and return the path.
+
+    By default an existing ``path`` is an error, so a job never replaces files it did not make.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

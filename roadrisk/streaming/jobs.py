@@ -24,7 +24,15 @@ from roadrisk.operators.risk import high_risk_of
 from roadrisk.operators.versions import latest_versions
 from roadrisk.sources.schemas import ACCIDENT_REPORTS, AREA, RECORD_COLUMNS
 from roadrisk.plans.uploads import write_uploads
-from roadrisk.streaming.sinks import batch_path, read_batches, read_latest_batch, write_batch
+from roadrisk.plans.output import exists
+from roadrisk.streaming.sinks import (
+    batch_path,
+    committed_batches,
+    read_batches,
+    read_latest_batch,
+    write_batch,
+    write_batch_table,
+)
 
 
 def _start(writer, checkpoint: str, available_now: bool, query_name: str | None):
@@ -123,9 +131,16 @@ def read_curated_versions(spark: SparkSession, out_dir: str, schema=ACCIDENT_REP
 
 
 def compact_curated_versions(spark: SparkSession, out_dir: str, schema=ACCIDENT_REPORTS) -> str:
-    """Write the current curated table as a table of its own and return its path."""
-    path = os.path.join(out_dir, "curated")
-    read_curated_versions(spark, out_dir, schema).write.mode("overwrite").parquet(path)
+    """Write the current curated table as a table of its own and return its path.
+
+    The table is named after the newest batch it includes, so compacting again after more
+    batches writes a new table and compacting twice in a row reuses the first.
+    """
+    batches = committed_batches(spark, os.path.join(out_dir, "log"))
+    last = os.path.basename(batches[-1]) if batches else "batch_id=none"
+    path = os.path.join(out_dir, "curated", last)
+    if not exists(spark, os.path.join(path, "_SUCCESS")):
+        write_batch_table(read_curated_versions(spark, out_dir, schema), path)
     return path
 
 
@@ -207,8 +222,10 @@ def ingest_uploads_stream(lines: DataFrame, out_dir: str, checkpoint: str,
     written under its batch id.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch replaces its own earlier, unfinished folders.
         write_uploads(batch, batch_path(os.path.join(out_dir, "records"), batch_id),
-                      batch_path(os.path.join(out_dir, "quarantine"), batch_id))
+                      batch_path(os.path.join(out_dir, "quarantine"), batch_id),
+                      mode="overwrite")
 
     writer = lines.writeStream.foreachBatch(sink)
     return _start(writer, checkpoint, available_now, None)

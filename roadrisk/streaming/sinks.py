@@ -18,9 +18,18 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id:010d}")
 
 
+def write_batch_table(df: DataFrame, path: str) -> None:
+    """Write a result of this job at ``path``, replacing an unfinished earlier attempt at it.
+
+    The path is one the job itself names (a batch folder); replacing it is what makes a replayed
+    batch land on the same files.
+    """
+    df.write.mode("overwrite").parquet(path)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows to its own folder under ``root``, replacing a replay."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    write_batch_table(df, batch_path(root, batch_id))
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[str]:
