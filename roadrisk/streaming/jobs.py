@@ -167,22 +167,29 @@ def daily_area_counts_stream(reports: DataFrame, out_dir: str, checkpoint: str,
     appended under its batch id, and the counts are their sums (``read_daily_area_counts``).
     """
     def _move_report(key, batches, state: GroupState):
-        """Per report: emit -1 for the cell of a superseded version and +1 for the newest one."""
-        rows = pd.concat(list(batches), ignore_index=True)
-        newest = rows.loc[rows["received_at"].idxmax()]
+        """Per report: emit -1 for the cell of a superseded version and +1 for the newest one.
+
+        The report's rows arrive in Arrow batches; only the newest row seen so far is kept, so a
+        report delivered any number of times needs constant memory.
+        """
+        newest = None
+        for batch in batches:
+            row = batch.loc[batch["received_at"].idxmax()]
+            if newest is None or row["received_at"] > newest["received_at"]:
+                newest = row
+        if newest is None:
+            return
         old = state.get if state.exists else None
         if old is not None and pd.Timestamp(old[0]) >= pd.Timestamp(newest["received_at"]):
             return
+        date = None if pd.isna(newest["accident_date"]) else newest["accident_date"]
+        area = None if pd.isna(newest["area"]) else newest["area"]
         out = []
-        new_cell = (newest["accident_date"], newest["area"])
-        old_cell = (old[1], old[2]) if old is not None else (None, None)
-        if old_cell != new_cell:
+        if old is None or (old[1], old[2]) != (date, area):
             if old is not None and old[1] is not None and old[2] is not None:
                 out.append((old[1], old[2], -1))
-            if not pd.isna(new_cell[0]) and not pd.isna(new_cell[1]):
-                out.append((new_cell[0], new_cell[1], 1))
-        date = None if pd.isna(newest["accident_date"]) else newest["accident_date"]
-        area = None if pd.isna(newest["area"]) else newest["area"]
+            if date is not None and area is not None:
+                out.append((date, area, 1))
         state.update((pd.Timestamp(newest["received_at"]).to_pydatetime(), date, area))
         if out:
             yield pd.DataFrame(out, columns=["accident_date", "area", "delta"])

@@ -99,3 +99,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small, module, job, mon
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert before == after
+
+
+@pytest.mark.parametrize("module,job", DESCRIPTIVE + [("severity", "severity_features"),
+                                                     ("severity", "stratified_split_counts"),
+                                                     ("areas", "approx_risk_threshold")],
+                         ids=[j for _, j in DESCRIPTIVE] + ["severity_features",
+                                                            "stratified_split_counts",
+                                                            "approx_risk_threshold"])
+def test_no_cartesian_products(spark, sf_small, module, job):
+    df = getattr(importlib.import_module(f"roadrisk.plans.{module}"), job)(spark, sf_small)
+    df.collect()
+    plan = plan_of(df)
+    assert "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
