@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.operators.frequency import approx_top_values, one_row, top_values, value_counts
+from roadrisk.operators.frequency import approx_top_values, one_row, top_values
 from roadrisk.operators.risk import (
     group_size_buckets,
     group_statistics,
@@ -163,11 +163,6 @@ WHERE n >= (SELECT quantile_cont(CAST(n AS DOUBLE), 0.7) FROM top)
 """
 
 
-def area_counts(clean: DataFrame) -> DataFrame:
-    """``value, n`` per area of the clean reports."""
-    return value_counts(clean, AREA)
-
-
 def casualties_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean reports, total casualties and mean casualties per report for every area."""
     clean = clean_reports(spark, tables_dir)

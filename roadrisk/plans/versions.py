@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.operators.versions import (
     COMMON_COLUMNS,
-    latest_versions,
     merge_feeds,
     merge_versions,
 )
@@ -87,11 +86,6 @@ WHERE rn = 1
 """
 
 
-def latest_reports(reports: DataFrame) -> DataFrame:
-    """The latest version of every report in ``reports``."""
-    return latest_versions(reports, ("report_id",))
-
-
 # Reports per accident day and area, each report under its latest version.
 DAILY_AREA_COUNTS_SQL = f"""
 SELECT accident_date, "Area_accident_occured" AS area, CAST(count(*) AS BIGINT) AS n

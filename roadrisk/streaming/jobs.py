@@ -152,9 +152,6 @@ CELL_SCHEMA = T.StructType([T.StructField("accident_date", T.DateType()),
 VERSION_STATE = T.StructType([T.StructField("received_at", T.TimestampType()),
                               T.StructField("accident_date", T.DateType()),
                               T.StructField("area", T.StringType())])
-DAILY_SCHEMA = T.StructType([T.StructField("accident_date", T.DateType()),
-                             T.StructField("area", T.StringType()),
-                             T.StructField("n", T.LongType())])
 
 
 def daily_area_counts_stream(reports: DataFrame, out_dir: str, checkpoint: str,
