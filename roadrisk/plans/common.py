@@ -1,4 +1,4 @@
-"""Inputs shared by the named jobs, and SQL fragments their reference queries reuse.
+"""Inputs shared by the named jobs, and SQL fragments their SQL statements reuse.
 
 Every job takes a ``SparkSession`` and the folder holding the ``<table>.parquet`` files. The SQL
 constants state the same results in plain SQL over views named after the tables; the tests run

@@ -26,7 +26,7 @@ from roadrisk.session import run_folder
 from roadrisk.sources.schemas import AREA, DAY, TIME
 from roadrisk.sources.tables import read_reports
 
-# The seven exact day names with their numbers, for the reference queries.
+# The seven exact day names with their numbers, for the SQL statements of the results.
 _DAYS_SQL = ("(VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'), (4, 'Thursday'), "
              "(5, 'Friday'), (6, 'Saturday'), (7, 'Sunday')) AS d(day_number, day)")
 

@@ -1,4 +1,4 @@
-"""Each job that SQL can state exactly, compared with its reference SQL run by DuckDB."""
+"""Each job that SQL can state exactly, compared with its SQL statement run by DuckDB."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import os
 import pytest
 from conftest import duck, rows_of, sql_rows
 
-# (module, job, reference SQL constant)
+# (module, job, SQL constant)
 CASES = [
     ("overview", "drop_incomplete_reports", "DROP_INCOMPLETE_SQL"),
     ("overview", "load_and_clean_reports", "LOAD_AND_CLEAN_REPORTS_SQL"),
