@@ -76,6 +76,7 @@ def test_new_categories_and_nulls_are_scored(spark, severity_fit, sf_small):
 
 
 def test_area_model_learns_a_planted_signal(spark):
+    # Made-up reports in which the vehicle type alone decides the label.
     rows = []
     for i in range(400):
         vehicle = ["Bus", "Car", "Lorry", "Van"][i % 4]
@@ -93,6 +94,7 @@ def test_area_model_learns_a_planted_signal(spark):
 
 
 def _small(spark, n, labels):
+    # Made-up reports that differ only in their label.
     rows = [(i, dt.datetime(2024, 1, 1), "7:00:00", "Monday", "Male", "Car", "Clear", "Day",
              "Dry", labels[i % len(labels)]) for i in range(n)]
     return spark.createDataFrame(rows, "report_id long, received_at timestamp, Time string, "
