@@ -20,7 +20,14 @@ from roadrisk.operators.temporal import (
     peak_weekday as busiest_weekday,
     weekday_counts as counts_by_weekday,
 )
-from roadrisk.plans.common import CLEAN_REPORTS_SQL, HOUR_SQL, clean_reports, top_k_sql
+from roadrisk.operators.labels import label_by_keywords
+from roadrisk.plans.common import (
+    CLEAN_REPORTS_SQL,
+    HOUR_SQL,
+    SEVERE_LABEL_SQL,
+    clean_reports,
+    top_k_sql,
+)
 from roadrisk.plans.output import materialize, write_table
 from roadrisk.session import run_folder
 from roadrisk.sources.schemas import AREA, DAY, TIME
@@ -188,3 +195,20 @@ def temporal_analysis_page(spark: SparkSession, tables_dir: str,
 TEMPORAL_ANALYSIS_PAGE_SQL = f"""
 SELECT hour, n, 100.0 * n / sum(n) OVER () AS pct FROM ({HOURLY_COUNTS_SQL})
 """
+
+
+def severity_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reports and the share of severe ones (keyword label) per hour of day."""
+    labelled = label_by_keywords(clean_reports(spark, tables_dir), "Accident_severity")
+    rates = labelled.groupBy(clock_hour(TIME).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").cast("long").alias("n_severe"))
+    return rates.withColumn("severe_pct", F.col("n_severe") * F.lit(100.0) / F.col("n"))
+
+
+# Clean reports and severe share per hour.
+SEVERITY_BY_HOUR_SQL = f"""
+SELECT {HOUR_SQL} AS hour, CAST(count(*) AS BIGINT) AS n,
+       CAST(sum({SEVERE_LABEL_SQL}) AS BIGINT) AS n_severe,
+       100.0 * sum({SEVERE_LABEL_SQL}) / count(*) AS severe_pct
+FROM ({CLEAN_REPORTS_SQL}) GROUP BY 1
+"""

@@ -44,6 +44,7 @@ CASES = [
     ("temporal", "peak_weekday", "PEAK_WEEKDAY_SQL"),
     ("temporal", "hourly_counts_by_area", "HOURLY_COUNTS_BY_AREA_SQL"),
     ("temporal", "temporal_analysis_page", "TEMPORAL_ANALYSIS_PAGE_SQL"),
+    ("temporal", "severity_by_hour", "SEVERITY_BY_HOUR_SQL"),
     ("areas", "top_areas", "TOP_AREAS_SQL"),
     ("areas", "risk_threshold", "RISK_THRESHOLD_SQL"),
     ("areas", "high_risk_areas", "HIGH_RISK_AREAS_SQL"),
