@@ -54,3 +54,22 @@ def all_analyses_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Run every analysis page over the police reports in ``tables_dir``."""
     out = out_dir or run_folder(spark, "all_analyses_run")
     return run_all_analyses(read_reports(spark, tables_dir), out)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``python -m roadrisk.plans.run_all TABLES_DIR [OUT_DIR]``."""
+    import argparse
+
+    from roadrisk.session import build_session
+
+    parser = argparse.ArgumentParser(description="Run every analysis page over the reports.")
+    parser.add_argument("tables_dir", help="folder holding accident_reports.parquet")
+    parser.add_argument("out_dir", nargs="?", help="new folder for the results")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    for row in all_analyses_run(spark, args.tables_dir, args.out_dir).collect():
+        print(f"{row.page}\t{row.n_rows}\t{row.result_path}")
+
+
+if __name__ == "__main__":
+    main()
