@@ -56,7 +56,7 @@ def fit_severity_model(clean: DataFrame, num_trees: int = SEVERITY_TREES) -> Fit
     return fit_forest(labelled, SEVERITY_CATEGORIES, num_trees)
 
 
-def _fit_report(spark: SparkSession, fitted: FittedForest, out: str) -> DataFrame:
+def _fit_report(fitted: FittedForest, out: str) -> DataFrame:
     save_model(fitted.model, os.path.join(out, "model"))
     result = materialize(evaluate(fitted), os.path.join(out, "fit"))
     fitted.release()
@@ -66,16 +66,16 @@ def _fit_report(spark: SparkSession, fitted: FittedForest, out: str) -> DataFram
 def area_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and keep the area forest; one row of split sizes, tree count and test accuracy."""
     out = run_folder(spark, "area_model_fit")
-    return _fit_report(spark, fit_area_model(clean_reports(spark, tables_dir)), out)
+    return _fit_report(fit_area_model(clean_reports(spark, tables_dir)), out)
 
 
 def severity_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and keep the severity forest; one row of split sizes, tree count and test accuracy."""
     out = run_folder(spark, "severity_model_fit")
-    return _fit_report(spark, fit_severity_model(clean_reports(spark, tables_dir)), out)
+    return _fit_report(fit_severity_model(clean_reports(spark, tables_dir)), out)
 
 
-def _predictions(spark: SparkSession, fitted: FittedForest, out: str) -> DataFrame:
+def _predictions(fitted: FittedForest, out: str) -> DataFrame:
     result = materialize(held_out_predictions(fitted), os.path.join(out, "test_predictions"))
     fitted.release()
     return result
@@ -84,13 +84,13 @@ def _predictions(spark: SparkSession, fitted: FittedForest, out: str) -> DataFra
 def area_model_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out clean reports with their true high-risk label and the area forest's prediction."""
     out = run_folder(spark, "area_model_predict")
-    return _predictions(spark, fit_area_model(clean_reports(spark, tables_dir)), out)
+    return _predictions(fit_area_model(clean_reports(spark, tables_dir)), out)
 
 
 def severity_model_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out clean reports with their true severity label and the forest's prediction."""
     out = run_folder(spark, "severity_model_predict")
-    return _predictions(spark, fit_severity_model(clean_reports(spark, tables_dir)), out)
+    return _predictions(fit_severity_model(clean_reports(spark, tables_dir)), out)
 
 
 def _importances(spark: SparkSession, fitted: FittedForest, k: int | None) -> DataFrame:
