@@ -22,6 +22,7 @@ from roadrisk.operators.frequency import (
 from roadrisk.plans.common import (
     CAUSE_CATEGORY_SQL,
     CLEAN_REPORTS_SQL,
+    REPORTS_SQL,
     clean_reports,
     top_k_sql,
 )
@@ -75,7 +76,7 @@ def cause_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Keyword category of every report's cause.
 CAUSE_CATEGORY_QUERY_SQL = f"""
 SELECT report_id, received_at, "Cause_of_accident", {CAUSE_CATEGORY_SQL} AS category
-FROM accident_reports
+FROM ({REPORTS_SQL})
 """
 
 

@@ -28,13 +28,19 @@ def _all_filled(names) -> str:
     return " AND ".join(f'"{n}" IS NOT NULL' for n in names)
 
 
+# The tables with arrival times as plain UTC timestamps, as Spark returns them.
+REPORTS_SQL = ("SELECT * REPLACE (timezone('UTC', received_at) AS received_at) "
+               "FROM accident_reports")
+PARTNER_SQL = ("SELECT * REPLACE (timezone('UTC', received_at) AS received_at) "
+               "FROM partner_reports")
+
 # Clean police reports: rows of accident_reports with no null in any column.
 CLEAN_REPORTS_SQL = (
-    "SELECT * FROM accident_reports WHERE " + _all_filled(ACCIDENT_REPORTS.fieldNames()))
+    f"SELECT * FROM ({REPORTS_SQL}) WHERE " + _all_filled(ACCIDENT_REPORTS.fieldNames()))
 
 # Clean partner reports: rows of partner_reports with no null in any column.
 CLEAN_PARTNER_SQL = (
-    "SELECT * FROM partner_reports WHERE " + _all_filled(PARTNER_REPORTS.fieldNames()))
+    f"SELECT * FROM ({PARTNER_SQL}) WHERE " + _all_filled(PARTNER_REPORTS.fieldNames()))
 
 # Hour of day of "Time": the hour of a full H:M:S clock text, else 0.
 HOUR_SQL = (

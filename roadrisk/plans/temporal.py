@@ -24,6 +24,7 @@ from roadrisk.operators.labels import label_by_keywords
 from roadrisk.plans.common import (
     CLEAN_REPORTS_SQL,
     HOUR_SQL,
+    REPORTS_SQL,
     SEVERE_LABEL_SQL,
     clean_reports,
     top_k_sql,
@@ -45,7 +46,7 @@ def hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Hour of every report's clock time.
-HOUR_OF_DAY_SQL = f'SELECT report_id, received_at, "Time", {HOUR_SQL} AS hour FROM accident_reports'
+HOUR_OF_DAY_SQL = f'SELECT report_id, received_at, "Time", {HOUR_SQL} AS hour FROM ({REPORTS_SQL})'
 
 
 def hour_from_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,12 +56,12 @@ def hour_from_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Whole number before the first colon, no range check.
-HOUR_FROM_PREFIX_SQL = """
+HOUR_FROM_PREFIX_SQL = f"""
 SELECT report_id, received_at, "Time",
        coalesce(CASE WHEN regexp_full_match(split_part("Time", ':', 1), '\\s*[+-]?[0-9]+\\s*')
                      THEN TRY_CAST(trim(split_part("Time", ':', 1), ' \t\n\r\f' || chr(11))
                                    AS BIGINT) END, 0) AS hour
-FROM accident_reports
+FROM ({REPORTS_SQL})
 """
 
 
@@ -74,7 +75,7 @@ def day_number(spark: SparkSession, tables_dir: str) -> DataFrame:
 DAY_NUMBER_SQL = f"""
 SELECT r.report_id, r.received_at, r."Day_of_week", CAST(coalesce(d.day_number, 1) AS BIGINT)
        AS day_number
-FROM accident_reports r LEFT JOIN {_DAYS_SQL} ON d.day = r."Day_of_week"
+FROM ({REPORTS_SQL}) r LEFT JOIN {_DAYS_SQL} ON d.day = r."Day_of_week"
 """
 
 

@@ -11,6 +11,7 @@ from roadrisk.operators.versions import (
     merge_feeds,
     merge_versions,
 )
+from roadrisk.plans.common import PARTNER_SQL, REPORTS_SQL
 from roadrisk.plans.output import child_names, exists, materialize
 from roadrisk.session import run_folder
 from roadrisk.sources.schemas import ACCIDENT_REPORTS
@@ -60,10 +61,10 @@ def curate_report_versions(spark: SparkSession, tables_dir: str,
 
 
 # The latest version of every report.
-CURATE_REPORT_VERSIONS_SQL = """
+CURATE_REPORT_VERSIONS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY received_at DESC) AS rn
-  FROM accident_reports) WHERE rn = 1
+  FROM ({REPORTS_SQL})) WHERE rn = 1
 """
 
 
@@ -79,9 +80,9 @@ MERGE_PARTNER_FEED_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY source, source_id ORDER BY received_at DESC) AS rn
   FROM (SELECT 'police' AS source, report_id AS source_id, CAST(NULL AS VARCHAR) AS agency,
-               {_COMMON_SQL} FROM accident_reports
+               {_COMMON_SQL} FROM ({REPORTS_SQL})
         UNION ALL
-        SELECT 'partner', partner_report_id, agency, {_COMMON_SQL} FROM partner_reports))
+        SELECT 'partner', partner_report_id, agency, {_COMMON_SQL} FROM ({PARTNER_SQL})))
 WHERE rn = 1
 """
 
