@@ -34,6 +34,9 @@ from roadrisk.streaming.sinks import (
     write_batch_table,
 )
 
+# Names of batch folders sort in batch order (``batch_id=`` and ten digits), so a compaction
+# named after its newest batch marks where the log continues.
+
 
 def _start(writer, checkpoint: str, available_now: bool, query_name: str | None):
     writer = writer.option("checkpointLocation", checkpoint)
@@ -124,21 +127,42 @@ def curate_versions_stream(reports: DataFrame, out_dir: str, checkpoint: str,
     return _start(writer, checkpoint, available_now, None)
 
 
+def _since_compaction(spark: SparkSession, log_root: str, compacted_root: str, schema
+                      ) -> tuple[DataFrame | None, DataFrame]:
+    """The newest compacted table (or None) and the log batches written after it."""
+    done = committed_batches(spark, compacted_root)
+    base = spark.read.schema(schema).parquet(done[-1]) if done else None
+    last = os.path.basename(done[-1]) if done else ""
+    newer = [p for p in committed_batches(spark, log_root) if os.path.basename(p) > last]
+    rest = (spark.read.schema(schema).parquet(*newer) if newer
+            else spark.createDataFrame([], schema))
+    return base, rest
+
+
 def read_curated_versions(spark: SparkSession, out_dir: str, schema=ACCIDENT_REPORTS) -> DataFrame:
-    """The curated table: latest version per report over the version log."""
-    return latest_versions(read_batches(spark, os.path.join(out_dir, "log"), schema),
-                           ("report_id",))
+    """The curated table: latest version per report.
 
+    Starts from the newest compaction and folds in only the log batches written after it, so a
+    read costs about one pass over the current table however long the log has grown.
+    """
+    base, rest = _since_compaction(spark, os.path.join(out_dir, "log"),
+                                   os.path.join(out_dir, "curated"), schema)
+    rows = rest if base is None else base.unionByName(rest)
+    return latest_versions(rows, ("report_id",))
 
-def compact_curated_versions(spark: SparkSession, out_dir: str, schema=ACCIDENT_REPORTS) -> str:
+
+def compact_curated_versions(spark: SparkSession, out_dir: str, schema=ACCIDENT_REPORTS
+                             ) -> str | None:
     """Write the current curated table as a table of its own and return its path.
 
-    The table is named after the newest batch it includes, so compacting again after more
-    batches writes a new table and compacting twice in a row reuses the first.
+    The table is named after the newest log batch it includes; later reads start from it.
+    Compacting twice without new batches reuses the first table; with no batch yet there is
+    nothing to compact and the result is None.
     """
     batches = committed_batches(spark, os.path.join(out_dir, "log"))
-    last = os.path.basename(batches[-1]) if batches else "batch_id=none"
-    path = os.path.join(out_dir, "curated", last)
+    if not batches:
+        return None
+    path = os.path.join(out_dir, "curated", os.path.basename(batches[-1]))
     if not exists(spark, os.path.join(path, "_SUCCESS")):
         write_batch_table(read_curated_versions(spark, out_dir, schema), path)
     return path
@@ -203,11 +227,33 @@ def daily_area_counts_stream(reports: DataFrame, out_dir: str, checkpoint: str,
     return _start(writer, checkpoint, available_now, None)
 
 
+def _cell_sums(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Summed changes per cell: the newest compaction plus the batches written after it."""
+    base, rest = _since_compaction(spark, os.path.join(out_dir, "deltas"),
+                                   os.path.join(out_dir, "compacted"), CELL_SCHEMA)
+    rows = rest if base is None else base.unionByName(rest)
+    return rows.groupBy("accident_date", "area").agg(F.sum("delta").cast("long").alias("delta"))
+
+
 def read_daily_area_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current ``accident_date, area, n`` from the cell changes written so far."""
-    deltas = read_batches(spark, os.path.join(out_dir, "deltas"), CELL_SCHEMA)
-    sums = deltas.groupBy("accident_date", "area").agg(F.sum("delta").cast("long").alias("n"))
-    return sums.where(F.col("n") >= 1)
+    sums = _cell_sums(spark, out_dir)
+    return sums.where(F.col("delta") >= 1).select(
+        "accident_date", "area", F.col("delta").alias("n"))
+
+
+def compact_daily_area_counts(spark: SparkSession, out_dir: str) -> str | None:
+    """Fold the cell changes written so far into one table named after the newest batch.
+
+    Returns None when no batch has been written yet.
+    """
+    batches = committed_batches(spark, os.path.join(out_dir, "deltas"))
+    if not batches:
+        return None
+    path = os.path.join(out_dir, "compacted", os.path.basename(batches[-1]))
+    if not exists(spark, os.path.join(path, "_SUCCESS")):
+        write_batch_table(_cell_sums(spark, out_dir), path)
+    return path
 
 
 # Upload ingestion ---------------------------------------------------------------------------

@@ -64,17 +64,22 @@ def test_high_risk_areas_stream(spark, reports, folders):
 
 def test_curate_versions_stream(spark, reports, folders):
     landing, out, cp = folders
-    _run_twice(spark, reports, "received_at", landing, lambda: jobs.curate_versions_stream(
-        _stream(spark, landing, ACCIDENT_REPORTS), out, cp))
+    # Compact before each run, so the second run's read starts from the first run's table.
+    _run_twice(spark, reports, "received_at", landing, lambda: (
+        jobs.compact_curated_versions(spark, out),
+        jobs.curate_versions_stream(_stream(spark, landing, ACCIDENT_REPORTS), out, cp))[1])
     assert rows_of(jobs.read_curated_versions(spark, out)) == rows_of(latest_versions(reports))
+    compacted = jobs.compact_curated_versions(spark, out)
+    assert rows_of(spark.read.parquet(compacted)) == rows_of(latest_versions(reports))
 
 
 def test_daily_area_counts_stream(spark, reports, folders):
     landing, out, cp = folders
     # Deliver newest versions first: an older version arriving later must change nothing.
     newest_first = reports.withColumn("__order", -F.col("received_at").cast("double"))
-    _run_twice(spark, newest_first, "__order", landing, lambda: jobs.daily_area_counts_stream(
-        _stream(spark, landing, newest_first.schema), out, cp))
+    _run_twice(spark, newest_first, "__order", landing, lambda: (
+        jobs.compact_daily_area_counts(spark, out),
+        jobs.daily_area_counts_stream(_stream(spark, landing, newest_first.schema), out, cp))[1])
     latest = latest_versions(reports)
     expected = (latest.where(F.col("accident_date").isNotNull()
                              & F.col("Area_accident_occured").isNotNull())
