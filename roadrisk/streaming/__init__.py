@@ -1,0 +1 @@
+"""Structured Streaming jobs (``jobs``) and idempotent micro-batch sinks (``sinks``)."""
