@@ -5,10 +5,11 @@ rows; training rows are shared between classes as ``floor(n_train * class / n)``
 for the classes with the largest remainders (ties to the smaller label).
 
 Membership needs a rank of every row within its class in a seeded random order. One window over
-a whole class would put that class in one task, so each class is cut into hash buckets: bucket
-sizes are counted (a tiny table), their running offsets are broadcast, and a row's rank is its
-bucket's offset plus its position inside the bucket. Buckets hold about ``rows_per_bucket`` rows
-until there are ``max_buckets`` of them, which bounds the broadcast offset table.
+a whole class would put that class in one task, so each class is cut into a fixed number of hash
+buckets: bucket sizes are counted (a small table, at most ``n_buckets`` rows per class), their
+running offsets are broadcast, and a row's rank is its bucket's offset plus its position inside
+the bucket. With the default 100,000 buckets, a bucket holds about a millionth of a class of
+100 billion rows.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadrisk.session import checkpoint_root
+
 TRAIN, TEST = "train", "test"
 
 
@@ -48,24 +51,26 @@ def split_sizes(class_counts: dict, test_fraction: float = 0.2) -> dict:
 
 
 def stratified_split(df: DataFrame, label: str, key: Sequence[str], test_fraction: float = 0.2,
-                     seed: int = 42, rows_per_bucket: int = 50_000, max_buckets: int = 100_000,
+                     seed: int = 42, n_buckets: int = 100_000,
                      split_col: str = "split") -> DataFrame:
     """``df`` with ``split_col`` set to ``'train'`` or ``'test'``, class proportions kept.
 
     ``key`` names columns that identify a row (rows equal in ``key`` must be identical), so the
-    split is the same however the input is partitioned. The class counts are computed first; a
-    second small job counts the hash buckets.
+    split is the same however the input is partitioned. One small job counts the rows of every
+    (class, bucket) and checkpoints that table to the shared checkpoint folder; the class sizes,
+    and from them the quotas, are sums of those counts, so the input is scanned once for the
+    counts and once for the ranking. The offset table has at most
+    ``n_buckets`` rows per class, whatever the table's size.
     """
-    counts = {r[label]: r["n"] for r in
-              df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    sizes = split_sizes(counts, test_fraction)
-    n = sum(counts.values())
-    n_buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
-
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in key])
     keyed = (df.withColumn("__h", h)
              .withColumn("__bucket", F.pmod(F.col("__h"), F.lit(n_buckets))))
-    bucket_sizes = keyed.groupBy(label, "__bucket").agg(F.count(F.lit(1)).alias("__size"))
+    checkpoint_root(df.sparkSession)
+    bucket_sizes = keyed.groupBy(label, "__bucket").agg(
+        F.count(F.lit(1)).alias("__size")).checkpoint()
+    counts = {r[label]: r["n"] for r in
+              bucket_sizes.groupBy(label).agg(F.sum("__size").alias("n")).collect()}
+    sizes = split_sizes(counts, test_fraction)
     running = Window.partitionBy(label).orderBy("__bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = bucket_sizes.withColumn(

@@ -262,14 +262,19 @@ def test_stratified_split_is_exact_disjoint_and_stable(spark):
     df = spark.createDataFrame(rows, "id long, label int")
     expected = split_sizes({0: sum(1 for _, y in rows if y == 0),
                             1: sum(1 for _, y in rows if y == 1)})
-    a = stratified_split(df, "label", ["id"], rows_per_bucket=17)
-    b = stratified_split(df.repartition(7), "label", ["id"], rows_per_bucket=17)
+    a = stratified_split(df, "label", ["id"], n_buckets=13)
+    b = stratified_split(df.repartition(7), "label", ["id"], n_buckets=13)
+    c = stratified_split(df, "label", ["id"])
     got = {r.label: (r.tr, r.te) for r in a.groupBy("label").agg(
         F.count_if(F.col("split") == "train").alias("tr"),
         F.count_if(F.col("split") == "test").alias("te")).collect()}
     assert got == expected
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.count() == 200
+    got_c = {r.label: (r.tr, r.te) for r in c.groupBy("label").agg(
+        F.count_if(F.col("split") == "train").alias("tr"),
+        F.count_if(F.col("split") == "test").alias("te")).collect()}
+    assert got_c == expected
 
 
 def test_metrics_example(spark):
