@@ -5,11 +5,10 @@ rows; training rows are shared between classes as ``floor(n_train * class / n)``
 for the classes with the largest remainders (ties to the smaller label).
 
 Membership needs a rank of every row within its class in a seeded random order. One window over
-a whole class would put that class in one task, so each class is cut into a fixed number of hash
-buckets: bucket sizes are counted (a small table, at most ``n_buckets`` rows per class), their
-running offsets are broadcast, and a row's rank is its bucket's offset plus its position inside
-the bucket. With the default 100,000 buckets, a bucket holds about a millionth of a class of
-100 billion rows.
+a whole class would put that class in one task, so rows are hashed into a fixed number of fine
+buckets, whose sizes are a small table at any scale; consecutive fine buckets form ranking
+groups of bounded size, their running offsets are broadcast, and a row's rank is its group's
+offset plus its position inside the group.
 """
 
 from __future__ import annotations
@@ -51,38 +50,45 @@ def split_sizes(class_counts: dict, test_fraction: float = 0.2) -> dict:
 
 
 def stratified_split(df: DataFrame, label: str, key: Sequence[str], test_fraction: float = 0.2,
-                     seed: int = 42, n_buckets: int = 100_000,
+                     seed: int = 42, rows_per_bucket: int = 50_000, n_fine: int = 65_536,
                      split_col: str = "split") -> DataFrame:
     """``df`` with ``split_col`` set to ``'train'`` or ``'test'``, class proportions kept.
 
     ``key`` names columns that identify a row (rows equal in ``key`` must be identical), so the
-    split is the same however the input is partitioned. One small job counts the rows of every
-    (class, bucket) and checkpoints that table to the shared checkpoint folder; the class sizes,
-    and from them the quotas, are sums of those counts, so the input is scanned once for the
-    counts and once for the ranking. The offset table has at most
-    ``n_buckets`` rows per class, whatever the table's size.
+    split is the same however the input is partitioned. Rows are ordered within their class by
+    (fine bucket, hash). One job counts the rows of every (class, fine bucket) and checkpoints
+    that table (at most ``n_fine`` rows per class) to the shared checkpoint folder; class sizes,
+    quotas and the running offsets all come from it. Consecutive fine buckets are merged into
+    ranking groups of about ``rows_per_bucket`` rows, so the input is scanned once for the
+    counts and once for the ranking, and no ranking window holds more than a group.
     """
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in key])
-    keyed = (df.withColumn("__h", h)
-             .withColumn("__bucket", F.pmod(F.col("__h"), F.lit(n_buckets))))
+    keyed = df.withColumn("__h", h).withColumn("__fine", F.pmod(F.col("__h"), F.lit(n_fine)))
     checkpoint_root(df.sparkSession)
-    bucket_sizes = keyed.groupBy(label, "__bucket").agg(
+    fine_sizes = keyed.groupBy(label, "__fine").agg(
         F.count(F.lit(1)).alias("__size")).checkpoint()
     counts = {r[label]: r["n"] for r in
-              bucket_sizes.groupBy(label).agg(F.sum("__size").alias("n")).collect()}
+              fine_sizes.groupBy(label).agg(F.sum("__size").alias("n")).collect()}
     sizes = split_sizes(counts, test_fraction)
-    running = Window.partitionBy(label).orderBy("__bucket").rowsBetween(
+    n_groups = min(n_fine, max(1, math.ceil(sum(counts.values()) / rows_per_bucket)))
+    width = math.ceil(n_fine / n_groups)
+    group = F.floor(F.col("__fine") / F.lit(width))
+
+    group_sizes = fine_sizes.groupBy(label, group.alias("__group")).agg(
+        F.sum("__size").alias("__size"))
+    running = Window.partitionBy(label).orderBy("__group").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = bucket_sizes.withColumn(
+    offsets = group_sizes.withColumn(
         "__offset", F.coalesce(F.sum("__size").over(running), F.lit(0))).drop("__size")
-    ranked = keyed.join(F.broadcast(offsets), [label, "__bucket"], "left")
-    inside = Window.partitionBy(label, "__bucket").orderBy("__h")
+    ranked = keyed.withColumn("__group", group).join(F.broadcast(offsets), [label, "__group"],
+                                                     "left")
+    inside = Window.partitionBy(label, "__group").orderBy("__fine", "__h")
     ranked = ranked.withColumn("__rank", F.col("__offset") + F.row_number().over(inside))
     quota = F.create_map(*[x for c, (tr, _) in sizes.items() for x in (F.lit(c), F.lit(tr))])
     out = ranked.withColumn(
         split_col, F.when(F.col("__rank") <= quota[F.col(label)], F.lit(TRAIN))
         .otherwise(F.lit(TEST)))
-    return out.drop("__h", "__bucket", "__offset", "__rank")
+    return out.drop("__h", "__fine", "__group", "__offset", "__rank")
 
 
 def split_counts(df: DataFrame, label: str, split_col: str = "split") -> DataFrame:

@@ -262,8 +262,8 @@ def test_stratified_split_is_exact_disjoint_and_stable(spark):
     df = spark.createDataFrame(rows, "id long, label int")
     expected = split_sizes({0: sum(1 for _, y in rows if y == 0),
                             1: sum(1 for _, y in rows if y == 1)})
-    a = stratified_split(df, "label", ["id"], n_buckets=13)
-    b = stratified_split(df.repartition(7), "label", ["id"], n_buckets=13)
+    a = stratified_split(df, "label", ["id"], rows_per_bucket=17, n_fine=64)
+    b = stratified_split(df.repartition(7), "label", ["id"], rows_per_bucket=17, n_fine=64)
     c = stratified_split(df, "label", ["id"])
     got = {r.label: (r.tr, r.te) for r in a.groupBy("label").agg(
         F.count_if(F.col("split") == "train").alias("tr"),
