@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadrisk.operators.versions import (
     COMMON_COLUMNS,
@@ -94,3 +95,37 @@ FROM ({CURATE_REPORT_VERSIONS_SQL})
 WHERE accident_date IS NOT NULL AND "Area_accident_occured" IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def late_report_share(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Share of reports arriving more than ``days`` days after the accident, per feed and month.
+
+    ``feed`` is ``police`` for the police reports and the sending agency for the partner feed;
+    ``month`` is the UTC month of arrival. Rows without an accident date are not counted. One
+    aggregation over both feeds, combined map-side.
+    """
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    police = read_reports(spark, tables_dir).select(
+        F.lit("police").alias("feed"), "received_at", "accident_date")
+    partner = read_partner_reports(spark, tables_dir).select(
+        F.col("agency").alias("feed"), "received_at", "accident_date")
+    rows = police.unionByName(partner).where(F.col("accident_date").isNotNull())
+    arrived = F.to_utc_timestamp(F.col("received_at"), tz)
+    late = F.datediff(F.to_date(arrived), F.col("accident_date")) > days
+    shares = rows.groupBy("feed", F.date_format(arrived, "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(late).cast("long").alias("n_late"))
+    return shares.withColumn("late_pct", F.col("n_late") * F.lit(100.0) / F.col("n"))
+
+
+# Late arrivals per feed and UTC month of arrival.
+LATE_REPORT_SHARE_SQL = f"""
+SELECT feed, strftime(received_at, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(*) FILTER (WHERE date_diff('day', accident_date, CAST(received_at AS DATE)) > 7)
+            AS BIGINT) AS n_late,
+       100.0 * count(*) FILTER (WHERE date_diff('day', accident_date, CAST(received_at AS DATE)) > 7)
+         / count(*) AS late_pct
+FROM (SELECT 'police' AS feed, received_at, accident_date FROM ({REPORTS_SQL})
+      UNION ALL SELECT agency, received_at, accident_date FROM ({PARTNER_SQL}))
+WHERE accident_date IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -64,6 +64,7 @@ CASES = [
     ("severity", "severity_features", "SEVERITY_FEATURES_SQL"),
     ("versions", "curate_report_versions", "CURATE_REPORT_VERSIONS_SQL"),
     ("versions", "merge_partner_feed", "MERGE_PARTNER_FEED_SQL"),
+    ("versions", "late_report_share", "LATE_REPORT_SHARE_SQL"),
 ]
 
 
