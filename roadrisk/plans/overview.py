@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.functions import is_number, parse_number
-from roadrisk.operators.cleaning import clean_shape, complete_row, drop_incomplete, table_shapes
+from roadrisk.operators.cleaning import complete_row, drop_incomplete, table_shapes
 from roadrisk.operators.frequency import frequencies
 from roadrisk.operators.profiling import (
     approx_distinct,
@@ -46,9 +46,18 @@ DROP_INCOMPLETE_SQL = CLEAN_REPORTS_SQL
 
 
 def load_and_clean(raw: DataFrame, clean_path: str) -> DataFrame:
-    """Write the clean rows of ``raw`` to ``clean_path`` and report the shape before and after."""
+    """Write the clean rows of ``raw`` to ``clean_path`` and report the shape before and after.
+
+    Only the write reads every column. The two row counts read no columns, so Parquet answers
+    them from file metadata: the raw count from the input, the clean count from the written
+    table.
+    """
+    spark = raw.sparkSession
     write_table(drop_incomplete(raw), clean_path)
-    return clean_shape(raw)
+    n_raw = raw.count()
+    n_clean = spark.read.parquet(clean_path).count()
+    return spark.createDataFrame([(n_raw, n_clean, len(raw.columns))],
+                                 "n_rows_raw bigint, n_rows_clean bigint, n_columns bigint")
 
 
 def load_and_clean_reports(spark: SparkSession, tables_dir: str,
