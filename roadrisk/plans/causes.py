@@ -19,10 +19,12 @@ from roadrisk.operators.frequency import (
     value_counts,
     with_share,
 )
+from roadrisk.operators.labels import label_by_keywords
 from roadrisk.plans.common import (
     CAUSE_CATEGORY_SQL,
     CLEAN_REPORTS_SQL,
     REPORTS_SQL,
+    SEVERE_LABEL_SQL,
     clean_reports,
     top_k_sql,
 )
@@ -191,3 +193,20 @@ SELECT t.value, t.n, t.rank,
        {CAUSE_CATEGORY_SQL.replace('"Cause_of_accident"', 't.value')} AS category
 FROM ({top_k_sql(CLEAN_REPORTS_SQL, CAUSE, 10)}) t
 """
+
+
+def severity_by_cause_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reports and the share of severe ones (keyword label) per keyword cause category."""
+    labelled = label_by_keywords(clean_reports(spark, tables_dir), "Accident_severity")
+    rates = labelled.groupBy(keyword_category(CAUSE).alias("category")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").cast("long").alias("n_severe"))
+    return rates.withColumn("severe_pct", F.col("n_severe") * F.lit(100.0) / F.col("n"))
+
+
+# Clean reports and severe share per cause category.
+SEVERITY_BY_CAUSE_CATEGORY_SQL = f"""
+SELECT {CAUSE_CATEGORY_SQL} AS category, CAST(count(*) AS BIGINT) AS n,
+       CAST(sum({SEVERE_LABEL_SQL}) AS BIGINT) AS n_severe,
+       100.0 * sum({SEVERE_LABEL_SQL}) / count(*) AS severe_pct
+FROM ({CLEAN_REPORTS_SQL}) GROUP BY 1
+"""

@@ -28,6 +28,7 @@ CASES = [
     ("causes", "first_seen_causes", "FIRST_SEEN_CAUSES_SQL"),
     ("causes", "top_causes_per_area", "TOP_CAUSES_PER_AREA_SQL"),
     ("causes", "cause_analysis_page", "CAUSE_ANALYSIS_PAGE_SQL"),
+    ("causes", "severity_by_cause_category", "SEVERITY_BY_CAUSE_CATEGORY_SQL"),
     ("environment", "environment_top_values", "ENVIRONMENT_TOP_VALUES_SQL"),
     ("environment", "environment_highlights", "ENVIRONMENT_HIGHLIGHTS_SQL"),
     ("environment", "weather_light_crosstab", "WEATHER_LIGHT_CROSSTAB_SQL"),
