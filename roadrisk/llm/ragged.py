@@ -65,6 +65,26 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     return Words(before[parts.offsets.to_numpy()], codes[filled], coded.dictionary)
 
 
+def spaced_words(texts: pa.Array, lead: int = 0) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Texts cut before each run of spaces: where each text starts, the code of each part, and the
+    distinct parts, each a word with all spaces before it. ``lead`` spaces are added to each text.
+    """
+    parts = pc.split_pattern(pc.fill_null(texts, ""), " ")
+    coded = parts.flatten().dictionary_encode()
+    codes, starts = coded.indices.to_numpy().astype(np.int64), parts.offsets.to_numpy()
+    words = coded.dictionary.to_pylist()
+    last, first = np.zeros(len(codes), bool), np.zeros(len(codes), bool)
+    last[starts[1:] - 1] = first[starts[:-1]] = True  # every text has at least one part
+    empty = pc.index(coded.dictionary, pa.scalar("", coded.dictionary.type)).as_py()
+    at = np.flatnonzero((codes != empty) | last)  # an empty part only adds a space to the next
+    begin = np.concatenate([np.zeros(min(len(at), 1), np.int64), at[:-1] + 1])
+    spaces = at - begin + 1 - (1 - lead) * first[begin]
+    keys, codes = np.unique(spaces * max(len(words), 1) + codes[at], return_inverse=True)
+    before, word = np.divmod(keys, max(len(words), 1))
+    distinct = [" " * k + words[w] for k, w in zip(before.tolist(), word.tolist())]
+    return np.searchsorted(at, starts), codes, distinct
+
+
 def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum of ``values`` over each text's part, 0 for an empty part."""
     total = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])

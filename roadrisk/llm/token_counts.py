@@ -115,30 +115,10 @@ class PieceMerges:
 def pretokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Start of each text, code of each pre-token, and the distinct pre-tokens.
 
-    A pre-token is a word with all spaces before it; a text starts with one added space, unless it
-    is empty.
+    A pre-token is a word with all spaces before it; the library adds one space before a text.
     """
-    texts = pc.replace_substring(pc.fill_null(texts, ""), SPACE, " ")
-    filled = pc.binary_length(texts).to_numpy() > 0
-    parts = pc.split_pattern(texts, " ")
-    coded = parts.flatten().dictionary_encode()
-    codes, starts = coded.indices.to_numpy().astype(np.int64), parts.offsets.to_numpy()
-    words = coded.dictionary.to_pylist()
-    n = len(codes)
-    last = np.zeros(n, bool)
-    last[starts[1:] - 1] = True  # every text has at least one part
-    empty = pc.index(coded.dictionary, pa.scalar("", coded.dictionary.type)).as_py()
-    ends = (codes != empty) | last  # an empty part only adds a space to the next
-    at = np.flatnonzero(ends)
-    first = np.concatenate([[0], at[:-1] + 1]) if len(at) else at
-    spaces = at - first + 1
-    keys, codes = np.unique(spaces * max(len(words), 1) + codes[at], return_inverse=True)
-    before, word = np.divmod(keys, max(len(words), 1))
-    distinct = [SPACE * k + words[w] for k, w in zip(before.tolist(), word.tolist())]
-    owner = np.repeat(np.arange(len(filled)), np.diff(starts))[at]
-    real = filled[owner]
-    return (np.concatenate([[0], np.cumsum(np.bincount(owner[real], minlength=len(filled)))]),
-            codes[real], distinct)
+    starts, codes, words = ragged.spaced_words(pc.replace_substring(texts, SPACE, " "), lead=1)
+    return starts, codes, [w.replace(" ", SPACE) for w in words]
 
 
 def count_tokens(docs: DataFrame, model_path: str, id_column: str = "doc_id",
@@ -166,7 +146,8 @@ def count_tokens(docs: DataFrame, model_path: str, id_column: str = "doc_id",
             yield pa.RecordBatch.from_pydict({
                 "id": chunk.column("id"),
                 "n_bytes": pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64()),
-                "n_tokens": ragged.sums(each[codes], starts)})
+                "n_tokens": np.where(pc.equal(pc.fill_null(texts, ""), "").to_numpy(
+                    zero_copy_only=False), 0, ragged.sums(each[codes], starts))})
 
     counted = rows.mapInArrow(count, f"id {kind.simpleString()}, n_bytes bigint, n_tokens bigint")
     return counted.withColumnRenamed("id", id_column)

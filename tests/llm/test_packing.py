@@ -1,6 +1,7 @@
 """Packed sequences give back every document's tokens and need no padding."""
 
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -32,6 +33,9 @@ def test_round_trip(spark, sf_small):
     library = tokenizers.Tokenizer.from_file(PATH)
     odd = ["", None, " ", "a <|endoftext|> b", "tabs\t \n  two  spaces ", "é🙂\x00½", "x" * 9000,
            "word " * 5000, "don't we'll I'M"]
+    rng = random.Random(2)
+    odd += ["".join(rng.choice("ab.  \n\t '1\u00a0") for _ in range(rng.randint(1, 40)))
+            for _ in range(2000)]
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text").union(
         spark.createDataFrame([(-1 - i, t) for i, t in enumerate(odd)],
                               "doc_id bigint, text string")).repartition(3)
