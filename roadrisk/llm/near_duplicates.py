@@ -7,10 +7,10 @@ meet in at least one of the inverted lists of their rarest ``size - overlap + 1`
 estimate from the sketch of both sets' union sorts out most pairs that meet, and the exact Jaccard
 similarity of the full sets decides on the rest.
 
-Copies are one class from the start. Within a list, members are first compared with one member of
-the largest component found so far; only members that stay apart after ``STAR_ROUNDS`` such rounds
-are compared with every member of other components. No link between components is lost, while a
-large group of copies costs comparisons in proportion to its size.
+Copies are one class from the start. Each list's members are first compared with its most typical
+member, which joins most groups of near-copies at a cost in proportion to their size. Members that
+stay apart are then compared with all they may still link with, in blocks of bounded size whose
+tasks return no more links than they have members. No link between components is lost.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from roadrisk.sources.tables import read_table
 
 SKETCH = 48
 OVERLAP = 24
-STAR_ROUNDS = 3
+BLOCK = 500  # classes of each side that one task compares at a time
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -93,6 +93,36 @@ def _set_maker(width: int):
     return full
 
 
+def _link_block(percent: int):
+    """Links that join a block's queries with its targets, as many as it takes to connect them."""
+    def link(table: pa.Table) -> pa.Table:
+        nodes, roots = (table.column(c).to_numpy() for c in ("node", "root"))
+        sets = table.column("items").combine_chunks()
+        sizes = np.diff(sets.offsets.to_numpy())
+        _, items = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        owner = np.repeat(np.arange(len(nodes)), sizes)
+        is_query = table.column("query").to_numpy(zero_copy_only=False)
+        target = ~is_query[owner]
+        order = np.argsort(items[target], kind="stable")
+        holders = owner[target][order]
+        starts = np.searchsorted(items[target][order], np.arange(items.max(initial=0) + 2))
+        ends = np.cumsum(sizes)
+        _, group = np.unique(roots, return_inverse=True)
+        links = []
+        for q in np.flatnonzero(is_query):
+            own = items[ends[q] - sizes[q]:ends[q]]
+            found = [holders[a:b] for a, b in zip(starts[own], starts[own + 1])]
+            common = np.bincount(np.concatenate(found), minlength=len(nodes))
+            near = np.flatnonzero((common > 0) & (group != group[q]) & (
+                100 * common >= percent * (sizes[q] + sizes - common)))
+            joined, first = np.unique(group[near], return_index=True)
+            links += [(nodes[q], nodes[near[i]]) for i in first]
+            group[np.isin(group, joined)] = group[q]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return link
+
+
 class _Graph:
     """Classes of equal shingle sets, and the links found between them."""
 
@@ -113,7 +143,8 @@ class _Graph:
         self.sets = stored(self._full_sets(), "sets")
 
     def _inverted_lists(self) -> DataFrame:
-        """``value`` and ``node`` for the rarest sketch values in which similar sets must meet."""
+        """``value``, ``node`` and ``typical`` for the rarest sketch values, in which similar sets
+        must meet; sets that share much with many others are typical."""
         values = self.classes.select("node", "n", F.explode("sketch").alias("value"))
         shared = values.groupBy("value").agg(F.count("*").alias("known")).where("known > 1")
         exact = F.col("n") * 100 <= self.percent * SKETCH
@@ -122,10 +153,12 @@ class _Graph:
         # Values of one class only come first in the order, and meet nothing.
         ranked = (values.join(shared, "value").groupBy("node", "n")
                   .agg(F.sort_array(F.collect_list(F.struct("known", "value"))).alias("found"))
-                  .withColumn("take", size - overlap + 1 - (size - F.size("found"))))
+                  .withColumn("take", size - overlap + 1 - (size - F.size("found")))
+                  .withColumn("typical", F.expr(
+                      "aggregate(found, 0D, (sum, f) -> sum + f.known)") / size))
         return (ranked.where("take > 0")
-                .select("node", F.explode(F.expr("slice(found, 1, int(take))")).alias("f"))
-                .select("node", F.col("f.value").alias("value")))
+                .select("node", "typical", F.explode(F.expr("slice(found, 1, int(take))")).alias("f"))
+                .select("node", "typical", F.col("f.value").alias("value")))
 
     def _full_sets(self) -> DataFrame:
         """The full shingle sets of the classes that meet others and don't fit into a sketch."""
@@ -152,46 +185,62 @@ class _Graph:
                         ).otherwise(F.size(F.array_intersect(common, lowest)) >= OVERLAP)
         left = stored(both.where(likely).select("a", "b", "n_a", "n_b", whole.alias("sure")),
                       "pairs")
-        # A set that fits into a sketch, beside one that doesn't, is its own sketch.
-        items = self.sets.union(known.where(F.col("n") <= SKETCH).select("node", "sketch"))
+        items = self._items()
         exact = (left.where("not sure").join(items.toDF("a", "items_a"), "a")
                  .join(items.toDF("b", "items_b"), "b")
                  .where(_similar(F.size(F.array_intersect("items_a", "items_b")), F.col("n_a"),
                                  F.col("n_b"), self.percent)))
         return left.where("sure").select("a", "b").union(exact.select("a", "b"))
 
+    def _items(self) -> DataFrame:
+        """Full sets; one that fits into a sketch is its own sketch."""
+        return self.sets.union(self.classes.where(F.col("n") <= SKETCH).select("node", "sketch"))
+
+    def _apart(self, roots: DataFrame) -> DataFrame:
+        """Links between members of a list that the first comparisons left in two components.
+
+        Around the largest component of each list gather all members outside it that meet it in
+        some list. These are the queries; they are compared with each other and the component.
+        """
+        members = (self.lists.select("value", "node").join(roots, "node", "left")
+                   .select("value", "node", F.coalesce("root", "node").alias("root")))
+        largest = (members.groupBy("value", "root").agg(F.count("*").alias("size"))
+                   .groupBy("value").agg(F.max(F.struct("size", "root")).alias("x"),
+                                         F.count("*").alias("apart"), F.sum("size").alias("all"))
+                   .where("apart > 1 and all > 2")  # of two members, one was compared with the other
+                   .select("value", F.col("x.root").alias("hub")))
+        outside = stored(members.join(largest, "value").where("root != hub")
+                         .select("hub", "node", "root").distinct(), "apart")
+        core = self.lists.select("node").distinct().join(roots, "node", "left").select(
+            F.coalesce("root", "node").alias("hub"), "node")
+        hubs = outside.groupBy("hub").agg(F.count("*").alias("queries"))
+        core = core.join(hubs, "hub").select("hub", "node", F.col("hub").alias("root"))
+        targets = outside.union(core)
+        blocks = (targets.groupBy("hub").agg(F.count("*").alias("targets")).join(hubs, "hub")
+                  .select("hub", F.ceil(F.col("queries") / BLOCK).alias("rows"),
+                          F.ceil(F.col("targets") / BLOCK).alias("columns")))
+
+        def dealt(side: DataFrame, query: bool) -> DataFrame:
+            """Each class in its own block of one side, once for every block of the other."""
+            own, other = ("row", "column") if query else ("column", "row")
+            block = F.pmod(F.xxhash64("node"), F.col(f"{own}s"))
+            return (side.join(blocks, "hub").withColumn(own, block)
+                    .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+                    .select("hub", "row", "column", "node", "root", F.lit(query).alias("query")))
+
+        both = dealt(outside, True).union(dealt(targets, False)).join(self._items().toDF(
+            "node", "items"), "node")
+        return both.groupBy("hub", "row", "column").applyInArrow(
+            _link_block(self.percent), "a bigint, b bigint")
+
     def linked(self) -> DataFrame:
         """``node`` and ``root`` of every class linked with a smaller one."""
-        spark = self.docs.sparkSession
-        roots = spark.createDataFrame([], "node bigint, root bigint")
-        tested = spark.createDataFrame([], "a bigint, b bigint")
-        for turn in range(STAR_ROUNDS + 1):
-            members = (self.lists.join(roots, "node", "left")
-                       .select("value", "node", F.coalesce("root", "node").alias("root")))
-            groups = members.groupBy("value", "root").agg(
-                F.count("*").alias("size"),
-                F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), "node")).alias("pivot"))
-            largest = (groups.groupBy("value").agg(
-                F.max(F.struct("size", F.col("root").alias("top"), "pivot")).alias("x"),
-                F.count("*").alias("apart")).where("apart > 1")
-                .select("value", "x.top", F.col("x.pivot.node").alias("pivot")))
-            outside = members.join(largest, "value").where("root != top")
-            if turn < STAR_ROUNDS:
-                pairs = outside.select("node", F.col("pivot").alias("other"))
-            else:
-                others = members.toDF("value", "other", "other_root")
-                pairs = outside.join(others, "value").where("root != other_root").select(
-                    "node", "other")
-            pairs = pairs.select(F.least("node", "other").alias("a"),
-                                 F.greatest("node", "other").alias("b")).distinct()
-            pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
-            if pairs.isEmpty():
-                if turn < STAR_ROUNDS:
-                    continue
-                break
-            tested = tested.union(pairs)
-            roots = components(self.verified(pairs).union(roots.toDF("a", "b")))
-        return roots
+        pivots = self.lists.groupBy("value").agg(F.max(F.struct("typical", "node")).alias("pivot"))
+        pairs = (self.lists.join(pivots, "value")
+                 .select(F.least("node", "pivot.node").alias("a"),
+                         F.greatest("node", "pivot.node").alias("b")).where("a < b").distinct())
+        roots = components(self.verified(pairs))
+        return components(roots.toDF("a", "b").union(self._apart(roots)))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
