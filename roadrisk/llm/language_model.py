@@ -26,6 +26,7 @@ from roadrisk.sources.tables import read_table
 DEPTH = 4
 SUBTREE = 2  # context bytes that name a subtree, which one task works out
 TARGET_BYTES = 16 << 20  # text in a chunk
+SLICE_BYTES = 2 << 20  # text whose bytes are held as numbers at a time
 HALF = np.log(0.5)
 
 
@@ -156,7 +157,7 @@ class _Top:
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct grams and words of each chunk, with their counts in training texts."""
-    for part in ragged.text_chunks(batches):
+    for part in ragged.text_chunks(batches, limit=2 * SLICE_BYTES):
         chunks = part.column("chunk").to_numpy()
         train = ~part.column("held_out").to_numpy(zero_copy_only=False)
         for chunk in np.unique(chunks):
@@ -230,26 +231,27 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     scale = np.log10(train_tokens + distinct + 1)
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        text = texts.column("text").combine_chunks()
+        known = known.sort_by("key")
         is_word = known.column("word").to_numpy()
         key, value = known.column("key").to_numpy(), known.column("value").to_numpy()
-
-        def look_up(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
-            order = np.argsort(key[among])
-            return value[among][order][np.searchsorted(key[among][order], keys)]
-
-        starts, own = tokens(text)
-        count = np.zeros(0) if not len(own) else look_up(own, is_word)
-        places, gram = grams(text)
-        chance = np.zeros(0) if not len(gram) else look_up(gram, ~is_word)
-        n_tokens = np.diff(starts) + 1
-        return pa.table({
-            "id": texts.column("id"), "held_out": texts.column("held_out"), "n_tokens": n_tokens,
-            "n_known": ragged.sums((count > 0).astype(np.int64), starts) + (n_train > 0),
-            "train_tokens": np.full(len(n_tokens), train_tokens),
-            "base_score": ragged.sums(np.log10(count + 1), starts) + np.log10(n_train + 1)
-            - n_tokens * scale,
-            "score": ragged.sums(chance, places)})
+        sides = {side: (key[is_word == side], value[is_word == side]) for side in (True, False)}
+
+        def values(keys: np.ndarray, word: bool) -> np.ndarray:
+            return sides[word][1][np.searchsorted(sides[word][0], keys)] if len(keys) else np.zeros(0)
+
+        parts = []
+        for part in ragged.text_chunks(texts.to_batches(), limit=SLICE_BYTES):
+            starts, own = tokens(part.column("text"))
+            places, gram = grams(part.column("text"))
+            count, n_tokens = values(own, True), np.diff(starts) + 1
+            parts.append(pa.record_batch({
+                "id": part.column("id"), "held_out": part.column("held_out"), "n_tokens": n_tokens,
+                "n_known": ragged.sums((count > 0).astype(np.int64), starts) + (n_train > 0),
+                "train_tokens": np.full(len(n_tokens), train_tokens),
+                "base_score": ragged.sums(np.log10(count + 1), starts) + np.log10(n_train + 1)
+                - n_tokens * scale,
+                "score": ragged.sums(values(gram, False), places)}))
+        return pa.Table.from_batches(parts)
 
     scored = rows.groupBy("chunk").cogroup(needed.groupBy("chunk")).applyInArrow(
         score, f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, "
