@@ -25,7 +25,7 @@ from roadrisk.sources.tables import read_table
 
 DEPTH = 4
 SUBTREE = 2  # context bytes that name a subtree, which one task works out
-TARGET_BYTES = 16 << 20  # text in a chunk
+TARGET_BYTES = 32 << 20  # text in a chunk
 SLICE_BYTES = 2 << 20  # text whose bytes are held as numbers at a time
 HALF = np.log(0.5)
 
