@@ -21,8 +21,7 @@ SHINGLE_WORDS = 3
 # that the documents' shingles needn't be shuffled; a larger one is joined by a shuffle.
 BROADCAST_SHINGLES = 1_000_000
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -31,7 +30,12 @@ def words(text: Column) -> Column:
     lower case."""
     plain = F.octet_length(text) == F.char_length(text)  # lower() is then the same, and faster
     lowered = F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+    return _split(lowered)
+
+
+def _split(text: Column) -> Column:
+    # Much faster than extracting the words, which copies the text for each of them.
+    return F.filter(F.split(text, BETWEEN_WORDS), lambda word: word != "")
 
 
 def _item_windows(items: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -135,8 +139,8 @@ def contamination_report(docs: DataFrame, items: DataFrame, id_column: str = "do
         found.alias("f"), F.col("h.id").eqNullSafe(F.col("f.id"))
         & (F.col("h.text_hash") == F.col("f.text_hash")), "left").select("h.*", "f.item_ids")
 
-    counted = docs.select("id", "text_hash", F.coalesce(
-        F.regexp_count("text", F.lit(WORD_ANY_CASE)), F.lit(0)).cast("bigint").alias("n_words"))
+    counted = docs.select("id", "text_hash", F.size(_split(F.coalesce("text", F.lit("")))).cast(
+        "bigint").alias("n_words"))
     none = F.array().cast("array<string>")
     return (counted.alias("d").join(result.alias("r"), F.col("d.id").eqNullSafe(F.col("r.id"))
                                     & (F.col("d.text_hash") == F.col("r.text_hash")), "left")
