@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadrisk.llm.storage import stored
@@ -41,18 +41,10 @@ class _Cut:
     tied: float | None = None
     done: bool = False
 
-    def value(self) -> Column:
-        return F.col(self.dimension if self.tied is None else "tie")
-
-    def inside(self) -> Column:
-        within = self.value().between(self.low, self.high)
-        return within if self.tied is None else within & (F.col(self.dimension) == self.tied)
-
-    def goes_right(self) -> Column:
-        if self.tied is None:
-            return F.col(self.dimension) >= self.low
-        return (F.col(self.dimension) > self.tied) | (
-            (F.col(self.dimension) == self.tied) & (F.col("tie") >= self.low))
+    def row(self) -> tuple:
+        """What a task needs to know to find a document's side or cell."""
+        return (self.first, self.shards // 2, int(self.dimension[1:]), self.tied, float(self.low),
+                float(self.high))
 
     def refine(self, cells: list) -> None:
         """Go into the cell where the bytes on the left reach the target, or end at its edge."""
@@ -74,11 +66,17 @@ class _Cut:
         self.low, self.done = self.high + 1, True
 
 
-def _case(node: Column, cuts: list[_Cut], value) -> Column:
-    found = F.lit(None)
-    for cut in cuts:
-        found = F.when(node == cut.first, value(cut)).otherwise(found)
-    return found
+def _with_cuts(points: DataFrame, cuts: list[_Cut], names: list[str]) -> DataFrame:
+    """Documents beside the cut of their node, if it has one; there is at most one per shard.
+
+    As rows rather than literals, the cuts leave the query plan the same for every step.
+    """
+    table = points.sparkSession.createDataFrame(
+        [c.row() for c in cuts],
+        "node int, half int, dimension int, tied double, low double, high double")
+    own = F.get(F.array(*names), F.col("dimension"))
+    return points.join(F.broadcast(table), "node", "left").withColumn("own", own).withColumn(
+        "value", F.when(F.col("tied").isNull(), F.col("own")).otherwise(F.col("tie")))
 
 
 def kd_shards(docs: DataFrame, dimensions: list[str], n_shards: int, weight: str = "size"
@@ -115,21 +113,21 @@ def kd_shards(docs: DataFrame, dimensions: list[str], n_shards: int, weight: str
                                  target=total * (sizes[node] // 2) / sizes[node],
                                  spare=TOLERANCE * total / sizes[node]))
         while pending := [c for c in cuts if not c.done]:
-            node = F.col("node")
-            low = _case(node, pending, lambda c: F.lit(c.low))
-            width = _case(node, pending, lambda c: F.lit(max(c.high - c.low, 1e-12) / CELLS))
-            value = _case(node, pending, _Cut.value)
-            cells = (points.where(F.coalesce(_case(node, pending, _Cut.inside), F.lit(False)))
-                     .withColumn("value", value)
-                     .withColumn("cell", F.least(F.floor((F.col("value") - low) / width),
+            width = F.greatest(F.col("high") - F.col("low"), F.lit(1e-12)) / CELLS
+            cells = (_with_cuts(points, pending, names)
+                     .where(F.col("value").between(F.col("low"), F.col("high"))
+                            & (F.col("tied").isNull() | (F.col("own") == F.col("tied"))))
+                     .withColumn("cell", F.least(F.floor((F.col("value") - F.col("low")) / width),
                                                  F.lit(CELLS - 1)))
                      .groupBy("node", "cell").agg(F.sum("weight"), F.min("value"), F.max("value"))
                      .collect())
             for cut in pending:
                 cut.refine(sorted(c for c in cells if c[0] == cut.first))
-        moved = _case(F.col("node"), cuts, lambda c: F.when(
-            c.goes_right(), c.first + c.shards // 2).otherwise(c.first))
-        points = points.withColumn("node", F.coalesce(moved, "node"))
+        right = F.when(F.col("tied").isNull() | (F.col("own") == F.col("tied")),
+                       F.col("value") >= F.col("low")).otherwise(F.col("own") > F.col("tied"))
+        points = stored(_with_cuts(points, cuts, names).withColumn(
+            "node", F.col("node") + F.when(right, F.col("half")).otherwise(0)).select(
+            "row", "weight", *names, "tie", "node"), "tree")
         sizes = {first: size for node, n in sizes.items() for first, size in
                  ([(node, n)] if n == 1 else [(node, n // 2), (node + n // 2, n - n // 2)])}
 
