@@ -10,13 +10,11 @@ combination with its count) instead of the records, which lets one scan feed man
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roadrisk.functions import as_column
 
@@ -147,63 +145,32 @@ def first_seen(df: DataFrame, col, order_by: Sequence[str], k: int = 5,
 
 
 def crosstab(df: DataFrame, row: str, col: str, row_name: str = "row_value",
-             col_name: str = "col_value", max_values: int = 10000,
-             weight: str | None = None) -> DataFrame:
+             col_name: str = "col_value", weight: str | None = None) -> DataFrame:
     """Counts for every observed ``row`` value by every observed ``col`` value, zero filled.
 
-    Long form: ``row_name, col_name, n``. The distinct ``col`` values become pivot columns; their
-    number is checked against ``max_values`` (the output has rows x columns cells, so a larger
-    vocabulary is an error rather than a silent blow-up). Rows with a null in either column are
-    skipped.
+    Long form: ``row_name, col_name, n``. Each observed pair is counted once; both axes come from
+    those counts, so the number of values on either is not limited. Rows with a null in either
+    column are skipped.
     """
-    pairs = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    values = [r[0] for r in pairs.select(col).distinct().orderBy(col)
-              .limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values")
-    if not values:
-        schema = T.StructType([T.StructField(row_name, df.schema[row].dataType),
-                               T.StructField(col_name, df.schema[col].dataType),
-                               T.StructField("n", T.LongType())])
-        return df.sparkSession.createDataFrame([], schema)
-    slots = [f"__v{i}" for i in range(len(values))]
-    grouped = pairs.groupBy(F.col(row).alias(row_name)).pivot(col, values)
-    wide = (grouped.count() if weight is None else grouped.agg(F.sum(weight))).toDF(
-        row_name, *slots)
-    lookup = F.array(*[F.lit(v) for v in values])
-    long = wide.unpivot([row_name], slots, "__slot", "__n")
-    return long.select(
-        row_name,
-        F.element_at(lookup, F.substring(F.col("__slot"), 4, 10).cast("int") + 1).alias(col_name),
-        F.coalesce(F.col("__n"), F.lit(0)).cast("long").alias("n"),
-    )
+    pairs = df.where(F.col(row).isNotNull() & F.col(col).isNotNull()).groupBy(
+        F.col(row).alias(row_name), F.col(col).alias(col_name))
+    counts = pairs.agg((F.count("*") if weight is None else F.sum(weight)).alias("n")).where("n > 0")
+    grid = counts.select(row_name).distinct().crossJoin(counts.select(col_name).distinct())
+    return grid.join(counts, [row_name, col_name], "left").select(
+        row_name, col_name, F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
-def approx_top_values(df: DataFrame, col, k: int = 10, capacity: int = 2000,
+def approx_top_values(df: DataFrame, col, k: int = 10, capacity: int = 10_000,
                       value: str = "value") -> DataFrame:
-    """Approximate ``k`` most frequent values with a bounded count error: ``value, n_est``.
+    """Approximate ``k`` most frequent values from one frequent-items sketch: ``value, n_est``.
 
-    Each partition counts its values exactly and keeps only its ``capacity`` largest counts, so
-    every partition sends at most ``capacity`` rows to the shuffle however many distinct values
-    it holds (free text included). Summing the kept counts underestimates a value by at most
-    the counts it lost, which is at most ``N / (capacity + 1)`` over all partitions for ``N``
-    rows: with the default 2000, under 0.05% of the rows. The ``k`` largest estimates are kept.
+    The sketch tracks up to ``capacity`` values at a time, whatever their number. Counts are exact
+    while fewer than three quarters of that occur, and off by at most 3.5 / ``capacity`` of all
+    rows otherwise.
     """
     c = as_column(col)
-    source = df.where(c.isNotNull()).select(c.cast("string").alias(value))
-    schema = T.StructType([T.StructField(value, T.StringType()),
-                           T.StructField("n", T.LongType())])
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: pd.Series | None = None
-        for batch in batches:
-            counts = batch[value].value_counts(sort=False)
-            totals = counts if totals is None else totals.add(counts, fill_value=0)
-        if totals is None:
-            return
-        kept = totals.nlargest(capacity)
-        yield pd.DataFrame({value: kept.index.astype(object), "n": kept.to_numpy("int64")})
-
-    summaries = source.mapInPandas(summarise, schema)
-    estimates = summaries.groupBy(value).agg(F.sum("n").cast("double").alias("n_est"))
-    return estimates.orderBy(F.col("n_est").desc(), F.col(value).asc()).limit(k)
+    top = df.where(c.isNotNull()).select(c.cast("string").alias(value)).agg(
+        F.expr(f"approx_top_k({value}, {int(k)}, {int(capacity)})").alias("top"))
+    return (top.select(F.explode("top").alias("t"))
+            .select(F.col("t.item").alias(value), F.col("t.count").cast("double").alias("n_est"))
+            .orderBy(F.col("n_est").desc(), F.col(value).asc()))

@@ -80,8 +80,10 @@ def fit_forest(labelled: DataFrame, categories: Sequence[str], num_trees: int,
         prepared = stages.transform(split.where(F.col("split") == TRAIN)).select(
             FEATURES_COLUMN, F.col(label).cast("double").alias(label))
         # The forest makes one pass over its input per tree level; spread the (narrow) feature
-        # rows over every core first, whatever partitioning the split left behind.
-        parallelism = labelled.sparkSession.sparkContext.defaultParallelism
+        # rows over every core first, and never over fewer partitions than a shuffle has.
+        spark = labelled.sparkSession
+        parallelism = max(spark.sparkContext.defaultParallelism,
+                          int(spark.conf.get("spark.sql.shuffle.partitions")))
         forest = RandomForestClassifier(
             featuresCol=FEATURES_COLUMN, labelCol=label, numTrees=num_trees, seed=seed,
             maxDepth=max_depth, featureSubsetStrategy=feature_subset, maxBins=max_bins,

@@ -15,17 +15,19 @@ def missing_profile(df: DataFrame) -> DataFrame:
     """Null count and percentage (two decimals, ties to even) for each column of ``df``.
 
     One aggregate over a single scan counts the nulls of every column; the one-row result is
-    unpivoted to ``column_name, n_missing, pct_missing``. The percentage is computed in decimal
-    arithmetic so that exact ties such as 3.125 round to 3.12. An empty table gives null
+    unpivoted to ``column_name, n_missing, pct_missing``. The percentage is computed in whole
+    numbers so that it is rounded once and exact ties such as 3.125 give 3.12. An empty table gives null
     percentages.
     """
     counts = df.agg(F.count(F.lit(1)).alias("__n"),
                     *[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
     long = counts.unpivot("__n", df.columns, "column_name", "n_missing")
     order = F.create_map(*[x for i, c in enumerate(df.columns) for x in (F.lit(c), F.lit(i))])
-    pct = F.bround(
-        F.try_divide(F.col("n_missing").cast("decimal(38,0)") * F.lit(100),
-                     F.col("__n").cast("decimal(38,0)")), 2)
+    # Hundredths of a per cent as a whole number, rounded once.
+    scaled = F.col("n_missing") * 10_000
+    whole, rest = F.expr("n_missing * 10000 div nullif(__n, 0)"), 2 * (scaled % F.expr("nullif(__n, 0)"))
+    up = (rest > F.col("__n")) | ((rest == F.col("__n")) & (whole % 2 == 1))
+    pct = (whole + up.cast("long")) / 100
     return long.select(
         "column_name", F.col("n_missing").cast("long").alias("n_missing"),
         pct.cast("double").alias("pct_missing"),

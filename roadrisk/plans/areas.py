@@ -123,7 +123,7 @@ def approx_risk_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     The area counts come from per-partition bounded summaries (see ``approx_top_values``), so a
     table with any number of rows sends a bounded number of rows per partition to the shuffle.
     """
-    estimates = approx_top_values(clean_reports(spark, tables_dir), AREA, 20, capacity=5000)
+    estimates = approx_top_values(clean_reports(spark, tables_dir), AREA, 20, capacity=100_000)
     counts = estimates.select("value", F.col("n_est").alias("n"))
     thr = threshold_of(counts, 0.7, 20).select(F.col("threshold").alias("threshold_est"))
     high = high_risk_of(counts, 0.7, 20).agg(

@@ -139,7 +139,7 @@ SELECT area, value, n, rank FROM (
 
 def approx_top_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate ten most frequent causes, ``value, n_est``, with count error under 0.1%."""
-    return approx_top_values(clean_reports(spark, tables_dir), CAUSE, 10, capacity=2000)
+    return approx_top_values(clean_reports(spark, tables_dir), CAUSE, 10)
 
 
 def cause_summary(clean: DataFrame) -> DataFrame:

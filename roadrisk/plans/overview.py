@@ -30,7 +30,7 @@ from roadrisk.plans.common import (
 from roadrisk.plans.output import materialize, write_table
 from roadrisk.session import run_folder
 from roadrisk.sources.schemas import ACCIDENT_REPORTS, AREA, RECORD_COLUMNS, SEVERITY
-from roadrisk.sources.tables import read_reports, read_table
+from roadrisk.sources.tables import read_reports, read_table, table_path
 
 ARRIVAL_ORDER = ("received_at", "report_id")
 TABLE_NAMES = ("accident_reports", "partner_reports", "incoming_reports", "upload_lines")
@@ -146,7 +146,7 @@ FROM ({CLEAN_REPORTS_SQL}) ORDER BY received_at, report_id LIMIT 10
 
 def column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position, name and Spark type of each column of the police report table."""
-    return schema_types(read_reports(spark, tables_dir))
+    return schema_types(spark.read.parquet(table_path(tables_dir, "accident_reports")))
 
 
 def missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,14 +116,25 @@ def test_approx_top_values_is_exact_for_small_vocabularies(spark):
 
 
 def test_approx_top_values_error_bound(spark):
-    # Many distinct values per partition: counts may be lower but by at most N / (capacity + 1).
-    values = [f"v{i % 50}" for i in range(5000)] + [f"u{i}" for i in range(3000)]
+    # Many more distinct values than the sketch tracks: counts are off by at most 3.5 / capacity.
+    values = [f"v{i % 10}" for i in range(5000)] + [f"u{i}" for i in range(6000)]
     df = one_col(spark, values).repartition(4)
-    got = dict(tuple(r) for r in approx_top_values(df, "v", 10, capacity=20).collect())
-    bound = len(values) / 21
-    for value, n_est in got.items():
-        assert 100 - bound <= n_est <= 100
-    assert len(got) == 10
+    got = dict(tuple(r) for r in approx_top_values(df, "v", 10, capacity=1024).collect())
+    assert set(got) == {f"v{i}" for i in range(10)}
+    assert all(abs(n - 500) <= 3.5 / 1024 * len(values) for n in got.values())
+
+
+def test_crosstab_has_no_limit_on_values(spark):
+    df = spark.range(10_500).selectExpr("if(id < 3, 'a', 'b') AS w", "cast(id AS string) AS l")
+    grid = crosstab(df, "w", "l")
+    assert grid.count() == 21_000 and grid.where("n = 1").count() == 10_500
+
+
+def test_missing_profile_rounds_once(spark):
+    df = spark.createDataFrame([(None,)] * 3125 + [("x",)] * 96_875, "a string")
+    assert missing_profile(df).first().pct_missing == 3.12
+    more = spark.createDataFrame([(None,)] * 3126 + [("x",)] * 96_874, "a string")
+    assert missing_profile(more).first().pct_missing == 3.13
 
 
 def test_missing_profile_rounds_half_to_even(spark):
