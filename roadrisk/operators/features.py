@@ -46,36 +46,49 @@ def encoded_name(col: str) -> str:
     return f"{col}_encoded"
 
 
-def feature_names(categories: Sequence[str]) -> list[str]:
-    """Names of the model inputs, in vector order."""
-    return ["hour", "day_number", *[encoded_name(c) for c in categories]]
+def input_columns(df: DataFrame, categories: Sequence[str], time_col: str = "Time",
+                  day_col: str = "Day_of_week") -> list[str]:
+    """The columns of ``df`` that the model inputs come from; those that ``df`` lacks are skipped."""
+    return [c for c in (time_col, day_col, *categories) if c in df.columns]
+
+
+def feature_names(columns: Sequence[str], time_col: str = "Time",
+                  day_col: str = "Day_of_week") -> list[str]:
+    """Names of the model inputs made from ``columns`` (see ``input_columns``), in vector order."""
+    parsed = {time_col: "hour", day_col: "day_number"}
+    return [parsed.get(c) or encoded_name(c) for c in columns]
 
 
 def fit_feature_stages(df: DataFrame, categories: Sequence[str], time_col: str = "Time",
                        day_col: str = "Day_of_week") -> PipelineModel:
     """Fit the feature stages on ``df`` and return them as one ``PipelineModel``.
 
-    Codes are fitted on all rows of ``df``. Values not seen there, and nulls, get one extra code
-    (the number of known values), so new data can always be scored.
+    Inputs whose column ``df`` lacks are left out. Codes are fitted on all rows of ``df``. Values not
+    seen there, and nulls, get one extra code (the number of known values), so new data can always
+    be scored.
     """
-    parse = SQLTransformer(statement=(
-        f"SELECT *, {hour_sql(time_col)} AS hour, {day_number_sql(day_col)} AS day_number "
-        "FROM __THIS__"))
-    index_cols = [f"__{c}_code" for c in categories]
-    indexer = StringIndexer(inputCols=list(categories), outputCols=index_cols,
-                            stringOrderType="alphabetAsc", handleInvalid="keep").fit(df)
-    as_double = SQLTransformer(statement="SELECT *, " + ", ".join(
-        f"`{i}` + 0D AS `{encoded_name(c)}`" for c, i in zip(categories, index_cols))
-        + " FROM __THIS__")
-    assembler = VectorAssembler(inputCols=feature_names(categories), outputCol=FEATURES_COLUMN)
-    return PipelineModel(stages=[parse, indexer, as_double, assembler])
+    columns = input_columns(df, categories, time_col, day_col)
+    categories = [c for c in categories if c in columns]
+    parsed = [f"{sql(c)} AS {name}" for c, sql, name in (
+        (time_col, hour_sql, "hour"), (day_col, day_number_sql, "day_number")) if c in columns]
+    stages = [SQLTransformer(statement=f"SELECT {', '.join(['*', *parsed])} FROM __THIS__")]
+    if categories:
+        codes = [f"__{c}_code" for c in categories]
+        doubles = [f"`{i}` + 0D AS `{encoded_name(c)}`" for c, i in zip(categories, codes)]
+        stages += [
+            StringIndexer(inputCols=categories, outputCols=codes, stringOrderType="alphabetAsc",
+                          handleInvalid="keep").fit(df),
+            SQLTransformer(statement=f"SELECT *, {', '.join(doubles)} FROM __THIS__")]
+    stages.append(VectorAssembler(inputCols=feature_names(columns, time_col, day_col),
+                                  outputCol=FEATURES_COLUMN))
+    return PipelineModel(stages=stages)
 
 
 def feature_table(df: DataFrame, categories: Sequence[str], keys: Sequence[str] = (
         "report_id", "received_at")) -> DataFrame:
     """``keys`` and the scalar model inputs of every row, codes fitted on ``df`` itself."""
     stages = fit_feature_stages(df, categories)
-    return stages.transform(df).select(*keys, *feature_names(categories))
+    return stages.transform(df).select(*keys, *feature_names(input_columns(df, categories)))
 
 
 def category_codes(df: DataFrame, categories: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.functions import SEVERE_KEYWORDS, contains_any, is_number, parse_number
+from roadrisk.functions import SEVERE_KEYWORDS, contains_any, parse_number
 
 
 def label_by_keywords(df: DataFrame, col: str = "Accident_severity",
@@ -69,8 +69,3 @@ def label_severity(df: DataFrame, col: str = "Accident_severity", mode: str = "a
     if median is None:
         return label_by_keywords(df, col, keywords, label)
     return label_by_median(df, col, label, median)
-
-
-def any_numeric(df: DataFrame, col: str = "Accident_severity") -> DataFrame:
-    """One row, ``any_numeric``: whether any value of ``col`` parses as a number."""
-    return df.agg(F.coalesce(F.max(is_number(col)), F.lit(False)).alias("any_numeric"))

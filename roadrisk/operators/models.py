@@ -25,6 +25,7 @@ from roadrisk.operators.features import (
     FEATURES_COLUMN,
     feature_names,
     fit_feature_stages,
+    input_columns,
 )
 from roadrisk.operators.metrics import accuracy
 from roadrisk.operators.split import TEST, TRAIN, stratified_split
@@ -58,42 +59,48 @@ class FittedForest:
         self.split.unpersist()
 
 
+def record_key(df: DataFrame, key: Sequence[str] = KEY) -> list[str]:
+    """The columns of ``key`` that ``df`` has; records from a plain CSV file have none."""
+    return [c for c in key if c in df.columns]
+
+
 def fit_forest(labelled: DataFrame, categories: Sequence[str], num_trees: int,
                label: str = "label", key: Sequence[str] = KEY, seed: int = 42,
                max_depth: int = 10, feature_subset: str = "2", max_bins: int = 32,
                test_fraction: float = 0.2) -> FittedForest:
     """Split ``labelled`` by class, fit the feature stages on all rows and a forest on training.
 
-    ``feature_subset="2"`` tries two features per split, the integer square root of five or
-    seven features. Fewer than 10 rows, no feature column, or a one-row class is a
-    ``ValueError``.
+    Only the key, the label and the model inputs are read. Inputs that the table lacks are skipped,
+    and without any column of ``key`` the inputs themselves identify a row. ``feature_subset="2"``
+    tries two features per split, the integer square root of five or seven features. Fewer than 10
+    rows, no feature column, or a one-row class is a ``ValueError``.
     """
-    if not categories:
+    columns = input_columns(labelled, categories)
+    if not categories or not columns:
         raise ValueError("no feature column to train on")
-    missing = [c for c in categories if c not in labelled.columns]
-    if missing:
-        raise ValueError(f"missing feature columns: {missing}")
-    split = stratified_split(labelled, label, key, test_fraction, seed).persist(
+    key = record_key(labelled, key)
+    rows = labelled.select(*dict.fromkeys([*key, label, *columns]))
+    split = stratified_split(rows, label, key or [label, *columns], test_fraction, seed).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         stages = fit_feature_stages(split, categories)
         prepared = stages.transform(split.where(F.col("split") == TRAIN)).select(
             FEATURES_COLUMN, F.col(label).cast("double").alias(label))
-        # The forest makes one pass over its input per tree level; spread the (narrow) feature
-        # rows over every core first, and never over fewer partitions than a shuffle has.
-        spark = labelled.sparkSession
-        parallelism = max(spark.sparkContext.defaultParallelism,
-                          int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # The forest makes one pass over its input per tree level. A small table may lie in fewer
+        # partitions than there are cores; a large one keeps the partitions of its scan.
+        cores = labelled.sparkSession.sparkContext.defaultParallelism
+        if prepared.rdd.getNumPartitions() < 2 * cores:
+            prepared = prepared.repartition(2 * cores)
         forest = RandomForestClassifier(
             featuresCol=FEATURES_COLUMN, labelCol=label, numTrees=num_trees, seed=seed,
             maxDepth=max_depth, featureSubsetStrategy=feature_subset, maxBins=max_bins,
             cacheNodeIds=True, maxMemoryInMB=512,
-        ).fit(prepared.repartition(parallelism))
+        ).fit(prepared)
     except Exception:
         split.unpersist()
         raise
     model = PipelineModel(stages=[*stages.stages, forest])
-    return FittedForest(model, split, feature_names(categories), num_trees, label)
+    return FittedForest(model, split, feature_names(columns), num_trees, label)
 
 
 def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -121,7 +128,8 @@ def evaluate(fitted: FittedForest) -> DataFrame:
 
 
 def held_out_predictions(fitted: FittedForest, key: Sequence[str] = KEY) -> DataFrame:
-    """The held-out rows: ``key``, true ``label`` and ``prediction``."""
+    """The held-out rows: the columns of ``key`` they have, true ``label`` and ``prediction``."""
+    key = record_key(fitted.split, key)
     scored = score(fitted.model, fitted.test, keep=[*key, fitted.label])
     return scored.select(*key, F.col(fitted.label).cast("int").alias("label"), "prediction")
 

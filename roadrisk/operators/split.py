@@ -4,11 +4,10 @@ Sizes follow the usual stratified shuffle split: the test set has ``ceil(test_fr
 rows; training rows are shared between classes as ``floor(n_train * class / n)`` plus one each
 for the classes with the largest remainders (ties to the smaller label).
 
-Membership needs a rank of every row within its class in a seeded random order. One window over
-a whole class would put that class in one task, so rows are hashed into a fixed number of fine
-buckets, whose sizes are a small table at any scale; consecutive fine buckets form ranking
-groups of bounded size, their running offsets are broadcast, and a row's rank is its group's
-offset plus its position inside the group.
+Rows of a class are ordered by a seeded hash, cut into buckets whose sizes are a small table at any
+scale. All buckets before the one that reaches the class's training size are training rows and all
+after it are test rows; only the rows of that one bucket per class are ranked. The table itself is
+never shuffled.
 """
 
 from __future__ import annotations
@@ -50,45 +49,42 @@ def split_sizes(class_counts: dict, test_fraction: float = 0.2) -> dict:
 
 
 def stratified_split(df: DataFrame, label: str, key: Sequence[str], test_fraction: float = 0.2,
-                     seed: int = 42, rows_per_bucket: int = 50_000, n_fine: int = 65_536,
-                     split_col: str = "split") -> DataFrame:
+                     seed: int = 42, n_buckets: int = 65_536, split_col: str = "split") -> DataFrame:
     """``df`` with ``split_col`` set to ``'train'`` or ``'test'``, class proportions kept.
 
     ``key`` names columns that identify a row (rows equal in ``key`` must be identical), so the
-    split is the same however the input is partitioned. Rows are ordered within their class by
-    (fine bucket, hash). One job counts the rows of every (class, fine bucket) and checkpoints
-    that table (at most ``n_fine`` rows per class) to the shared checkpoint folder; class sizes,
-    quotas and the running offsets all come from it. Consecutive fine buckets are merged into
-    ranking groups of about ``rows_per_bucket`` rows, so the input is scanned once for the
-    counts and once for the ranking, and no ranking window holds more than a group.
+    split is the same however the input is partitioned. One job counts the rows of every class and
+    bucket and checkpoints that table (at most ``n_buckets`` rows per class) to the shared
+    checkpoint folder. The result is one pass that labels the rows of settled buckets where they
+    are, and a second that ranks about one row in ``n_buckets``.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in key])
-    keyed = df.withColumn("__h", h).withColumn("__fine", F.pmod(F.col("__h"), F.lit(n_fine)))
+    hashed = F.xxhash64(F.lit(seed), *[F.col(k) for k in key])
+    keyed = df.withColumn("__h", hashed).withColumn(
+        "__bucket", F.pmod(F.col("__h"), F.lit(n_buckets)))
     checkpoint_root(df.sparkSession)
-    fine_sizes = keyed.groupBy(label, "__fine").agg(
+    bucket_sizes = keyed.groupBy(label, "__bucket").agg(
         F.count(F.lit(1)).alias("__size")).checkpoint()
     counts = {r[label]: r["n"] for r in
-              fine_sizes.groupBy(label).agg(F.sum("__size").alias("n")).collect()}
-    sizes = split_sizes(counts, test_fraction)
-    n_groups = min(n_fine, max(1, math.ceil(sum(counts.values()) / rows_per_bucket)))
-    width = math.ceil(n_fine / n_groups)
-    group = F.floor(F.col("__fine") / F.lit(width))
-
-    group_sizes = fine_sizes.groupBy(label, group.alias("__group")).agg(
-        F.sum("__size").alias("__size"))
-    running = Window.partitionBy(label).orderBy("__group").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = group_sizes.withColumn(
-        "__offset", F.coalesce(F.sum("__size").over(running), F.lit(0))).drop("__size")
-    ranked = keyed.withColumn("__group", group).join(F.broadcast(offsets), [label, "__group"],
-                                                     "left")
-    inside = Window.partitionBy(label, "__group").orderBy("__fine", "__h")
-    ranked = ranked.withColumn("__rank", F.col("__offset") + F.row_number().over(inside))
-    quota = F.create_map(*[x for c, (tr, _) in sizes.items() for x in (F.lit(c), F.lit(tr))])
-    out = ranked.withColumn(
-        split_col, F.when(F.col("__rank") <= quota[F.col(label)], F.lit(TRAIN))
-        .otherwise(F.lit(TEST)))
-    return out.drop("__h", "__fine", "__group", "__offset", "__rank")
+              bucket_sizes.groupBy(label).agg(F.sum("__size").alias("n")).collect()}
+    quotas = {c: train for c, (train, _) in split_sizes(counts, test_fraction).items()}
+
+    def by_class(values: dict):
+        return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col(label)]
+
+    upto = F.sum("__size").over(Window.partitionBy(label).orderBy("__bucket"))
+    cuts = (bucket_sizes.withColumn("__upto", upto).where(F.col("__upto") >= by_class(quotas))
+            .groupBy(label).agg(F.min(F.struct(
+                "__bucket", (F.col("__upto") - F.col("__size")).alias("before"))).alias("cut"))
+            .collect())
+    cut = by_class({r[label]: r["cut"]["__bucket"] for r in cuts})
+    still_to_take = by_class({r[label]: quotas[r[label]] - r["cut"]["before"] for r in cuts})
+
+    settled = keyed.where(F.col("__bucket") != cut).withColumn(
+        split_col, F.when(F.col("__bucket") < cut, TRAIN).otherwise(TEST))
+    rank = F.row_number().over(Window.partitionBy(label).orderBy("__h"))
+    ranked = keyed.where(F.col("__bucket") == cut).withColumn("__rank", rank).withColumn(
+        split_col, F.when(F.col("__rank") <= still_to_take, TRAIN).otherwise(TEST)).drop("__rank")
+    return settled.unionByName(ranked).drop("__h", "__bucket")
 
 
 def split_counts(df: DataFrame, label: str, split_col: str = "split") -> DataFrame:

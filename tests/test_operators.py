@@ -273,8 +273,8 @@ def test_stratified_split_is_exact_disjoint_and_stable(spark):
     df = spark.createDataFrame(rows, "id long, label int")
     expected = split_sizes({0: sum(1 for _, y in rows if y == 0),
                             1: sum(1 for _, y in rows if y == 1)})
-    a = stratified_split(df, "label", ["id"], rows_per_bucket=17, n_fine=64)
-    b = stratified_split(df.repartition(7), "label", ["id"], rows_per_bucket=17, n_fine=64)
+    a = stratified_split(df, "label", ["id"], n_buckets=64)
+    b = stratified_split(df.repartition(7), "label", ["id"], n_buckets=64)
     c = stratified_split(df, "label", ["id"])
     got = {r.label: (r.tr, r.te) for r in a.groupBy("label").agg(
         F.count_if(F.col("split") == "train").alias("tr"),
@@ -288,6 +288,23 @@ def test_stratified_split_is_exact_disjoint_and_stable(spark):
     assert got_c == expected
 
 
+def test_split_moves_only_the_rows_at_the_cut(spark, sf_small):
+    reports = spark.read.parquet(f"{sf_small}/accident_reports.parquet").selectExpr(
+        "report_id", "received_at", "int(report_id % 3 = 0) AS label", "Cause_of_accident")
+    split = stratified_split(reports, "label", ["report_id", "received_at"])
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    settled, ranked = plan.split("Window")[0], plan.split("Window")[1:]
+    assert plan.startswith("Union") and len(ranked) == 1 and "Join" not in plan
+    assert "Aggregate" not in settled
+    # Repeated rows share a hash; the sizes stay exact all the same.
+    twice = reports.unionByName(reports)
+    counts = {r.label: r["count"] for r in twice.groupBy("label").count().collect()}
+    got = stratified_split(twice, "label", ["report_id", "received_at"]).groupBy("label").agg(
+        F.count_if(F.col("split") == "train").alias("tr"),
+        F.count_if(F.col("split") == "test").alias("te")).collect()
+    assert {r.label: (r.tr, r.te) for r in got} == split_sizes(counts)
+
+
 def test_metrics_example(spark):
     df = spark.createDataFrame([(0, 0), (0, 0), (1, 0), (1, 0)], "label int, prediction int")
     assert accuracy(df).first().accuracy == 0.5
