@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.operators.frequency import approx_top_values, one_row, top_values
+from roadrisk.operators.labels import label_by_keywords
 from roadrisk.operators.risk import (
     group_size_buckets,
     group_statistics,
@@ -19,11 +20,12 @@ from roadrisk.operators.risk import (
 from roadrisk.plans.common import (
     CLEAN_PARTNER_SQL,
     CLEAN_REPORTS_SQL,
+    SEVERE_LABEL_SQL,
     clean_partner_reports,
     clean_reports,
     top_k_sql,
 )
-from roadrisk.sources.schemas import AREA
+from roadrisk.sources.schemas import AREA, SEVERITY
 
 
 def top_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,3 +181,42 @@ SELECT "Area_accident_occured" AS area, CAST(count(*) AS BIGINT) AS n,
        avg("Number_of_casualties") AS mean_casualties
 FROM ({CLEAN_REPORTS_SQL}) GROUP BY 1
 """
+
+
+def severity_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reports and the share of severe ones (keyword label) for every area."""
+    labelled = label_by_keywords(clean_reports(spark, tables_dir), SEVERITY)
+    rates = labelled.groupBy(F.col(AREA).alias("area")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").cast("long").alias("n_severe"))
+    return rates.withColumn("severe_pct", F.col("n_severe") * F.lit(100.0) / F.col("n"))
+
+
+# Clean reports and severe share per area.
+SEVERITY_BY_AREA_SQL = f"""
+SELECT "Area_accident_occured" AS area, CAST(count(*) AS BIGINT) AS n,
+       CAST(sum({SEVERE_LABEL_SQL}) AS BIGINT) AS n_severe,
+       100.0 * sum({SEVERE_LABEL_SQL}) / count(*) AS severe_pct
+FROM ({CLEAN_REPORTS_SQL}) GROUP BY 1
+"""
+
+
+def area_risk_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reports per month of accident for each of the twenty busiest areas: ``area, month, n``.
+
+    Reports are counted once per area and month; the areas are ranked over those counts.
+    """
+    months = clean_reports(spark, tables_dir).groupBy(
+        F.col(AREA).alias("area"), F.date_format("accident_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"))
+    busiest = top_values(months, "area", 20, weight="n").select(F.col("value").alias("area"))
+    return months.join(busiest, "area").select("area", "month", "n")
+
+
+# Clean reports per month in the twenty busiest areas.
+AREA_RISK_TREND_SQL = f"""
+SELECT "Area_accident_occured" AS area, strftime(accident_date, '%Y-%m') AS month,
+       CAST(count(*) AS BIGINT) AS n
+FROM ({CLEAN_REPORTS_SQL})
+WHERE "Area_accident_occured" IN (SELECT value FROM ({top_k_sql(CLEAN_REPORTS_SQL, AREA, 20)}))
+GROUP BY 1, 2
+"""

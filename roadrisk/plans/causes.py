@@ -25,7 +25,9 @@ from roadrisk.plans.common import (
     CLEAN_REPORTS_SQL,
     REPORTS_SQL,
     SEVERE_LABEL_SQL,
+    arrival_order,
     clean_reports,
+    require_columns,
     top_k_sql,
 )
 from roadrisk.plans.output import materialize, write_table
@@ -33,8 +35,6 @@ from roadrisk.session import run_folder
 from roadrisk.sources.schemas import AREA, CAUSE
 from roadrisk.sources.tables import read_reports
 
-ARRIVAL_ORDER = ("received_at", "report_id")
-
 
 def top_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent raw causes among clean reports: ``value, n, rank``."""
@@ -84,11 +84,10 @@ FROM ({REPORTS_SQL})
 
 def cause_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean reports per keyword cause category, with share and rank."""
-    clean = clean_reports(spark, tables_dir)
-    counts = value_counts(clean, keyword_category(CAUSE), "category")
-    ranked = rank_counts(counts, "category")
-    total = clean.count()
-    return with_share(ranked, total).select("category", "n", "pct", "rank")
+    counts = value_counts(clean_reports(spark, tables_dir), keyword_category(CAUSE), "category")
+    ranked = rank_counts(counts, "category")  # every report has a category, five at most
+    total = F.sum("n").over(Window.partitionBy())
+    return ranked.withColumn("pct", F.col("n") * F.lit(100.0) / total).select("category", "n", "pct", "rank")
 
 
 # Clean reports per cause category.
@@ -103,7 +102,8 @@ GROUP BY category
 
 def first_seen_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five distinct causes in arrival order, numbered from 0, with their category."""
-    firsts = first_seen(clean_reports(spark, tables_dir), CAUSE, ARRIVAL_ORDER, 5)
+    clean = clean_reports(spark, tables_dir)
+    firsts = first_seen(clean, CAUSE, arrival_order(clean), 5)
     return firsts.select("position", "value", keyword_category("value").alias("category"))
 
 
@@ -143,12 +143,12 @@ def approx_top_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cause_summary(clean: DataFrame) -> DataFrame:
-    """One row per cause: ``value, n`` and ``first_seen``, its earliest (received_at, report_id).
+    """One row per cause: ``value, n`` and ``first_seen``, its earliest place in ``arrival_order``.
 
     One scan with map-side combining; every result of the causes page is derived from it.
     """
     return clean.groupBy(F.col(CAUSE).alias("value")).agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct(*ARRIVAL_ORDER)).alias("first_seen"))
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(*arrival_order(clean))).alias("first_seen"))
 
 
 def cause_analysis(clean: DataFrame, out_dir: str) -> DataFrame:
@@ -158,6 +158,7 @@ def cause_analysis(clean: DataFrame, out_dir: str) -> DataFrame:
     keyword ``category``; beside it are the most common cause, the top-five share and the first
     five causes seen. The reports are scanned once, into the per-cause summary.
     """
+    require_columns(clean, [CAUSE])
     summary = cause_summary(clean).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         total = summary.agg(F.sum("n")).first()[0] or 0

@@ -7,6 +7,8 @@ them with DuckDB and compare.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.operators.cleaning import drop_incomplete
@@ -24,6 +26,25 @@ def clean_partner_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop_incomplete(read_partner_reports(spark, tables_dir))
 
 
+def arrival_order(df: DataFrame) -> tuple[str, ...]:
+    """The columns that put the records of ``df`` in order.
+
+    Reports go by arrival time and id, uploaded records by upload and line. Records with neither
+    have no order of their own; all their columns together give one that is always the same.
+    """
+    for order in (("received_at", "report_id"), ("upload_id", "line_no")):
+        if set(order) <= set(df.columns):
+            return order
+    return tuple(df.columns)
+
+
+def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
+    """Raise a ``ValueError`` that names those of ``columns`` that ``df`` lacks."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+
+
 def _all_filled(names) -> str:
     return " AND ".join(f'"{n}" IS NOT NULL' for n in names)
 

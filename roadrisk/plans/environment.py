@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from roadrisk.operators.frequency import crosstab, top_values_by_column, with_share
 from roadrisk.operators.labels import label_by_keywords
-from roadrisk.plans.common import CLEAN_REPORTS_SQL, SEVERE_LABEL_SQL, clean_reports
+from roadrisk.plans.common import (
+    CLEAN_REPORTS_SQL,
+    SEVERE_LABEL_SQL,
+    clean_reports,
+    require_columns,
+)
 from roadrisk.plans.output import materialize, write_table
 from roadrisk.session import run_folder
 from roadrisk.sources.schemas import ENVIRONMENT_COLUMNS
@@ -73,6 +78,7 @@ def environment_analysis(clean: DataFrame, out_dir: str) -> DataFrame:
     once, into counts per (weather, light, surface) combination, a table bounded by the three
     vocabularies; everything else is derived from those counts.
     """
+    require_columns(clean, ENVIRONMENT_COLUMNS)
     combos = clean.groupBy(*ENVIRONMENT_COLUMNS).agg(F.count(F.lit(1)).alias("n")).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:

@@ -34,7 +34,7 @@ from roadrisk.operators.risk import (
     label_high_risk,
     risk_summary,
 )
-from roadrisk.plans.common import clean_reports
+from roadrisk.plans.common import clean_reports, require_columns
 from roadrisk.plans.output import materialize, write_table
 from roadrisk.session import run_folder
 from roadrisk.sources.schemas import AREA, SEVERITY
@@ -46,12 +46,14 @@ SEVERITY_TREES = 50
 
 def fit_area_model(clean: DataFrame, num_trees: int = AREA_TREES) -> FittedForest:
     """Label clean reports by high-risk area and fit the area forest."""
+    require_columns(clean, [AREA])
     labelled = label_high_risk(clean, AREA, 0.7, 20)
     return fit_forest(labelled, AREA_CATEGORIES, num_trees)
 
 
 def fit_severity_model(clean: DataFrame, num_trees: int = SEVERITY_TREES) -> FittedForest:
     """Label clean reports by the whole-column severity rule and fit the severity forest."""
+    require_columns(clean, [SEVERITY])
     labelled = label_severity(clean, SEVERITY)
     return fit_forest(labelled, SEVERITY_CATEGORIES, num_trees)
 
@@ -192,6 +194,7 @@ def area_risk(clean: DataFrame, out_dir: str) -> DataFrame:
     buckets are written instead and the model columns are null.
     """
     spark = clean.sparkSession
+    require_columns(clean, [AREA])
     summary = risk_summary(clean, AREA, 0.7, 20).first()
     labelled = materialize(label_high_risk(clean, AREA, 0.7, 20),
                            os.path.join(out_dir, "labelled_reports"))

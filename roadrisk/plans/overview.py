@@ -23,6 +23,7 @@ from roadrisk.plans.common import (
     CLEAN_PARTNER_SQL,
     CLEAN_REPORTS_SQL,
     IS_NUMBER_SQL,
+    arrival_order,
     clean_partner_reports,
     clean_reports,
     top_k_sql,
@@ -32,7 +33,6 @@ from roadrisk.session import run_folder
 from roadrisk.sources.schemas import ACCIDENT_REPORTS, AREA, RECORD_COLUMNS, SEVERITY
 from roadrisk.sources.tables import read_reports, read_table, table_path
 
-ARRIVAL_ORDER = ("received_at", "report_id")
 TABLE_NAMES = ("accident_reports", "partner_reports", "incoming_reports", "upload_lines")
 
 
@@ -134,7 +134,8 @@ PARTNER_SEVERITY_SUMMARY_SQL = _summary_sql(CLEAN_PARTNER_SQL)
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten clean reports in arrival order, numbered from 1."""
-    return first_rows(clean_reports(spark, tables_dir), ARRIVAL_ORDER, 10)
+    clean = clean_reports(spark, tables_dir)
+    return first_rows(clean, arrival_order(clean), 10)
 
 
 # First ten clean reports by (received_at, report_id).
@@ -187,28 +188,32 @@ def data_overview(raw: DataFrame, clean: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = raw.sparkSession
     ok = complete_row(raw)
-    sev = F.col(SEVERITY)
+    # Figures about a column that the table lacks are null.
+    area, sev = (F.col(c) if c in raw.columns else F.lit(None).cast("string")
+                 for c in (AREA, SEVERITY))
     row = raw.agg(
         F.count(F.lit(1)).alias("__rows"),
         F.count_if(ok).alias("n_rows"),
-        F.count_distinct(F.when(ok, F.col(AREA))).alias("n_areas"),
+        F.count_distinct(F.when(ok, area)).alias("n_areas"),
         F.count_if(ok & is_number(sev)).alias("n_numeric"),
         F.avg(F.when(ok, parse_number(sev))).alias("mean"),
         F.count_distinct(F.when(ok, sev)).alias("n_categories"),
         *[F.count_if(F.col(c).isNull()).alias(f"__null_{i}") for i, c in enumerate(raw.columns)],
     ).first()
+    has_area, has_severity = AREA in raw.columns, SEVERITY in raw.columns
     numeric = row["n_numeric"] > 0
+    kind = "numeric" if numeric else "categorical"
     result = spark.createDataFrame(
-        [(row["n_rows"], len(clean.columns), row["n_areas"],
-          "numeric" if numeric else "categorical", row["mean"] if numeric else None,
-          row["n_categories"])],
+        [(row["n_rows"], len(clean.columns), row["n_areas"] if has_area else None,
+          kind if has_severity else None, row["mean"] if numeric else None,
+          row["n_categories"] if has_severity else None)],
         "n_rows bigint, n_columns bigint, n_areas bigint, severity_kind string, "
         "severity_mean double, n_severity_categories bigint")
     nulls = [(c, row[f"__null_{i}"]) for i, c in enumerate(raw.columns)]
     profile = spark.createDataFrame(
         [(c, n, _pct(n, row["__rows"])) for c, n in nulls],
         "column_name string, n_missing bigint, pct_missing double")
-    write_table(first_rows(clean, ARRIVAL_ORDER, 10), os.path.join(out_dir, "preview"))
+    write_table(first_rows(clean, arrival_order(clean), 10), os.path.join(out_dir, "preview"))
     write_table(schema_types(raw), os.path.join(out_dir, "column_types"))
     write_table(profile, os.path.join(out_dir, "missing_profile"))
     return materialize(result, os.path.join(out_dir, "result"))

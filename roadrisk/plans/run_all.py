@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -17,11 +18,15 @@ from roadrisk.plans.temporal import temporal_analysis
 from roadrisk.session import run_folder
 from roadrisk.sources.tables import read_reports
 
-PAGES = ("data_overview", "causes", "environment", "temporal", "area_risk", "severity")
+DESCRIPTIVE_PAGES = ("data_overview", "causes", "environment", "temporal")
+PAGES = (*DESCRIPTIVE_PAGES, "area_risk", "severity")
 
 
-def run_all_analyses(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Clean ``raw`` once into a table of its own, run every page on it, and write each result.
+def run_analyses(raw: DataFrame, out_dir: str, pages: Sequence[str] = PAGES) -> DataFrame:
+    """Clean ``raw`` once into a table of its own, run ``pages`` on it, and write each result.
+
+    ``raw`` is any table with the columns of an accident record; a page whose columns are missing
+    names them in a ``ValueError``.
 
     Each page writes its main result as ``<out_dir>/<page>/result`` and its side outputs beside
     it. Returns one row per page: ``page``, ``result_path`` and ``n_rows`` of the main result.
@@ -37,7 +42,7 @@ def run_all_analyses(raw: DataFrame, out_dir: str) -> DataFrame:
     }
     rows = []
     spark = raw.sparkSession
-    for page in PAGES:
+    for page in pages:
         page_dir = os.path.join(out_dir, page)
         result = runs[page](page_dir)
         path = os.path.join(page_dir, "result")
@@ -53,7 +58,7 @@ def run_all_analyses(raw: DataFrame, out_dir: str) -> DataFrame:
 def all_analyses_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every analysis page over the police reports in ``tables_dir``."""
     out = out_dir or run_folder(spark, "all_analyses_run")
-    return run_all_analyses(read_reports(spark, tables_dir), out)
+    return run_analyses(read_reports(spark, tables_dir), out)
 
 
 def main(argv: list[str] | None = None) -> None:

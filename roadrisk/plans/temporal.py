@@ -27,6 +27,7 @@ from roadrisk.plans.common import (
     REPORTS_SQL,
     SEVERE_LABEL_SQL,
     clean_reports,
+    require_columns,
     top_k_sql,
 )
 from roadrisk.plans.output import materialize, write_table
@@ -167,6 +168,7 @@ def temporal_analysis(clean: DataFrame, out_dir: str) -> DataFrame:
     weekday counts, the hour-by-weekday table and the peak hour and weekday. The reports are
     scanned once, into counts per (hour, raw day label), and every output is derived from them.
     """
+    require_columns(clean, [TIME, DAY])
     cells = clean.groupBy(clock_hour(TIME).alias("hour"), F.col(DAY)).agg(
         F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -11,27 +11,48 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadrisk.functions import INTEGER_PATTERN, NA_TOKENS, NUMBER_PATTERN, null_tokens
+from roadrisk.sources.uploads import BOOLEAN_WORDS, split_fields
 
-BOOLEAN_WORDS = ("True", "true", "TRUE", "False", "false", "FALSE")
+MALFORMED = "__malformed_line"
 
 
-def read_records(spark: SparkSession, path: str, schema=None,
-                 na_values: Sequence[str] = NA_TOKENS) -> DataFrame:
+def read_records(spark: SparkSession, path: str, schema=None, na_values: Sequence[str] = NA_TOKENS,
+                 multiline: bool = False) -> DataFrame:
     """Read CSV files with a header into text columns, missing-value tokens as null.
 
-    Quotes inside quoted fields are doubled (``escape='"'``); multi-line fields are allowed;
-    values are never trimmed.
-    With ``schema`` the columns are read with that schema instead and no token is replaced.
+    Quotes inside quoted fields are doubled (``escape='"'``) and values are never trimmed. Large
+    files are read in parallel; ``multiline=True`` allows line breaks inside quoted fields, at the
+    price of one task per file. With ``schema`` the columns are read with that schema instead and no
+    token is replaced.
+
+    All files must have the same header: one with other names, or the same in another order, stops
+    the job, and so does a line with more fields than the header. Missing trailing fields are null.
     """
     reader = (spark.read.option("header", True).option("escape", '"')
-              .option("multiLine", True).option("mode", "PERMISSIVE")
+              .option("multiLine", multiline).option("mode", "PERMISSIVE")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    fields = schema or reader.option("inferSchema", False).csv(path).schema
+    # A column without a name, such as a saved row index, is called by its place once it is read.
+    in_header = [T.StructField("" if f.name == f"_c{i}" else f.name, f.dataType)
+                 for i, f in enumerate(fields)]
+    checked = T.StructType([*in_header, T.StructField(MALFORMED, T.StringType())])
+    raw = (reader.schema(checked).option("columnNameOfCorruptRecord", MALFORMED)
+           .option("enforceSchema", False).csv(path).toDF(*fields.names, MALFORMED))
+    # Spark keeps the text of lines whose number of fields differs from the header's, but only
+    # where all columns are read; naming them in the message sees to that.
+    line = F.col(MALFORMED)
+    surplus = line.isNotNull() & (F.size(split_fields(line)) > len(fields))
+    message = F.concat(F.lit("more fields than the header has: "), line, F.lit(", read as "),
+                       F.to_json(F.struct(*[F.col(f"`{c}`") for c in fields.names])))
+    records = raw.where(F.when(surplus, F.raise_error(message).cast("boolean"))
+                        .otherwise(True)).drop(MALFORMED)
     if schema is not None:
-        return reader.schema(schema).csv(path)
-    raw = reader.option("inferSchema", False).csv(path)
-    return raw.select(*[null_tokens(F.col(f"`{c}`"), na_values).alias(c) for c in raw.columns])
+        return records
+    return records.select(*[null_tokens(F.col(f"`{c}`"), na_values).alias(c)
+                            for c in records.columns])
 
 
 def inferred_column_types(df: DataFrame) -> dict[str, str]:
@@ -39,13 +60,15 @@ def inferred_column_types(df: DataFrame) -> dict[str, str]:
 
     One aggregate computes, per column, whether every non-null value is a whole number, a
     decimal number or a boolean word, and whether any value is missing; whole numbers with a
-    missing value become ``double``, as in the CSV reader.
+    missing value become ``double``, as in the CSV reader. Whole numbers too long for ``bigint``
+    stay text, which keeps all their digits, and so does a column without any row.
     """
     checks = []
     for c in df.columns:
         v = F.col(f"`{c}`")
         checks += [
             F.bool_and(v.isNull() | v.rlike(INTEGER_PATTERN)).alias(f"{c}\x00int"),
+            F.bool_and(v.isNull() | v.try_cast("bigint").isNotNull()).alias(f"{c}\x00fits"),
             F.bool_and(v.isNull() | v.rlike(NUMBER_PATTERN)).alias(f"{c}\x00num"),
             F.bool_and(F.coalesce(v.isin(list(BOOLEAN_WORDS)), F.lit(False))).alias(f"{c}\x00bool"),
             F.count_if(v.isNull()).alias(f"{c}\x00nulls"),
@@ -54,7 +77,7 @@ def inferred_column_types(df: DataFrame) -> dict[str, str]:
     kinds = {}
     for c in df.columns:
         all_int, all_num = row[f"{c}\x00int"], row[f"{c}\x00num"]
-        if all_int is None:
+        if all_int is None or (all_int and not row[f"{c}\x00fits"]):
             kinds[c] = "string"
         elif all_int:
             kinds[c] = "bigint" if row[f"{c}\x00nulls"] == 0 else "double"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from conftest import rows_of
 from pyspark.sql import functions as F
 
@@ -44,3 +45,44 @@ def test_inferred_types(spark, tmp_path):
                                   "t": "string", "s": "string", "e": "double"}
     assert [tuple(r) for r in typed.select("i", "b").collect()] == [(1, True), (2, False)]
     assert os.path.exists(path)
+
+
+def _files(folder, **texts):
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / f"{name}.csv").write_text(text)
+    return str(folder)
+
+
+def test_files_with_other_headers_are_refused(spark, tmp_path):
+    same = _files(tmp_path / "same", one="a,b\n1,x\n", two="a,b\n2,y\n")
+    assert rows_of(read_records(spark, same)) == [("1", "x"), ("2", "y")]
+    mixed = _files(tmp_path / "mixed", one="a,b\n1,x\n", two="b,a\ny,2\n")
+    with pytest.raises(Exception, match="header"):
+        read_records(spark, mixed).collect()
+
+
+def test_surplus_fields_are_refused_and_missing_ones_are_null(spark, tmp_path):
+    short = _files(tmp_path / "short", one="a,b\n1\n2,y\n")
+    assert rows_of(read_records(spark, short)) == [("1", None), ("2", "y")]
+    surplus = _files(tmp_path / "surplus", one="a,b\n1,x,surplus\n")
+    for run in (lambda df: df.collect(), lambda df: df.select("a").collect(), lambda df: df.count()):
+        with pytest.raises(Exception, match="more fields than the header"):
+            run(read_records(spark, surplus))
+
+
+def test_unnamed_column(spark, tmp_path):
+    path = _files(tmp_path / "unnamed", one=",b\n0,x\n")
+    assert [tuple(r) for r in read_records(spark, path).collect()] == [("0", "x")]
+
+
+def test_line_breaks_inside_quotes(spark, tmp_path):
+    path = _files(tmp_path / "breaks", one='a,b\n1,"two\nlines"\n')
+    assert rows_of(read_records(spark, path, multiline=True)) == [("1", "two\nlines")]
+
+
+def test_long_digit_strings_stay_text(spark, tmp_path):
+    path = _files(tmp_path / "long", one="a,b\n123456789012345678901,1\n2,2\n")
+    typed = infer_types(read_records(spark, path))
+    assert dict(typed.dtypes) == {"a": "string", "b": "bigint"}
+    assert rows_of(typed) == [("123456789012345678901", 1), ("2", 2)]

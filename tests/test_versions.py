@@ -37,3 +37,26 @@ def test_merged_feeds_law(spark, sf_small):
                 + partner.select("partner_report_id").distinct().count())
     assert merged.count() == expected
     assert merged.where("source = 'police' AND agency IS NOT NULL").count() == 0
+
+
+def test_a_half_written_merge_is_no_obstacle(spark, sf_small, tmp_path):
+    reports = read_reports(spark, sf_small)
+    path = tmp_path / "curated"
+    table = CuratedTable(spark, str(path))
+    table.merge(reports.where("report_id % 2 = 0"))
+    # What a merge that failed while writing leaves behind: a folder without a success marker.
+    (path / "00000002-failed-batch").mkdir()
+    (path / "00000002-failed-batch" / "part-00000.parquet").write_bytes(b"unfinished")
+    merged = table.merge(reports.where("report_id % 2 = 1"))
+    assert rows_of(merged) == rows_of(latest_versions(reports))
+
+
+def test_small_batches_are_appended_and_folded_now_and_then(spark, sf_small, tmp_path):
+    reports = read_reports(spark, sf_small)
+    path = tmp_path / "curated"
+    table = CuratedTable(spark, str(path), compact_every=3)
+    for i in range(5):
+        merged = table.merge(reports.where(F.col("report_id") % 5 == i))
+        kinds = [p.name.rsplit("-", 1)[1] for p in sorted(path.iterdir())]
+        assert kinds.count("full") == (1 if i >= 3 else 0)
+    assert rows_of(merged) == rows_of(latest_versions(reports))
