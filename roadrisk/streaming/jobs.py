@@ -11,12 +11,10 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadrisk.functions import hour_of_day
 from roadrisk.operators.cleaning import drop_incomplete
@@ -28,6 +26,7 @@ from roadrisk.plans.output import exists
 from roadrisk.streaming.sinks import (
     batch_path,
     committed_batches,
+    newest_batch,
     read_batches,
     read_latest_batch,
     write_batch,
@@ -111,6 +110,42 @@ def read_high_risk_areas(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Curated report versions --------------------------------------------------------------------
 
+def _log_versions(reports: DataFrame, out_dir: str, checkpoint: str, available_now: bool
+                  ) -> StreamingQuery:
+    """Append the latest version per report of each micro-batch to ``<out_dir>/log``."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(latest_versions(batch, ("report_id",)), os.path.join(out_dir, "log"),
+                    batch_id)
+
+    return _start(reports.writeStream.foreachBatch(sink), checkpoint, available_now, None)
+
+
+def _logged_versions(spark: SparkSession, out_dir: str, schema) -> tuple[DataFrame, str | None]:
+    """The latest version per report, and the name of the newest batch that it includes.
+
+    Starts from the newest compaction and folds in only the log batches written after it, so a
+    read costs about one pass over the current table however long the log has grown. The folders
+    are listed once: a batch that lands meanwhile is neither in the rows nor in the name.
+    """
+    base = newest_batch(spark, os.path.join(out_dir, "curated"))
+    paths = ([base] if base else []) + committed_batches(
+        spark, os.path.join(out_dir, "log"), after=os.path.basename(base) if base else "")
+    if not paths:
+        return spark.createDataFrame([], schema), None
+    rows = spark.read.schema(schema).parquet(*paths)
+    return latest_versions(rows, ("report_id",)), os.path.basename(paths[-1])
+
+
+def _compact_versions(spark: SparkSession, out_dir: str, schema) -> str | None:
+    rows, newest = _logged_versions(spark, out_dir, schema)
+    if newest is None:
+        return None
+    path = os.path.join(out_dir, "curated", newest)
+    if not exists(spark, os.path.join(path, "_SUCCESS")):
+        write_batch_table(rows, path)
+    return path
+
+
 def curate_versions_stream(reports: DataFrame, out_dir: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Upsert arriving report versions into the curated one-row-per-report table.
@@ -119,36 +154,12 @@ def curate_versions_stream(reports: DataFrame, out_dir: str, checkpoint: str,
     under its batch id; the curated table is the latest version per report over the log (see
     ``read_curated_versions``), so a late, older version can never overwrite a newer one.
     """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_versions(batch, ("report_id",)), os.path.join(out_dir, "log"),
-                    batch_id)
-
-    writer = reports.writeStream.foreachBatch(sink)
-    return _start(writer, checkpoint, available_now, None)
-
-
-def _since_compaction(spark: SparkSession, log_root: str, compacted_root: str, schema
-                      ) -> tuple[DataFrame | None, DataFrame]:
-    """The newest compacted table (or None) and the log batches written after it."""
-    done = committed_batches(spark, compacted_root)
-    base = spark.read.schema(schema).parquet(done[-1]) if done else None
-    last = os.path.basename(done[-1]) if done else ""
-    newer = [p for p in committed_batches(spark, log_root) if os.path.basename(p) > last]
-    rest = (spark.read.schema(schema).parquet(*newer) if newer
-            else spark.createDataFrame([], schema))
-    return base, rest
+    return _log_versions(reports, out_dir, checkpoint, available_now)
 
 
 def read_curated_versions(spark: SparkSession, out_dir: str, schema=ACCIDENT_REPORTS) -> DataFrame:
-    """The curated table: latest version per report.
-
-    Starts from the newest compaction and folds in only the log batches written after it, so a
-    read costs about one pass over the current table however long the log has grown.
-    """
-    base, rest = _since_compaction(spark, os.path.join(out_dir, "log"),
-                                   os.path.join(out_dir, "curated"), schema)
-    rows = rest if base is None else base.unionByName(rest)
-    return latest_versions(rows, ("report_id",))
+    """The curated table: latest version per report."""
+    return _logged_versions(spark, out_dir, schema)[0]
 
 
 def compact_curated_versions(spark: SparkSession, out_dir: str, schema=ACCIDENT_REPORTS
@@ -159,21 +170,13 @@ def compact_curated_versions(spark: SparkSession, out_dir: str, schema=ACCIDENT_
     Compacting twice without new batches reuses the first table; with no batch yet there is
     nothing to compact and the result is None.
     """
-    batches = committed_batches(spark, os.path.join(out_dir, "log"))
-    if not batches:
-        return None
-    path = os.path.join(out_dir, "curated", os.path.basename(batches[-1]))
-    if not exists(spark, os.path.join(path, "_SUCCESS")):
-        write_batch_table(read_curated_versions(spark, out_dir, schema), path)
-    return path
+    return _compact_versions(spark, out_dir, schema)
 
 
 # Daily area counts with amendments ---------------------------------------------------------
 
-CELL_SCHEMA = T.StructType([T.StructField("accident_date", T.DateType()),
-                            T.StructField("area", T.StringType()),
-                            T.StructField("delta", T.LongType())])
-VERSION_STATE = T.StructType([T.StructField("received_at", T.TimestampType()),
+PLACED_SCHEMA = T.StructType([T.StructField("report_id", T.LongType()),
+                              T.StructField("received_at", T.TimestampType()),
                               T.StructField("accident_date", T.DateType()),
                               T.StructField("area", T.StringType())])
 
@@ -182,78 +185,27 @@ def daily_area_counts_stream(reports: DataFrame, out_dir: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Keep per-day, per-area report counts current, each report under its newest version.
 
-    State per report (its newest ``received_at``, day and area) lives in the checkpointed state
-    store. A newer version retracts the report from its old cell and adds it to the new one; an
-    older or repeated version changes nothing. The cell changes of each micro-batch are
-    appended under its batch id, and the counts are their sums (``read_daily_area_counts``).
+    The day and area of each report's newest version are logged per micro-batch. A version that a
+    newer one supersedes no longer counts when the log is read or compacted, so a report moves
+    between cells, and an older or repeated version changes nothing.
     """
-    def _move_report(key, batches, state: GroupState):
-        """Per report: emit -1 for the cell of a superseded version and +1 for the newest one.
-
-        The report's rows arrive in Arrow batches; only the newest row seen so far is kept, so a
-        report delivered any number of times needs constant memory.
-        """
-        newest = None
-        for batch in batches:
-            row = batch.loc[batch["received_at"].idxmax()]
-            if newest is None or row["received_at"] > newest["received_at"]:
-                newest = row
-        if newest is None:
-            return
-        old = state.get if state.exists else None
-        if old is not None and pd.Timestamp(old[0]) >= pd.Timestamp(newest["received_at"]):
-            return
-        date = None if pd.isna(newest["accident_date"]) else newest["accident_date"]
-        area = None if pd.isna(newest["area"]) else newest["area"]
-        out = []
-        if old is None or (old[1], old[2]) != (date, area):
-            if old is not None and old[1] is not None and old[2] is not None:
-                out.append((old[1], old[2], -1))
-            if date is not None and area is not None:
-                out.append((date, area, 1))
-        state.update((pd.Timestamp(newest["received_at"]).to_pydatetime(), date, area))
-        if out:
-            yield pd.DataFrame(out, columns=["accident_date", "area", "delta"])
-
-    versions = reports.select("report_id", "received_at", "accident_date",
-                              F.col(AREA).alias("area"))
-    deltas = versions.groupBy("report_id").applyInPandasWithState(
-        _move_report, CELL_SCHEMA, VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, os.path.join(out_dir, "deltas"), batch_id)
-
-    writer = deltas.writeStream.outputMode("append").foreachBatch(sink)
-    return _start(writer, checkpoint, available_now, None)
-
-
-def _cell_sums(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Summed changes per cell: the newest compaction plus the batches written after it."""
-    base, rest = _since_compaction(spark, os.path.join(out_dir, "deltas"),
-                                   os.path.join(out_dir, "compacted"), CELL_SCHEMA)
-    rows = rest if base is None else base.unionByName(rest)
-    return rows.groupBy("accident_date", "area").agg(F.sum("delta").cast("long").alias("delta"))
+    placed = reports.select("report_id", "received_at", "accident_date", F.col(AREA).alias("area"))
+    return _log_versions(placed, out_dir, checkpoint, available_now)
 
 
 def read_daily_area_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current ``accident_date, area, n`` from the cell changes written so far."""
-    sums = _cell_sums(spark, out_dir)
-    return sums.where(F.col("delta") >= 1).select(
-        "accident_date", "area", F.col("delta").alias("n"))
+    """Current ``accident_date, area, n``; reports without a day or an area are not counted."""
+    latest, _ = _logged_versions(spark, out_dir, PLACED_SCHEMA)
+    return (latest.where(F.col("accident_date").isNotNull() & F.col("area").isNotNull())
+            .groupBy("accident_date", "area").agg(F.count(F.lit(1)).alias("n")))
 
 
 def compact_daily_area_counts(spark: SparkSession, out_dir: str) -> str | None:
-    """Fold the cell changes written so far into one table named after the newest batch.
+    """Fold the versions logged so far into one table named after the newest batch.
 
     Returns None when no batch has been written yet.
     """
-    batches = committed_batches(spark, os.path.join(out_dir, "deltas"))
-    if not batches:
-        return None
-    path = os.path.join(out_dir, "compacted", os.path.basename(batches[-1]))
-    if not exists(spark, os.path.join(path, "_SUCCESS")):
-        write_batch_table(_cell_sums(spark, out_dir), path)
-    return path
+    return _compact_versions(spark, out_dir, PLACED_SCHEMA)
 
 
 # Upload ingestion ---------------------------------------------------------------------------

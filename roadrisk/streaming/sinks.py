@@ -32,11 +32,29 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     write_batch_table(df, batch_path(root, batch_id))
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Folders of the fully written batches under ``root``, oldest first."""
-    names = sorted(n for n in child_names(spark, root) if n.startswith("batch_id="))
-    return [os.path.join(root, n) for n in names
-            if exists(spark, os.path.join(root, n, "_SUCCESS"))]
+def _batch_names(spark: SparkSession, root: str, after: str = "") -> list[str]:
+    """Names of the batch folders under ``root`` later than ``after``, oldest first."""
+    return sorted(n for n in child_names(spark, root) if n.startswith("batch_id=") and n > after)
+
+
+def newest_batch(spark: SparkSession, root: str) -> str | None:
+    """The newest fully written folder under ``root``, looking at no more folders than needed."""
+    for name in reversed(_batch_names(spark, root)):
+        if exists(spark, os.path.join(root, name, "_SUCCESS")):
+            return os.path.join(root, name)
+    return None
+
+
+def committed_batches(spark: SparkSession, root: str, after: str = "") -> list[str]:
+    """Folders of the fully written batches of a stream later than ``after``, oldest first.
+
+    A stream starts a batch only when the one before is complete, so only the newest folder can be
+    unfinished, and only that one is checked.
+    """
+    names = _batch_names(spark, root, after)
+    if names and not exists(spark, os.path.join(root, names[-1], "_SUCCESS")):
+        names.pop()
+    return [os.path.join(root, n) for n in names]
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -49,7 +67,7 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
 
 def read_latest_batch(spark: SparkSession, root: str, schema) -> DataFrame:
     """The newest fully written batch under ``root`` (for sinks that write whole results)."""
-    paths = committed_batches(spark, root)
-    if not paths:
+    path = newest_batch(spark, root)
+    if path is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(paths[-1])
+    return spark.read.schema(schema).parquet(path)

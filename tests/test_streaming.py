@@ -3,6 +3,7 @@ equal to the batch jobs on the whole table."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -17,6 +18,7 @@ from roadrisk.sources.schemas import ACCIDENT_REPORTS, UPLOAD_LINES
 from roadrisk.sources.tables import read_reports, read_upload_lines
 from roadrisk.sources.uploads import parse_uploads
 from roadrisk.streaming import jobs
+from roadrisk.streaming.sinks import write_batch
 
 
 def _stream(spark, landing, schema):
@@ -88,6 +90,43 @@ def test_daily_area_counts_stream(spark, reports, folders):
     assert rows_of(jobs.read_daily_area_counts(spark, out)) == rows_of(expected)
 
 
+def _placed(spark, *rows):
+    # Made-up report versions: id, minute of arrival, area.
+    return spark.createDataFrame(
+        [(i, dt.datetime(2024, 3, 31, 0, minute), dt.date(2024, 3, 1), area)
+         for i, minute, area in rows], jobs.PLACED_SCHEMA)
+
+
+def _daily(spark, out):
+    return {r.area: r.n for r in jobs.read_daily_area_counts(spark, out).collect()}
+
+
+def test_moved_report_and_replayed_batch_count_once(spark, tmp_path):
+    out = str(tmp_path)
+    log = os.path.join(out, "log")
+    write_batch(_placed(spark, (1, 30, "Market"), (2, 30, "Market")), log, 0)
+    write_batch(_placed(spark, (1, 45, "School"), (2, 10, "School")), log, 1)
+    assert _daily(spark, out) == {"School": 1, "Market": 1}
+    # The batch was written but not committed, so the restarted stream writes it again.
+    write_batch(_placed(spark, (1, 45, "School"), (2, 10, "School")), log, 1)
+    assert _daily(spark, out) == {"School": 1, "Market": 1}
+
+
+def test_batch_that_lands_during_compaction_counts_once(spark, tmp_path, monkeypatch):
+    out = str(tmp_path)
+    log = os.path.join(out, "log")
+    write_batch(_placed(spark, (1, 1, "Market")), log, 0)
+    write = jobs.write_batch_table
+
+    def land_then_write(rows, path):
+        write_batch(_placed(spark, (2, 2, "Market")), log, 1)
+        write(rows, path)
+
+    monkeypatch.setattr(jobs, "write_batch_table", land_then_write)
+    assert jobs.compact_daily_area_counts(spark, out).endswith("batch_id=0000000000")
+    assert _daily(spark, out) == {"Market": 2}
+
+
 def test_ingest_uploads_stream(spark, sf_small, folders):
     landing, out, cp = folders
     lines = read_upload_lines(spark, sf_small)
