@@ -55,6 +55,8 @@ CASES = [
     ("areas", "area_size_buckets", "AREA_SIZE_BUCKETS_SQL"),
     ("areas", "merged_high_risk_areas", "MERGED_HIGH_RISK_AREAS_SQL"),
     ("areas", "casualties_by_area", "CASUALTIES_BY_AREA_SQL"),
+    ("areas", "severity_by_area", "SEVERITY_BY_AREA_SQL"),
+    ("areas", "area_risk_trend", "AREA_RISK_TREND_SQL"),
     ("severity", "parse_number", "PARSE_NUMBER_SQL"),
     ("severity", "severity_keyword_label", "SEVERITY_KEYWORD_LABEL_SQL"),
     ("severity", "severity_median_label", "SEVERITY_MEDIAN_LABEL_SQL"),
