@@ -10,8 +10,7 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and shuffle sizes at run
 # time (size-checked broadcasts, skew splits), timestamps are read and shown in UTC, the Spark UI
-# stays off, and streaming state lives in RocksDB (off the JVM heap, checkpointed as change logs),
-# since per-report state grows with the number of reports.
+# stays off, and streaming state lives in RocksDB (off the JVM heap, checkpointed as change logs).
 DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
