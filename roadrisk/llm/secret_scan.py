@@ -1,8 +1,10 @@
 """Secrets in texts: candidates by form, false alarms removed by a random forest.
 
-Any long run of key-like characters is a candidate. Most are harmless: long words, numbers, hashes
-in prose. A forest trained on labelled findings judges each by its length, its character
-transitions, how much of it ordinary words cover, its document's path and the words beside it.
+Any long run of key-like characters is a candidate; in a run such as ``NAME=value``, the value is,
+and the name counts as beside it. Most are harmless: long words, numbers, hashes in prose. A forest
+trained on labelled findings judges each by its length, its character transitions, how much of it
+ordinary words cover, whether it has the form of a known kind of key, its document's path and the
+words beside it.
 """
 
 from __future__ import annotations
@@ -21,12 +23,17 @@ from pyspark.sql import functions as F
 
 from roadrisk.llm import ragged
 
-CANDIDATE = re.compile(r"(?<![\w+/=-])[A-Za-z0-9+/_=-]{16,}")
+LEAST = 16  # characters of a run
+RUN = re.compile(rf"(?<![\w+/=-])[A-Za-z0-9+/_=-]{{{LEAST},}}")
+NAME = re.compile(r"([^=]+)=+(?=[^=])")  # within a run; '=' at its end is padding of the value
+KNOWN_FORMS = re.compile(
+    r"(?:AKIA|ASIA)[A-Z0-9]{16}$|gh[opsur]_[A-Za-z0-9]{36}|github_pat_\w{22}|glpat-[\w-]{20}"
+    r"|[rs]k_(?:live|test)_[A-Za-z0-9]{16}|xox[abeoprs]-[\w-]{10}|AIza[\w-]{35}$|npm_[A-Za-z0-9]{36}$")
 BESIDE = 40  # characters before and after a candidate that count as beside it
 CUES = re.compile(r"token|secret|passw|pwd|api.?key|access|auth|credential|private", re.I)
 SAMPLES = re.compile(r"test|example|sample|mock|fixture|docs?/", re.I)
 FEATURES = ("length", "digits", "capitals", "changes", "repeats", "covered", "quoted", "assigned",
-            "cued", "sample_path")
+            "cued", "sample_path", "known_form")
 # Most common words that count as a dictionary, and most labelled findings used for training.
 DICTIONARY_WORDS = 20_000
 TRAINING_FINDINGS = 50_000
@@ -43,6 +50,18 @@ def _covered(value: str, words: frozenset[str]) -> float:
     return hit / len(value)
 
 
+def spans(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each candidate. A run's value counts whatever its length, a name in front of
+    a '=' only if it is long enough to be a run itself."""
+    for run in RUN.finditer(text):
+        start, end = run.span()
+        while name := NAME.match(text, start, end):
+            if len(name[1]) >= LEAST:
+                yield name.span(1)
+            start = name.end()
+        yield start, end
+
+
 def _kind(char: str) -> int:
     return 0 if char.isdigit() else 1 if char.islower() else 2 if char.isupper() else 3
 
@@ -54,7 +73,7 @@ def features(value: str, before: str, after: str, path: str, words: frozenset[st
             sum(a != b for a, b in zip(kinds, kinds[1:])) / n, 1 - len(set(value)) / n,
             _covered(value, words), float(before[-1:] in "\"'`" and before != ""),
             float(bool(re.search(r"[=:]\s*[\"'`]?$", before))), float(bool(CUES.search(before))),
-            float(bool(SAMPLES.search(path)))]
+            float(bool(SAMPLES.search(path))), float(bool(KNOWN_FORMS.match(value)))]
 
 
 def common_words(docs: DataFrame, text_column: str = "text", most: int = DICTIONARY_WORDS
@@ -82,10 +101,10 @@ def candidates(docs: DataFrame, words: frozenset[str], id_column: str = "doc_id"
             found = []
             for row, (text, path) in enumerate(zip(chunk.column("text").to_pylist(),
                                                    chunk.column("path").to_pylist())):
-                for m in CANDIDATE.finditer(text or ""):
-                    a, b = m.span()
-                    found.append((row, a, hashlib.sha256(m[0].encode()).hexdigest(), *features(
-                        m[0], text[max(a - BESIDE, 0):a], text[b:b + BESIDE], path, words)))
+                for a, b in spans(text or ""):
+                    value = text[a:b]
+                    found.append((row, a, hashlib.sha256(value.encode()).hexdigest(), *features(
+                        value, text[max(a - BESIDE, 0):a], text[b:b + BESIDE], path, words)))
             if found:
                 columns = [pa.array(c) for c in zip(*found)]
                 columns[0] = chunk.column("id").take(columns[0])

@@ -35,3 +35,19 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert sum(r.label == r.is_secret for r in tested) >= 0.98 * len(tested)
     with pytest.raises(ValueError):
         fit_forest(found.limit(0).withColumn("is_secret", F.col("label")))
+
+
+def test_value_is_split_from_its_name(spark):
+    # Made-up secrets and settings, for this test only.
+    digest = hashlib.sha256(b"made up").hexdigest()[:40]
+    texts = [f"export API_TOKEN={digest}\n", "DB_PASSWORD=x7Kq9w", "see aGVsbG8gd29ybGQhIQ== there",
+             f"A_VERY_LONG_SETTING_NAME={digest}", "key " + "AKIA" + "Z7" * 8]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {(r.doc_id, r.start): r for r in candidates(docs, frozenset()).collect()}
+    values = {(0, 17): digest, (1, 12): "x7Kq9w", (2, 4): "aGVsbG8gd29ybGQhIQ==",
+              (3, 0): "A_VERY_LONG_SETTING_NAME", (3, 25): digest, (4, 4): "AKIA" + "Z7" * 8}
+    assert {k: r.value_sha256 for k, r in found.items()} == {
+        k: hashlib.sha256(v.encode()).hexdigest() for k, v in values.items()}
+    assert [k for k, r in sorted(found.items()) if r.assigned] == [(0, 17), (1, 12), (3, 25)]
+    assert [k for k, r in sorted(found.items()) if r.cued] == [(0, 17), (1, 12)]
+    assert [k for k, r in found.items() if r.known_form] == [(4, 4)]
