@@ -34,7 +34,8 @@ CUES = re.compile(r"token|secret|passw|pwd|api.?key|access|auth|credential|priva
 SAMPLES = re.compile(r"test|example|sample|mock|fixture|docs?/", re.I)
 FEATURES = ("length", "digits", "capitals", "changes", "repeats", "covered", "quoted", "assigned",
             "cued", "sample_path", "known_form")
-# Most common words that count as a dictionary, and most labelled findings used for training.
+# Most common words that count as a dictionary, and most labelled findings of each kind
+# used for training.
 DICTIONARY_WORDS = 20_000
 TRAINING_FINDINGS = 50_000
 
@@ -115,18 +116,24 @@ def candidates(docs: DataFrame, words: frozenset[str], id_column: str = "doc_id"
                            ).withColumnRenamed("id", id_column)
 
 
+class NothingToLearn(ValueError):
+    """The labelled findings are all of one kind, or there are none."""
+
+
 def fit_forest(labelled: DataFrame, most: int = TRAINING_FINDINGS, seed: int = 42) -> PipelineModel:
     """A forest over ``FEATURES`` from findings with a boolean ``is_secret``.
 
-    Trains on at most ``most`` findings, chosen by hash. With no finding, or findings of one kind
-    only, there is nothing to learn, which is a ``ValueError``.
+    Trains on at most ``most`` secrets and as many false alarms, each chosen by hash, so that rare
+    secrets are never left out. Reads ``labelled`` twice. With no finding, or findings of one kind
+    only, it raises ``NothingToLearn``.
     """
-    sample = (labelled.where("is_secret is not null")
-              .select(*FEATURES, F.col("is_secret").cast("double").alias("label"))
-              .orderBy(F.xxhash64(*FEATURES, "label")).limit(most).persist())
+    rows = labelled.select(*FEATURES, F.col("is_secret").cast("double").alias("label"))
+    secrets, harmless = (rows.where(F.col("label") == kind).orderBy(F.xxhash64(*FEATURES))
+                         .limit(most) for kind in (1, 0))
+    sample = secrets.union(harmless).persist()
     try:
         if sample.select("label").distinct().count() < 2:
-            raise ValueError("labelled findings must hold both secrets and false alarms")
+            raise NothingToLearn("labelled findings must hold both secrets and false alarms")
         forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed)
         return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
                                 forest]).fit(sample)
@@ -139,3 +146,10 @@ def judged(found: DataFrame, forest: PipelineModel, least: float = 0.5) -> DataF
     scored = forest.transform(found).withColumn("p_secret", vector_to_array("probability")[1])
     return scored.drop(*FEATURES, "features", "rawPrediction", "probability", "prediction"
                        ).withColumn("is_secret", F.col("p_secret") >= least)
+
+
+def judged_by_labels(labelled: DataFrame) -> DataFrame:
+    """The columns of ``judged``, for findings that a forest can learn nothing from: each keeps its
+    own label, with a ``p_secret`` of 0 or 1."""
+    own = labelled.withColumn("p_secret", F.col("is_secret").cast("double"))
+    return own.select(*(c for c in own.columns if c not in (*FEATURES, "is_secret")), "is_secret")

@@ -51,3 +51,12 @@ def test_value_is_split_from_its_name(spark):
     assert [k for k, r in sorted(found.items()) if r.assigned] == [(0, 17), (1, 12), (3, 25)]
     assert [k for k, r in sorted(found.items()) if r.cued] == [(0, 17), (1, 12)]
     assert [k for k, r in found.items() if r.known_form] == [(4, 4)]
+
+
+def test_rare_secrets_stay_in_the_training_sample(spark):
+    rng = random.Random(5)
+    rows = [(i, made_up(rng, i % 500 == 0)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = candidates(docs, common_words(docs)).withColumn("is_secret", F.col("doc_id") % 500 == 0)
+    tested = judged(found.drop("is_secret"), fit_forest(found, most=20)).where("doc_id % 500 = 0")
+    assert [r.is_secret for r in tested.collect()] == [True] * 4
