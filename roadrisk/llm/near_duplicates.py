@@ -123,6 +123,12 @@ def _link_block(percent: int):
     return link
 
 
+def _first_row(id_column: str) -> Column:
+    """The id and text hash of a group's row with the smallest id; null ids come last."""
+    return F.min(F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"),
+                          "text_hash"))
+
+
 class _Graph:
     """Classes of equal shingle sets, and the links found between them."""
 
@@ -135,9 +141,9 @@ class _Graph:
                           "sketch array<bigint>"), "sketches")
         self.classes = stored(
             self.rows.where("n_shingles > 0").groupBy("digest")
-            .agg(F.min("id").alias("least"), F.first("n_shingles").alias("n"),
-                 F.first("sketch").alias("sketch"),
-                 F.min_by("text_hash", F.struct("id", "text_hash")).alias("text_hash"))
+            .agg(_first_row("id").alias("row"), F.first("n_shingles").alias("n"),
+                 F.first("sketch").alias("sketch"))
+            .select("digest", F.col("row.id").alias("least"), "n", "sketch", "row.text_hash")
             .withColumn("node", F.monotonically_increasing_id()), "classes")
         self.lists = stored(self._inverted_lists(), "lists")
         self.sets = stored(self._full_sets(), "sets")

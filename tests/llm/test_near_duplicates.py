@@ -60,3 +60,11 @@ def test_filter_keeps_one_row_of_each_group(spark):
     assert got.columns == docs.columns
     assert sorted((r.doc_id, r.kept) for r in got.collect()) == [(3, "w"), (3, "x"), (5, "n")]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_copy_without_id_keeps_the_links_of_its_class(spark):
+    words = [f"word{i}" for i in range(80)]
+    docs = spark.createDataFrame(
+        [(None, " ".join(words).upper()), (None, " ".join(words).title()), (7, " ".join(words)),
+         (9, " ".join([*words[:-1], "other"]))], "doc_id bigint, text string")
+    assert {r.component_id for r in near_duplicates(docs).collect()} == {7}
