@@ -256,25 +256,29 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Texts are linked when the Jaccard similarity of their shingle sets is ``percent`` per cent or
     more (80 at least); ``component_id`` is the smallest id reachable over links, and ``kept`` marks
-    the rows that carry it. Null, empty and blank texts have no shingles, link with nothing and are
-    kept. Rows with a null id take part: they get the smallest id of their component, and are kept
-    only where no linked row has an id. Repeated rows get equal results. Other columns of ``docs``
-    are not read.
+    the row that carries it; of several linked texts under that id, one. Null, empty and blank texts
+    have no shingles, link with nothing and are kept. Rows with a null id take part: they get the
+    smallest id of their component, and are kept only where no linked row has an id. Repeated rows
+    get equal results. Other columns of ``docs`` are not read.
     """
     if percent < 80:
         raise ValueError("sketches are sized for similarities of 80 per cent or more")
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn(
         "text_hash", F.xxhash64("text"))
     graph = _Graph(rows, shingle_words, percent)
-    classes = graph.classes.select("digest", "node", "least").join(graph.linked(), "node", "left")
+    classes = graph.classes.select("digest", "node", "least", "text_hash").join(
+        graph.linked(), "node", "left")
     classes = classes.withColumn("root", F.coalesce("root", "node"))
-    smallest = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = classes.join(smallest, "root").select("digest", "component_id")
+    smallest = classes.groupBy("root").agg(_first_row("least").alias("row")).select(
+        "root", F.col("row.id").alias("component_id"), F.col("row.text_hash").alias("kept_hash"))
+    named = classes.join(smallest, "root").select("digest", "component_id", "kept_hash")
     found = graph.rows.drop("sketch").join(named, "digest", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
+    linked = F.col("n_shingles") > 0
+    component = F.when(linked, F.col("component_id")).otherwise(F.col("id"))
+    kept = F.col("id").eqNullSafe(component) & (~linked | (F.col("text_hash") == F.col("kept_hash")))
     return (found.withColumn("component_id", component)
             .select(F.col("id").alias(id_column), "text_hash", "n_shingles", "component_id",
-                    F.col("id").eqNullSafe(component).alias("kept")))
+                    kept.alias("kept")))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

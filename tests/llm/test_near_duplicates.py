@@ -68,3 +68,13 @@ def test_copy_without_id_keeps_the_links_of_its_class(spark):
         [(None, " ".join(words).upper()), (None, " ".join(words).title()), (7, " ".join(words)),
          (9, " ".join([*words[:-1], "other"]))], "doc_id bigint, text string")
     assert {r.component_id for r in near_duplicates(docs).collect()} == {7}
+
+
+def test_filter_keeps_one_of_several_texts_under_one_id(spark):
+    words = [f"word{i}" for i in range(80)]
+    text, changed = " ".join(words), " ".join([*words[:-1], "other"])
+    docs = spark.createDataFrame(
+        [(3, text), (3, changed), (3, text.upper()), (4, text), (3, "a different document"),
+         (3, ""), (None, "no id at all"), (None, "No id at all")], "doc_id bigint, text string")
+    got = sorted((r.doc_id or 0, r.text.lower()[:4]) for r in drop_near_duplicates(docs).collect())
+    assert got == [(0, "no i"), (3, ""), (3, "a di"), (3, "word")]
