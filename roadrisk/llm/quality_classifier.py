@@ -25,8 +25,12 @@ from roadrisk.llm import ragged
 from roadrisk.llm.storage import stored
 from roadrisk.sources.tables import read_table
 
-STATISTICS = ("length", "word_length", "capitals", "digits", "stops", "other_signs", "spaces",
-              "line_breaks", "distinct_words", "pairs_again", "longest_share", "beyond_ascii")
+# Statistics of a text, each with its usual value in prose. Every text counts as having ``PRIOR`` more
+# items of just that kind, so that a few words are no evidence of anything unusual.
+USUAL = {"word_length": 5.5, "capitals": 0.03, "digits": 0.005, "stops": 0.03, "other_signs": 0.002,
+         "spaces": 0.15, "line_breaks": 0.005, "distinct_words": 0.8, "pairs_again": 0.02,
+         "commonest_word": 0.05, "beyond_ascii": 0.01}
+PRIOR = 20
 UNIT = 1024  # statistics are kept as whole multiples of 1 / UNIT, so that their sums are exact
 CHUNK_BYTES = 2 << 20
 STOPS = b".,;:!?'\"()-"
@@ -68,21 +72,20 @@ def _tallies(texts: pa.Array) -> np.ndarray:
 
 
 def _statistics(tallies: np.ndarray) -> np.ndarray:
-    """The ``STATISTICS`` of each row of counts, in whole multiples of 1 / ``UNIT``."""
+    """The statistics of each row of counts, in whole multiples of 1 / ``UNIT``."""
     capitals, small, digits, stops, signs, spaces, breaks, beyond = tallies[:, :8].T
     words, distinct, most, pairs, distinct_pairs = tallies[:, 8:].T
     length = tallies[:, :8].sum(1)
-
-    def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        # Log odds with half an item added on both sides: 0 and 1 stay finite, and small texts
-        # stay near the middle.
-        return np.log((part + 0.5) / (np.maximum(whole - part, 0) + 0.5))
-
-    values = [np.log1p(length), np.log1p((length - spaces - breaks) / np.maximum(words, 1)),
-              share(capitals, capitals + small), share(digits, length), share(stops, length),
-              share(signs, length), share(spaces, length), share(breaks, length),
-              share(distinct, words), share(pairs - distinct_pairs, pairs), share(most, words),
-              share(beyond, length)]
+    letters = (length - spaces - breaks + PRIOR * USUAL["word_length"]) / (words + PRIOR)
+    shares = {"capitals": (capitals, capitals + small), "digits": (digits, length),
+              "stops": (stops, length), "other_signs": (signs, length), "spaces": (spaces, length),
+              "line_breaks": (breaks, length), "distinct_words": (distinct, words),
+              "pairs_again": (pairs - distinct_pairs, pairs), "commonest_word": (most, words),
+              "beyond_ascii": (beyond, length)}
+    values = [np.log(letters), *(
+        np.log((part + PRIOR * USUAL[name])
+               / (np.maximum(whole - part, 0) + PRIOR * (1 - USUAL[name])))
+        for name, (part, whole) in shares.items())]  # shares as log odds, which have no bounds
     return np.rint(np.stack(values, 1) * UNIT).astype(np.int64)
 
 
@@ -103,7 +106,7 @@ def with_statistics(docs: DataFrame, id_column: str, text_column: str) -> DataFr
             else:
                 tallies = _tallies(texts)
             values = _statistics(tallies)
-            offsets = np.arange(len(values) + 1, dtype=np.int32) * len(STATISTICS)
+            offsets = np.arange(len(values) + 1, dtype=np.int32) * len(USUAL)
             yield pa.RecordBatch.from_arrays(
                 [chunk.column("id"), pa.ListArray.from_arrays(offsets, values.ravel())],
                 ["id", "statistics"])
@@ -161,7 +164,7 @@ def fit_labelled(labelled: DataFrame) -> Discriminant:
     The sums are taken over whole numbers, so they don't depend on how the rows are dealt out. One
     row per class reaches the driver.
     """
-    size = len(STATISTICS)
+    size = len(USUAL)
     pairs = [(i, j) for i in range(size) for j in range(i, size)]
     value = [F.col("statistics")[i] for i in range(size)]
     counts, sums, squares = np.zeros(2), np.zeros((2, size)), np.zeros((2, size, size))
@@ -199,7 +202,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column("statistics").flatten().to_numpy().reshape(-1, len(STATISTICS))
+            values = batch.column("statistics").flatten().to_numpy().reshape(-1, len(USUAL))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("held_out"),
                  pa.array(model.probability(values / UNIT))], ["id", "held_out", "score"])

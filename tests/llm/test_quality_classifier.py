@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.llm.quality_classifier import (
     CHUNK_BYTES,
+    USUAL,
     document_quality_scores,
     fit,
     score_quality,
@@ -94,7 +95,8 @@ def test_without_labels_or_rows(spark):
 def test_very_long_text_in_parts(spark):
     line = "some words of plain prose, and a stop.\n"
     long = line * (2 * CHUNK_BYTES // len(line) + 1)
-    rows = with_statistics(spark.createDataFrame([(1, long, ""), (2, "é" * CHUNK_BYTES, "")], DOCS),
-                           "doc_id", "text").orderBy("id").collect()
-    whole = np.log1p(len(long)) * 1024
-    assert abs(rows[0]["statistics"][0] - whole) < 1 and rows[1]["statistics"][11] > 10_000
+    rows = with_statistics(spark.createDataFrame([(1, long, ""), (2, line, ""), (3, "é" * CHUNK_BYTES, "")],
+                                                 DOCS), "doc_id", "text").orderBy("id").collect()
+    capitals, beyond = list(USUAL).index("capitals"), list(USUAL).index("beyond_ascii")
+    assert rows[0]["statistics"][capitals] < rows[1]["statistics"][capitals] < 0
+    assert rows[2]["statistics"][beyond] > 10_000
