@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadrisk.llm import ragged
-from roadrisk.llm.storage import stored
+from roadrisk.llm.storage import rows_per_batch, stored
 from roadrisk.sources.tables import read_table
 
 CHUNK_BYTES = 2 << 20
-SUMMARY_BYTES = 64 << 20  # texts for each partition of phrases; bounds the size of its summary
-HELD = 1 << 22  # phrases that a task gathers before it merges them or passes them on
+SUMMARY_BYTES = 32 << 20  # texts for each partition of phrases; bounds the size of its summary
+HELD = 1 << 21  # phrases that a task gathers before it merges them or passes them on
 FILTER_BITS = 1 << 28  # these bits (32 MB) tell tasks which phrases to count, whatever their number
 
 _KINDS = np.zeros(256, np.uint8)  # 0 part of a word, 1 space, 2 end of a piece
@@ -215,8 +215,11 @@ def frequent_filter(texts: DataFrame, longest: int, least: int, bits: int = FILT
                                               "found": [np.packbits(found).tobytes()]})
 
     table = np.zeros((parts, share // 8), np.uint8)
-    for part, found in gathered.repartition(parts, "part").mapInArrow(
-            summarise, "part int, found binary").toLocalIterator():
+    # A row holds up to ``HELD`` phrases, so tasks must not be sent thousands of rows at once.
+    with rows_per_batch(texts.sparkSession, 16):
+        summaries = gathered.repartition(parts, "part").mapInArrow(
+            summarise, "part int, found binary").collect()
+    for part, found in summaries:
         table[part] = np.frombuffer(found, np.uint8)
     shared = texts.sparkSession.sparkContext.broadcast(table)
 
@@ -284,19 +287,23 @@ def collocations(docs: DataFrame, group_column: str = "lang", text_column: str =
         F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
 
     inner = F.expr("""flatten(transform(sequence(2, length - 1), size -> transform(
-        sequence(1, length - size + 1), i -> array_join(slice(split(phrase, ' '), i, size), ' '))))""")
-    around = phrases.where("length > 2").select("group", F.explode(inner).alias("phrase"), "a").groupBy(
-        "group", "phrase").agg(F.max("a").alias("longer"))
+        sequence(1, length - size + 1),
+        i -> array_join(slice(split(phrase, ' '), i, size), ' '))))""")
+    around = phrases.where("length > 2").select(
+        "group", F.explode(inner).alias("phrase"), "a").groupBy("group", "phrase").agg(
+        F.max("a").alias("longer"))
     own = scored.join(around, ["group", "phrase"], "left").where(
         F.col("longer").isNull() | (100 * F.col("longer") < contained * F.col("a")))
 
     order = Window.partitionBy("group").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     best = own.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     words = counts.where("length = 0").select("group", "n")
-    return best.join(words, "group").select("group", F.col("rank").cast("long").alias("rank"), "phrase",
-                                            "a", "cut.l", "cut.r", "n", "cut.score")
+    return best.join(words, "group").select(
+        "group", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n",
+        "cut.score")
 
 
 def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of two and three words in each language of the documents."""
-    return collocations(read_table(spark, tables_dir, "documents")).withColumnRenamed("group", "lang")
+    docs = read_table(spark, tables_dir, "documents")
+    return collocations(docs).withColumnRenamed("group", "lang")

@@ -25,8 +25,8 @@ from roadrisk.llm import ragged
 from roadrisk.llm.storage import stored
 from roadrisk.sources.tables import read_table
 
-# Statistics of a text, each with its usual value in prose. Every text counts as having ``PRIOR`` more
-# items of just that kind, so that a few words are no evidence of anything unusual.
+# Statistics of a text, each with its usual value in prose. Every text counts as having ``PRIOR``
+# more items of just that kind, so that a few words are no evidence of anything unusual.
 USUAL = {"word_length": 5.5, "capitals": 0.03, "digits": 0.005, "stops": 0.03, "other_signs": 0.002,
          "spaces": 0.15, "line_breaks": 0.005, "distinct_words": 0.8, "pairs_again": 0.02,
          "commonest_word": 0.05, "beyond_ascii": 0.01}
@@ -41,7 +41,7 @@ _KINDS[[32, 9, 11, 12]], _KINDS[[10, 13]], _KINDS[128:] = 5, 6, 7
 
 
 def _slices(text: bytes, size: int = CHUNK_BYTES) -> Iterator[bytes]:
-    """A long text in parts of about ``size`` bytes, cut at a space or line break if there is one."""
+    """A long text in parts of about ``size`` bytes, cut at white space if there is any."""
     start = 0
     while len(text) - start > size:
         end = max(text.rfind(b" ", start, start + size), text.rfind(b"\n", start, start + size))
