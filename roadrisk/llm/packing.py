@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ from roadrisk.sources.tables import read_table
 
 WINDOW = 2048
 END_ID = 1
+LONG_BLANK = re.compile(r"\s{100000}")
 # How byte-level vocabularies split text before merging; every such vocabulary file shares it.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -50,24 +52,43 @@ def encoder(path: str):
                              special_tokens=special)
 
 
+@functools.lru_cache(maxsize=4)
+def _plain_encoder(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The ids of a text under the vocabulary file at ``path``, without added tokens.
+
+    The fast encoder can't split very long runs of white space; texts that have one take the plain
+    way.
+    """
+    if LONG_BLANK.search(text):
+        ids = _plain_encoder(path).encode(text, add_special_tokens=False).ids
+        return np.array(ids, np.uint32)
+    return encoder(path).encode_to_numpy(text, allowed_special="all")
+
+
 def combinations(lengths: np.ndarray, window: int, most: int = 20_000) -> np.ndarray:
     """Rows of two or three of the given distinct lengths that add up to ``window``; 0 pads pairs.
 
-    All pairs come first, then triples from the first lengths on, up to ``most`` rows; lengths left
-    out of them are packed greedily.
+    All pairs are there. Of many triples, each length gets about as many as any other, spread over
+    the whole range of lengths that go with it, so that there are about ``most`` rows. Pieces of
+    lengths that no row uses up are packed greedily.
     """
     lengths = lengths[lengths < window]
     rest = window - lengths
     pairs = lengths[np.isin(rest, lengths) & (lengths <= rest)]
     found = [np.stack([pairs, window - pairs, np.zeros_like(pairs)], 1)]
-    total = len(pairs)
+    share = max(most // max(len(lengths), 1), 1)
     for first in lengths:
-        if total >= most:
-            break
         third = window - first - lengths
         second = lengths[(lengths >= first) & (third >= lengths) & np.isin(third, lengths)]
+        if len(second) > share:
+            second = second[np.linspace(0, len(second) - 1, share).astype(int)]
         found.append(np.stack([np.full_like(second, first), second, window - first - second], 1))
-        total += len(second)
     return np.concatenate(found)
 
 
@@ -180,7 +201,6 @@ def pack(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id",
              pa.array(sequence, pa.int64()), pa.array(offset, pa.int64())], names)
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_path).encode_to_numpy
         sequences = _Sequences(window, TaskContext.get().partitionId() << 33)
         kept = None  # ids of documents with pieces in the open sequence
         for chunk in ragged.text_chunks(batches):
@@ -190,7 +210,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id",
                 ids = pa.concat_arrays([kept, ids])
             placed, rests = [], []
             for doc, text in enumerate(chunk.column("text").to_pylist(), before):
-                tokens = np.append(encode(text or "", allowed_special="all"),
+                tokens = np.append(token_ids(text or "", tokenizer_path),
                                    np.uint32(end_id)).astype("<u4")
                 full = len(tokens) - len(tokens) % window
                 for at in range(0, full, window):

@@ -78,8 +78,8 @@ def _ip(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
     while at > free and "0" <= text[at - 1] <= "9":
         at -= 1
     found = IP.match(text, at)
-    return found and (at, found.end(), all(len(p.lstrip("0")) < 4 and int(p) <= 255
-                                           for p in found[0].split(".")))
+    parts = [p.lstrip("0") for p in found[0].split(".")] if found else []
+    return found and (at, found.end(), all(len(p) < 4 and int(p or 0) <= 255 for p in parts))
 
 
 def _card(text: str, at: int, free: int) -> tuple[int, int, bool] | None:

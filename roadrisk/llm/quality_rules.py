@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -22,6 +23,8 @@ from roadrisk.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
 SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
+CHUNK_BYTES = 1 << 20  # texts measured at a time; a longer one is measured in parts
+HASHES = 1 << 22  # of a long text's windows, about so many are compared at a time
 REPEAT_WORDS = 5  # a repeated passage is at least this many words long
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper",
             "n_letters", "n_marks", "n_signs", "n_distinct_words")
@@ -75,6 +78,88 @@ def repeated_words(words: ragged.Words, width: int = REPEAT_WORDS) -> np.ndarray
     return ragged.sums((np.cumsum(covered)[:-1] > 0).astype(np.int64), words.starts)
 
 
+def _distinct(numbers: np.ndarray) -> int:
+    """How many different numbers there are, sorting a share of them at a time."""
+    shares = len(numbers) // HASHES + 1
+    return sum(len(np.unique(numbers[numbers % np.uint64(shares) == np.uint64(k)]))
+               for k in range(shares))
+
+
+def _repeated_in_long_text(words: np.ndarray, width: int = REPEAT_WORDS) -> int:
+    """``repeated_words`` of one text, given a 64-bit hash of each of its words.
+
+    Windows are compared by two such hashes, in shares that hold all windows equal to each other.
+    """
+    shares, covered = len(words) // HASHES + 1, np.zeros(len(words) + width, bool)
+
+    def kept_once(first: np.ndarray, second: np.ndarray, at: np.ndarray) -> tuple:
+        """Mark the windows that occur again, and keep one of each kind."""
+        order = np.lexsort((second, first))
+        first, second, at = first[order], second[order], at[order]
+        again = np.zeros(len(at) + 1, bool)
+        again[1:-1] = (first[1:] == first[:-1]) & (second[1:] == second[:-1])
+        for k in range(width):
+            covered[at[again[:-1] | again[1:]] + k] = True
+        new = ~again[:-1]
+        return first[new], second[new], at[new]
+
+    for share in range(shares):
+        found = []
+        for start in range(0, len(words) - width + 1, HASHES // 4):
+            part = words[start:start + HASHES // 4 + width - 1]
+            keys = [np.full(len(part) - width + 1, seed, np.uint64) for seed in (1, 2)]
+            for k in range(width):
+                keys = [ragged.mix(key + part[k:len(part) - width + 1 + k]) for key in keys]
+            own = np.flatnonzero(keys[0] % np.uint64(shares) == np.uint64(share))
+            if len(own):
+                found.append(kept_once(keys[0][own], keys[1][own], own + start))
+        if found:
+            kept_once(*map(np.concatenate, zip(*found)))
+    return int(covered.sum())
+
+
+def measured_long_text(text: bytes) -> list[int]:
+    """The ``MEASURES`` of one text of any length, read in parts that end with a word or a line.
+
+    Beside the text, memory holds a hash for each word and each different line.
+    """
+    seen, hashes, chars = np.zeros(256, np.int64), [], 0
+    for part in ragged.slices(text, rb"[ \t-\r]", CHUNK_BYTES):
+        seen += np.bincount(np.frombuffer(part, np.uint8), minlength=256)
+        words = ragged.words_of(pa.array([part], pa.binary()).view(pa.string()))
+        spread = np.array([xxhash.xxh3_64_intdigest(w) for w in words.vocabulary.to_pylist()],
+                          np.uint64)
+        hashes.append(spread[words.codes])
+        chars += int(pc.utf8_length(words.vocabulary).to_numpy()[words.codes].sum())
+    hashes = np.concatenate(hashes)
+    lines, distinct = 0, set()
+    for part in ragged.slices(text, b"\n", CHUNK_BYTES):
+        wordy = [line for line in part.split(b"\n") if line.strip(b" \t\n\v\f\r")]
+        lines += len(wordy)
+        distinct.update(map(xxhash.xxh3_128_digest, wordy))
+
+    def count(signs: bytes) -> int:
+        return int(seen[list(signs)].sum())
+
+    capitals = count(bytes(range(65, 91)))
+    return [len(hashes), chars, count(SYMBOLS), lines - len(distinct),
+            _repeated_in_long_text(hashes), capitals, capitals + count(bytes(range(97, 123))),
+            count(b"!?"), count(SIGNS), _distinct(hashes)]
+
+
+def _measured_texts(texts: pa.Array) -> list[np.ndarray]:
+    """The ``MEASURES`` of several texts, an array each."""
+    words = ragged.words_of(texts)
+    chars = pc.utf8_length(words.vocabulary).to_numpy().astype(np.int64)
+    pairs = np.unique(words.owner() * len(words.vocabulary) + words.codes)
+    return [words.counts, ragged.sums(chars[words.codes], words.starts),
+            _byte_counts(texts, SYMBOLS), _duplicate_lines(texts), repeated_words(words),
+            _byte_counts(texts, bytes(range(65, 91))),
+            _byte_counts(texts, bytes([*range(65, 91), *range(97, 123)])),
+            _byte_counts(texts, b"!?"), _byte_counts(texts, SIGNS),
+            np.bincount(pairs // max(len(words.vocabulary), 1), minlength=len(texts))]
+
+
 def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` with the ``MEASURES`` of each whole text as added columns.
 
@@ -84,18 +169,12 @@ def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
     place = docs.columns.index(text_column)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in ragged.text_chunks(batches, place):
+        for chunk in ragged.text_chunks(batches, place, CHUNK_BYTES):
             texts = pc.fill_null(chunk.column(place), "")
-            words = ragged.words_of(texts)
-            chars = pc.utf8_length(words.vocabulary).to_numpy().astype(np.int64)
-            pairs = np.unique(words.owner() * len(words.vocabulary) + words.codes)
-            values = (
-                words.counts, ragged.sums(chars[words.codes], words.starts),
-                _byte_counts(texts, SYMBOLS), _duplicate_lines(texts), repeated_words(words),
-                _byte_counts(texts, bytes(range(65, 91))),
-                _byte_counts(texts, bytes([*range(65, 91), *range(97, 123)])),
-                _byte_counts(texts, b"!?"), _byte_counts(texts, SIGNS),
-                np.bincount(pairs // max(len(words.vocabulary), 1), minlength=len(texts)))
+            if len(texts) == 1 and pc.binary_length(texts)[0].as_py() > CHUNK_BYTES:
+                values = [[v] for v in measured_long_text(texts.cast(pa.binary())[0].as_py())]
+            else:
+                values = _measured_texts(texts)
             yield pa.RecordBatch.from_arrays(
                 [*chunk.columns, *(pa.array(v, pa.int64()) for v in values)], names=names)
 
@@ -174,21 +253,24 @@ def judged(docs: DataFrame, text_column: str = "text", least: float = 0.5) -> Da
     """
     votes = rule_votes()
     combination = sum((v * 3 ** i for i, v in enumerate(votes.values())), F.lit(0)).cast("int")
-    rows = measured(docs.drop("base_failed", "p_good", "kept", "votes"), text_column)
-    rows = rows.withColumn("votes", combination)
+    rows = measured(docs.drop("base_failed", "p_good", "kept"), text_column)
+    columns, combo = rows.columns, "votes"
+    while combo in columns:
+        combo += "_"
+    rows = rows.withColumn(combo, combination)
     # At most 3 ** rules combinations reach the driver, whatever the number of documents.
-    seen = rows.groupBy("votes").count().collect()
+    seen = rows.groupBy(combo).count().collect()
     every = np.arange(3 ** len(votes))
     table = every[:, None] // 3 ** np.arange(len(votes)) % 3
     counts = np.zeros(len(every))
-    for combo, n in seen:
-        counts[combo] = n
+    for votes_cast, n in seen:
+        counts[votes_cast] = n
     filled = counts > 0
     good, accuracy = fit_votes(table[filled], counts[filled])
     chance = F.array(*(F.lit(float(p)) for p in posterior(table, good, accuracy)))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (rows.withColumn("base_failed", failed).withColumn("p_good", chance[F.col("votes")])
-            .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= least)).drop("votes"))
+    return (rows.withColumn("base_failed", failed).withColumn("p_good", chance[F.col(combo)])
+            .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= least)).drop(combo))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ that counting, hashing and comparing words are array operations over a whole chu
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,6 +33,15 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = end
 
 
+def slices(text: bytes, end: bytes, size: int) -> Iterator[bytes]:
+    """A long text in parts of about ``size`` bytes, cut after bytes that match pattern ``end``."""
+    start = 0
+    while len(text) - start > size and (cut := re.compile(end).search(text, start + size)):
+        yield text[start:cut.end()]
+        start = cut.end()
+    yield text[start:]
+
+
 @dataclass
 class Words:
     """``codes[starts[i]:starts[i + 1]]`` are the words of text ``i``, as places in

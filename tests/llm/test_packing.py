@@ -7,7 +7,8 @@ from collections import defaultdict
 import numpy as np
 import tokenizers
 
-from roadrisk.llm.packing import WINDOW, combinations, pack, plan, repeat_counts
+from roadrisk.llm.packing import (WINDOW, combinations, pack, plan, repeat_counts,
+                                  token_ids)
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -59,3 +60,17 @@ def test_least_squares_uses_up_a_fitting_histogram():
     assert sorted(np.round(x).astype(int).tolist()) == [20, 30]
     groups, left = plan(lengths, WINDOW)
     assert len(groups) == 50 and left == [len(lengths) - 1]
+
+
+def test_long_blank_runs_are_encoded_like_the_library():
+    plain = tokenizers.Tokenizer.from_file(PATH)
+    for text in (" " * 1_000_000 + "a", "b" + "\n" * 2_000_000, "a" + " " * 99_999 + "b"):
+        assert token_ids(text, PATH).tolist() == plain.encode(
+            text, add_special_tokens=False).ids
+
+
+def test_combinations_cover_all_lengths():
+    found = combinations(np.arange(1, 2048), 2048)
+    assert (found.sum(1) == 2048).all() and len(found) < 25_000
+    assert len(np.unique(found)) == 2048  # every length, and 0 for pairs
+    assert [680, 680, 688] in combinations(np.array([680, 688]), 2048).tolist()

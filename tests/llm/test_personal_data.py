@@ -56,3 +56,10 @@ def test_tables(spark):
         map(str, [*spark.createDataFrame([(1, "<email>", "x")] * 2 + [(None, None, None), (2, "", "y")],
                                          docs.schema).collect()]))
     assert personal_data(docs.limit(0)).count() == 0
+
+
+def test_very_long_numbers():
+    zeros = "0" * 5000
+    assert find_spans(f"{zeros}.1.2.3 {zeros}9.1.2.255") == [
+        ("ip", 0, 5006), ("ip", 5007, 5007 + 5009)]
+    assert find_spans("9" * 5000 + ".1.2.3") == []

@@ -5,7 +5,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
+from roadrisk.llm import quality_rules
 from roadrisk.llm.quality_rules import document_quality, fit_votes, judged, keep_good_documents
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -65,3 +67,22 @@ def test_filter_keeps_columns_and_bears_clashing_names(spark):
     assert got.columns == docs.columns
     assert [tuple(r) for r in got.collect()] == [(1, prose, 5, "x")] * 2
     assert keep_good_documents(docs.limit(0)).count() == 0
+
+
+def test_long_text_measured_in_parts(monkeypatch):
+    draw = random.Random(8)
+    lines = [" ".join(draw.choices(["Ab", "ç#", "e!", "12", "wort"], k=draw.randint(0, 9)))
+             for _ in range(400)]
+    texts = ["\n".join(lines), " \t".join(map(str, range(3000))), "x" * 5000, "a b c d e f a b c d e"]
+    expected = zip(*quality_rules._measured_texts(pa.array(texts)))
+    monkeypatch.setattr(quality_rules, "CHUNK_BYTES", 100)
+    monkeypatch.setattr(quality_rules, "HASHES", 64)
+    for text, measures in zip(texts, expected):
+        assert quality_rules.measured_long_text(text.encode()) == list(measures)
+
+
+def test_one_very_long_text_of_short_words(spark):
+    text = "a b c d " * 4_000_000
+    row = quality_rules.measured(spark.createDataFrame([(text,)], "text string")).drop(
+        "text").first()
+    assert row["n_words"] == row["n_repeat_words"] == 16_000_000 and row["n_distinct_words"] == 4
