@@ -64,6 +64,26 @@ def record_key(df: DataFrame, key: Sequence[str] = KEY) -> list[str]:
     return [c for c in key if c in df.columns]
 
 
+def spread(df: DataFrame, rows_per_partition: int = 1_000_000) -> DataFrame:
+    """The rows of ``df`` dealt evenly to all cores, in more partitions if there are many rows."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(2 * cores, df.count() // rows_per_partition))
+
+
+def grow_forest(prepared: DataFrame, label: str, num_trees: int, seed: int = 42,
+                max_depth: int = 10, feature_subset: str = "2", max_bins: int = 32
+                ) -> RandomForestClassificationModel:
+    """A forest fitted on a feature vector and a ``label`` column.
+
+    It makes a pass over its rows per tree level, so these narrow rows are dealt out evenly first,
+    wherever they lay before.
+    """
+    return RandomForestClassifier(
+        featuresCol=FEATURES_COLUMN, labelCol=label, numTrees=num_trees, seed=seed,
+        maxDepth=max_depth, featureSubsetStrategy=feature_subset, maxBins=max_bins,
+        cacheNodeIds=True, maxMemoryInMB=512).fit(spread(prepared))
+
+
 def fit_forest(labelled: DataFrame, categories: Sequence[str], num_trees: int,
                label: str = "label", key: Sequence[str] = KEY, seed: int = 42,
                max_depth: int = 10, feature_subset: str = "2", max_bins: int = 32,
@@ -86,16 +106,7 @@ def fit_forest(labelled: DataFrame, categories: Sequence[str], num_trees: int,
         stages = fit_feature_stages(split, categories)
         prepared = stages.transform(split.where(F.col("split") == TRAIN)).select(
             FEATURES_COLUMN, F.col(label).cast("double").alias(label))
-        # The forest makes one pass over its input per tree level. A small table may lie in fewer
-        # partitions than there are cores; a large one keeps the partitions of its scan.
-        cores = labelled.sparkSession.sparkContext.defaultParallelism
-        if prepared.rdd.getNumPartitions() < 2 * cores:
-            prepared = prepared.repartition(2 * cores)
-        forest = RandomForestClassifier(
-            featuresCol=FEATURES_COLUMN, labelCol=label, numTrees=num_trees, seed=seed,
-            maxDepth=max_depth, featureSubsetStrategy=feature_subset, maxBins=max_bins,
-            cacheNodeIds=True, maxMemoryInMB=512,
-        ).fit(prepared)
+        forest = grow_forest(prepared, label, num_trees, seed, max_depth, feature_subset, max_bins)
     except Exception:
         split.unpersist()
         raise

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.operators.frequency import approx_top_values, one_row, top_values
-from roadrisk.operators.labels import label_by_keywords
+from roadrisk.operators.labels import label_severity
 from roadrisk.operators.risk import (
     group_size_buckets,
     group_statistics,
@@ -20,11 +20,11 @@ from roadrisk.operators.risk import (
 from roadrisk.plans.common import (
     CLEAN_PARTNER_SQL,
     CLEAN_REPORTS_SQL,
-    SEVERE_LABEL_SQL,
     clean_partner_reports,
     clean_reports,
     top_k_sql,
 )
+from roadrisk.plans.severity import labelled_sql
 from roadrisk.sources.schemas import AREA, SEVERITY
 
 
@@ -122,8 +122,7 @@ FROM ({top_k_sql(CLEAN_REPORTS_SQL, AREA, 20)})
 def approx_risk_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk threshold and high-risk count from approximate area counts.
 
-    The area counts come from per-partition bounded summaries (see ``approx_top_values``), so a
-    table with any number of rows sends a bounded number of rows per partition to the shuffle.
+    The counts come from one bounded sketch (see ``approx_top_values``), whatever the table's size.
     """
     estimates = approx_top_values(clean_reports(spark, tables_dir), AREA, 20, capacity=100_000)
     counts = estimates.select("value", F.col("n_est").alias("n"))
@@ -184,39 +183,46 @@ FROM ({CLEAN_REPORTS_SQL}) GROUP BY 1
 
 
 def severity_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean reports and the share of severe ones (keyword label) for every area."""
-    labelled = label_by_keywords(clean_reports(spark, tables_dir), SEVERITY)
+    """Clean reports and the share of severe ones for every area."""
+    labelled = label_severity(clean_reports(spark, tables_dir), SEVERITY)
     rates = labelled.groupBy(F.col(AREA).alias("area")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("label").cast("long").alias("n_severe"))
-    return rates.withColumn("severe_pct", F.col("n_severe") * F.lit(100.0) / F.col("n"))
+    return rates.withColumn("severe_share", F.col("n_severe") / F.col("n"))
 
 
 # Clean reports and severe share per area.
 SEVERITY_BY_AREA_SQL = f"""
-SELECT "Area_accident_occured" AS area, CAST(count(*) AS BIGINT) AS n,
-       CAST(sum({SEVERE_LABEL_SQL}) AS BIGINT) AS n_severe,
-       100.0 * sum({SEVERE_LABEL_SQL}) / count(*) AS severe_pct
-FROM ({CLEAN_REPORTS_SQL}) GROUP BY 1
+SELECT area, CAST(count(*) AS BIGINT) AS n, CAST(sum(label) AS BIGINT) AS n_severe,
+       sum(label) / count(*) AS severe_share
+FROM ({labelled_sql(CLEAN_REPORTS_SQL, f'"{AREA}" AS area')}) GROUP BY 1
 """
 
 
 def area_risk_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean reports per month of accident for each of the twenty busiest areas: ``area, month, n``.
+    """Clean reports per month for each of the twenty busiest areas: ``area, month, n``.
 
-    Reports are counted once per area and month; the areas are ranked over those counts.
+    Every month from the first to the last accident of any area has a row, with 0 if the area had
+    none. Reports are counted once per area and month; areas and months come from those counts.
     """
-    months = clean_reports(spark, tables_dir).groupBy(
-        F.col(AREA).alias("area"), F.date_format("accident_date", "yyyy-MM").alias("month")).agg(
+    counts = clean_reports(spark, tables_dir).groupBy(
+        F.col(AREA).alias("area"), F.trunc("accident_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n"))
-    busiest = top_values(months, "area", 20, weight="n").select(F.col("value").alias("area"))
-    return months.join(busiest, "area").select("area", "month", "n")
+    busiest = top_values(counts, "area", 20, weight="n").select(F.col("value").alias("area"))
+    span = counts.agg(F.min("month").alias("first"), F.max("month").alias("last")).select(
+        F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    # At most twenty areas by the months of the span.
+    return busiest.crossJoin(span).join(counts, ["area", "month"], "left").select(
+        "area", "month", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
-# Clean reports per month in the twenty busiest areas.
+# Clean reports per month in the twenty busiest areas, months without any included.
 AREA_RISK_TREND_SQL = f"""
-SELECT "Area_accident_occured" AS area, strftime(accident_date, '%Y-%m') AS month,
-       CAST(count(*) AS BIGINT) AS n
-FROM ({CLEAN_REPORTS_SQL})
-WHERE "Area_accident_occured" IN (SELECT value FROM ({top_k_sql(CLEAN_REPORTS_SQL, AREA, 20)}))
+WITH clean AS ({CLEAN_REPORTS_SQL}),
+months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(accident_date)), max(accident_date),
+                                     INTERVAL 1 MONTH)) AS DATE) AS month FROM clean)
+SELECT area, month, CAST(count(clean.report_id) AS BIGINT) AS n
+FROM (SELECT value AS area FROM ({top_k_sql(CLEAN_REPORTS_SQL, AREA, 20)})) CROSS JOIN months
+LEFT JOIN clean ON clean."{AREA}" = area AND date_trunc('month', accident_date) = month
 GROUP BY 1, 2
 """

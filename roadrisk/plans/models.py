@@ -10,10 +10,17 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.operators.features import AREA_CATEGORIES, SEVERITY_CATEGORIES
+from roadrisk.operators.features import (
+    AREA_CATEGORIES,
+    FEATURES_COLUMN,
+    SEVERITY_CATEGORIES,
+    fit_feature_stages,
+    input_columns,
+)
 from roadrisk.operators.frequency import frequencies
 from roadrisk.operators.labels import label_severity
 from roadrisk.operators.metrics import confusion_matrix, per_class_scores
@@ -23,6 +30,7 @@ from roadrisk.operators.models import (
     evaluate,
     feature_importance,
     fit_forest,
+    grow_forest,
     load_model,
     save_model,
     held_out_predictions,
@@ -141,6 +149,35 @@ def score_incoming_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
                          os.path.join(out, "predictions"))
 
 
+def severity_model_by_month(spark: SparkSession, tables_dir: str, trained_until: str = "2024-01-01"
+                            ) -> DataFrame:
+    """Accuracy per later month of a severity model trained on accidents before ``trained_until``.
+
+    The category codes come from the training reports as well, as they would for a model in use;
+    values first seen later share one extra code. Keeps the model. Fewer than 10 training reports
+    are a ``ValueError``.
+    """
+    out = run_folder(spark, "severity_model_by_month")
+    labelled = label_severity(clean_reports(spark, tables_dir), SEVERITY)
+    rows = materialize(labelled.select(
+        "accident_date", "label", *input_columns(labelled, SEVERITY_CATEGORIES)),
+        os.path.join(out, "labelled"))
+    early = F.col("accident_date") < F.lit(trained_until).cast("date")
+    train = rows.where(early)
+    if len(train.take(10)) < 10:
+        raise ValueError("need at least 10 reports to train on")
+    stages = fit_feature_stages(train, SEVERITY_CATEGORIES)
+    forest = grow_forest(stages.transform(train).select(
+        FEATURES_COLUMN, F.col("label").cast("double").alias("label")), "label", SEVERITY_TREES)
+    model = PipelineModel(stages=[*stages.stages, forest])
+    save_model(model, os.path.join(out, "model"))
+    scored = score(model, rows.where(~early), keep=["accident_date", "label"])
+    return materialize(scored.groupBy(F.trunc("accident_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("n_severe"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")),
+        os.path.join(out, "months"))
+
+
 def severity_prediction(clean: DataFrame, out_dir: str) -> DataFrame:
     """The severity page over clean reports, writing its side outputs under ``out_dir``.
 

@@ -86,7 +86,8 @@ def severity_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled.select(*KEY, SEVERITY, "label")
 
 
-def _auto_label_sql(source: str, key: str) -> str:
+def labelled_sql(source: str, key: str) -> str:
+    """SQL for ``key``, the severity and its whole-column label over the rows of ``source``."""
     return f"""
 WITH clean AS ({source}),
      med AS (SELECT median(CAST("Accident_severity" AS DOUBLE)) AS m FROM clean
@@ -101,7 +102,7 @@ FROM clean
 
 
 # Whole-column severity label of clean reports.
-SEVERITY_LABEL_SQL = _auto_label_sql(CLEAN_REPORTS_SQL, "report_id, received_at")
+SEVERITY_LABEL_SQL = labelled_sql(CLEAN_REPORTS_SQL, "report_id, received_at")
 
 
 def partner_severity_label(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def partner_severity_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Whole-column severity label of clean partner reports.
-PARTNER_SEVERITY_LABEL_SQL = _auto_label_sql(CLEAN_PARTNER_SQL, "partner_report_id")
+PARTNER_SEVERITY_LABEL_SQL = labelled_sql(CLEAN_PARTNER_SQL, "partner_report_id")
 
 
 def label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:

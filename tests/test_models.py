@@ -17,9 +17,10 @@ from roadrisk.operators.models import (
     save_model,
     held_out_predictions,
     score,
+    spread,
 )
 from roadrisk.plans.common import clean_reports
-from roadrisk.plans.models import fit_severity_model
+from roadrisk.plans.models import fit_severity_model, severity_model_by_month
 from roadrisk.sources.schemas import INCOMING_REPORTS
 from roadrisk.sources.tables import read_incoming_reports
 
@@ -122,3 +123,18 @@ def test_scoring_incoming_from_a_saved_model(spark, severity_fit, sf_small, tmp_
     train_share = severity_fit.train.agg(F.avg("label")).first()[0]
     assert abs(share - train_share) <= 0.1
     assert os.path.isdir(str(tmp_path / "p"))
+
+
+def test_training_rows_lie_evenly_over_all_cores(spark):
+    lone = spark.range(20_000).repartition(200, F.lit(1))  # all in one of 200 partitions
+    sizes = spread(lone).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(sizes) == 2 * spark.sparkContext.defaultParallelism
+    assert max(sizes) < 2 * min(sizes)
+
+
+def test_accuracy_by_month_covers_all_later_reports(spark, sf_mid):
+    months = severity_model_by_month(spark, sf_mid).collect()
+    later = clean_reports(spark, sf_mid).where("accident_date >= '2024-01-01'").count()
+    n, severe = sum(r.n for r in months), sum(r.n_severe for r in months)
+    assert n == later and len(months) == 12
+    assert sum(r.accuracy * r.n for r in months) / n >= max(severe, n - severe) / n + 0.03

@@ -101,15 +101,27 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small, module, job, mon
     assert before == after
 
 
+def _unkeyed_joins(node):
+    found = [node] if node.nodeName() == "Join" and node.condition().isEmpty() else []
+    for child in _children(node):
+        found += _unkeyed_joins(child)
+    return found
+
+
 @pytest.mark.parametrize("module,job", DESCRIPTIVE + [("severity", "severity_features"),
                                                      ("severity", "stratified_split_counts"),
                                                      ("areas", "approx_risk_threshold")],
                          ids=[j for _, j in DESCRIPTIVE] + ["severity_features",
                                                             "stratified_split_counts",
                                                             "approx_risk_threshold"])
-def test_no_cartesian_products(spark, sf_small, module, job):
+def test_only_aggregates_are_joined_without_a_key(spark, sf_small, module, job):
     df = getattr(importlib.import_module(f"roadrisk.plans.{module}"), job)(spark, sf_small)
     df.collect()
-    plan = plan_of(df)
-    assert "CartesianProduct" not in plan
-    assert "BroadcastNestedLoopJoin" not in plan
+    joins = _unkeyed_joins(df._jdf.queryExecution().optimizedPlan())
+    for join in joins:
+        assert all(_fed_by_aggregate_or_limit(side) or side.nodeName() == "Aggregate"
+                   for side in _children(join)), join.toString()
+    if not joins:
+        plan = plan_of(df)
+        assert "CartesianProduct" not in plan
+        assert "BroadcastNestedLoopJoin" not in plan

@@ -68,6 +68,13 @@ CASES = [
     ("versions", "curate_report_versions", "CURATE_REPORT_VERSIONS_SQL"),
     ("versions", "merge_partner_feed", "MERGE_PARTNER_FEED_SQL"),
     ("versions", "late_report_share", "LATE_REPORT_SHARE_SQL"),
+    ("spellings", "standardise_spellings", "STANDARDISE_SPELLINGS_SQL"),
+    ("revisions", "report_revisions", "REPORT_REVISIONS_SQL"),
+    ("revisions", "validate_reports", "VALIDATE_REPORTS_SQL"),
+    ("revisions", "refresh_monthly_figures", "REFRESH_MONTHLY_FIGURES_SQL"),
+    ("conditions", "severe_share_by_conditions", "SEVERE_SHARE_BY_CONDITIONS_SQL"),
+    ("incidents", "unusual_area_days", "UNUSUAL_AREA_DAYS_SQL"),
+    ("incidents", "accident_runs", "ACCIDENT_RUNS_SQL"),
 ]
 
 
