@@ -294,8 +294,10 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     Rows equal in id and text count as one. Rows without words all stay, but for such repeats.
     """
     kept = near_duplicates(docs, id_column, text_column).where("kept").select(
-        F.col(id_column).alias("_kept_id"), F.col("text_hash").alias("_kept_hash")).distinct()
-    marked = docs.withColumn("_hash", F.xxhash64(text_column))
-    return (marked.join(kept, F.col(id_column).eqNullSafe(F.col("_kept_id"))
-                        & (F.col("_hash") == F.col("_kept_hash")), "left_semi")
-            .dropDuplicates([id_column, "_hash"]).drop("_hash"))
+        F.col(id_column).alias("kept_id"), F.col("text_hash").alias("kept_hash")).distinct()
+    # The rows travel as a whole, so their column names can't clash with those needed here.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"),
+                       F.xxhash64(text_column).alias("hash"))
+    return (rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id"))
+                      & (F.col("hash") == F.col("kept_hash")), "left_semi")
+            .dropDuplicates(["id", "hash"]).select("row.*"))

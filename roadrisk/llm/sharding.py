@@ -89,11 +89,11 @@ def kd_shards(docs: DataFrame, dimensions: list[str], n_shards: int, weight: str
     Repeated rows get slots of their own; an empty table gives an empty one. Columns named
     ``shard`` or ``slot`` are replaced.
     """
-    rows = stored(docs.drop("shard", "slot").withColumn("row", F.monotonically_increasing_id()),
-                  "points")
+    rows = stored(docs.drop("shard", "slot").select(
+        F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "points")
     points = rows.select(
-        "row", F.coalesce(F.col(weight), F.lit(0)).cast("double").alias("weight"),
-        *(F.coalesce(F.col(d), F.lit(0)).cast("double").alias(f"d{i}")
+        "row", F.coalesce(F.col(f"doc.`{weight}`"), F.lit(0)).cast("double").alias("weight"),
+        *(F.coalesce(F.col(f"doc.`{d}`"), F.lit(0)).cast("double").alias(f"d{i}")
           for i, d in enumerate(dimensions)),
         (F.pmod(F.xxhash64("row"), F.lit(1 << 40)) / F.lit(float(1 << 40))).alias("tie"),
         F.lit(0).alias("node"))
@@ -142,7 +142,7 @@ def kd_shards(docs: DataFrame, dimensions: list[str], n_shards: int, weight: str
     rank = F.row_number().over(Window.partitionBy("shard", "part").orderBy("row")) - 1
     slots = placed.withColumn("rank", rank).join(offsets, ["shard", "part"]).select(
         "row", "shard", (F.col("before") + F.col("rank")).cast("bigint").alias("slot"))
-    return rows.join(slots, "row").drop("row")
+    return rows.join(slots, "row").select("doc.*", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

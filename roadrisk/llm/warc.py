@@ -210,8 +210,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     def page(name: str) -> Column:
         return F.regexp_extract(name, rf"^<{ID}(-?\d+)>$", 1).try_cast("bigint")
 
-    records = read_warc(spark, path, payload=False).where(
-        F.col("record_type").isin("response", "revisit"))
-    return records.select(page("record_id").alias("page_id"), "payload_bytes",
-                          F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
-                          "record_type", page("refers_to").alias("refers_to"))
+    records = read_warc(spark, path).where(F.col("record_type").isin("response", "revisit"))
+    # Figures come from the payload itself. A revisit has none: its header describes the one that it
+    # refers to.
+    own = F.col("record_type") == "response"
+    return records.select(
+        page("record_id").alias("page_id"),
+        F.when(own, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast(
+            "bigint").alias("payload_bytes"),
+        F.when(own, base32_sha1(F.col("payload"))).otherwise(
+            F.regexp_replace("payload_digest", "^sha1:", "")).alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"))

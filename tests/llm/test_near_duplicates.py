@@ -78,3 +78,11 @@ def test_filter_keeps_one_of_several_texts_under_one_id(spark):
          (3, ""), (None, "no id at all"), (None, "No id at all")], "doc_id bigint, text string")
     got = sorted((r.doc_id or 0, r.text.lower()[:4]) for r in drop_near_duplicates(docs).collect())
     assert got == [(0, "no i"), (3, ""), (3, "a di"), (3, "word")]
+
+
+def test_dropping_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", "x"), (2, "a b c d e f", "y")],
+                                 "doc_id bigint, text string, _hash string")
+    found = drop_near_duplicates(docs)
+    assert found.columns == docs.columns and [tuple(r) for r in found.collect()] == [
+        (1, "a b c d e f", "x")]

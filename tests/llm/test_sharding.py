@@ -40,3 +40,12 @@ def test_odd_rows(spark):
     assert sorted(r.slot for r in kd_shards(docs, ["d"], 1).collect()) == [0, 1, 2]
     assert kd_shards(docs, ["d"], 4).count() == 3
     assert kd_shards(docs.limit(0), ["d"], 4).count() == 0
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(i, i + 1, "own") for i in range(40)],
+                                 "row bigint, size bigint, part string")
+    found = kd_shards(docs, ["row"], 4)
+    assert found.columns == ["row", "size", "part", "shard", "slot"]
+    assert sorted((r.row, r.size, r.part) for r in found.collect()) == [
+        (i, i + 1, "own") for i in range(40)]
