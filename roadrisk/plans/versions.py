@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,69 +13,33 @@ from roadrisk.operators.versions import (
     merge_feeds,
 )
 from roadrisk.plans.common import PARTNER_SQL, REPORTS_SQL
-from roadrisk.plans.output import child_names, exists, write_table
+from roadrisk.plans.output import write_table
 from roadrisk.session import run_folder
 from roadrisk.sources.schemas import ACCIDENT_REPORTS
 from roadrisk.sources.tables import read_partner_reports, read_reports
 
 
-class CuratedTable:
-    """A table of current report versions, kept as appended batches and full tables.
+def read_curated(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of every report in the table of versions at ``path``."""
+    return latest_versions(spark.read.schema(ACCIDENT_REPORTS).parquet(path))
 
-    A merge appends the batch's latest versions, so its cost follows the batch, not the table; after
-    ``compact_every`` batches all are folded into one full table. Each attempt writes a folder with
-    a name of its own, which counts only once it is complete: a failed merge changes nothing and
-    is no obstacle to the next. One writer at a time; readers may come at any time.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, key=("report_id",),
-                 order_col: str = "received_at", schema=ACCIDENT_REPORTS, compact_every: int = 20):
-        self.spark, self.path, self.key, self.order_col = spark, path, tuple(key), order_col
-        self.schema, self.compact_every = schema, compact_every
-
-    def _parts(self) -> list[str]:
-        """Complete folders that make up the table: the newest full table and later batches."""
-        names = sorted(n for n in child_names(self.spark, self.path)
-                       if exists(self.spark, os.path.join(self.path, n, "_SUCCESS")))
-        full = [i for i, n in enumerate(names) if n.endswith("-full")]
-        return names[full[-1]:] if full else names
-
-    def _write(self, rows: DataFrame, after: list[str], kind: str) -> None:
-        number = int(after[-1].split("-")[0]) + 1 if after else 1
-        write_table(rows, os.path.join(self.path, f"{number:08d}-{uuid.uuid4().hex}-{kind}"))
-
-    def _read(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(
-            *[os.path.join(self.path, n) for n in parts])
-        # A single part holds each key once already.
-        return rows if len(parts) == 1 else latest_versions(rows, self.key, self.order_col)
-
-    def current(self) -> DataFrame:
-        """The latest version of every key (empty before the first merge)."""
-        return self._read(self._parts())
-
-    def merge(self, batch: DataFrame) -> DataFrame:
-        """Upsert ``batch`` and return the current table."""
-        rows = latest_versions(batch.select(*self.schema.fieldNames()), self.key, self.order_col)
-        self._write(rows, self._parts(), "batch")
-        if len(self._parts()) > self.compact_every:
-            self.compact()
-        return self.current()
-
-    def compact(self) -> None:
-        """Fold the full table and the batches after it into a new full table."""
-        parts = self._parts()
-        if len(parts) > 1:
-            self._write(self._read(parts), parts, "full")
+def merge_into_curated(batch: DataFrame, path: str) -> DataFrame:
+    """Upsert a batch of report versions into the curated table at ``path`` and return the table.
+
+    The batch's newest versions are appended, so the cost follows the batch. Which version is current
+    is decided on reading: batches may come in any order, or again after a failure.
+    """
+    rows = latest_versions(batch.select(*ACCIDENT_REPORTS.fieldNames()))
+    write_table(rows, path, mode="append")
+    return read_curated(batch.sparkSession, path)
 
 
 def curate_report_versions(spark: SparkSession, tables_dir: str,
                            curated_path: str | None = None) -> DataFrame:
     """Merge all police report versions into the curated one-row-per-report table."""
     path = curated_path or os.path.join(run_folder(spark, "curate_report_versions"), "curated")
-    return CuratedTable(spark, path).merge(read_reports(spark, tables_dir))
+    return merge_into_curated(read_reports(spark, tables_dir), path)
 
 
 # The latest version of every report.

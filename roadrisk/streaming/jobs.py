@@ -22,20 +22,13 @@ from roadrisk.operators.risk import high_risk_of
 from roadrisk.operators.versions import latest_versions
 from roadrisk.sources.schemas import ACCIDENT_REPORTS, AREA, RECORD_COLUMNS
 from roadrisk.plans.uploads import write_uploads
-from roadrisk.plans.output import exists
 from roadrisk.streaming.sinks import (
     batch_path,
-    committed_batches,
-    newest_batch,
     read_batches,
     read_latest_batch,
     write_batch,
-    write_batch_table,
 )
 
-# Names of batch folders sort in batch order (``batch_id=`` and ten digits), so a compaction
-# named after its newest batch marks where the log continues.
-
 
 def _start(writer, checkpoint: str, available_now: bool, query_name: str | None):
     writer = writer.option("checkpointLocation", checkpoint)
@@ -120,30 +113,9 @@ def _log_versions(reports: DataFrame, out_dir: str, checkpoint: str, available_n
     return _start(reports.writeStream.foreachBatch(sink), checkpoint, available_now, None)
 
 
-def _logged_versions(spark: SparkSession, out_dir: str, schema) -> tuple[DataFrame, str | None]:
-    """The latest version per report, and the name of the newest batch that it includes.
-
-    Starts from the newest compaction and folds in only the log batches written after it, so a
-    read costs about one pass over the current table however long the log has grown. The folders
-    are listed once: a batch that lands meanwhile is neither in the rows nor in the name.
-    """
-    base = newest_batch(spark, os.path.join(out_dir, "curated"))
-    paths = ([base] if base else []) + committed_batches(
-        spark, os.path.join(out_dir, "log"), after=os.path.basename(base) if base else "")
-    if not paths:
-        return spark.createDataFrame([], schema), None
-    rows = spark.read.schema(schema).parquet(*paths)
-    return latest_versions(rows, ("report_id",)), os.path.basename(paths[-1])
-
-
-def _compact_versions(spark: SparkSession, out_dir: str, schema) -> str | None:
-    rows, newest = _logged_versions(spark, out_dir, schema)
-    if newest is None:
-        return None
-    path = os.path.join(out_dir, "curated", newest)
-    if not exists(spark, os.path.join(path, "_SUCCESS")):
-        write_batch_table(rows, path)
-    return path
+def _logged_versions(spark: SparkSession, out_dir: str, schema) -> DataFrame:
+    """The latest version per report over all batches logged so far."""
+    return latest_versions(read_batches(spark, os.path.join(out_dir, "log"), schema))
 
 
 def curate_versions_stream(reports: DataFrame, out_dir: str, checkpoint: str,
@@ -159,18 +131,7 @@ def curate_versions_stream(reports: DataFrame, out_dir: str, checkpoint: str,
 
 def read_curated_versions(spark: SparkSession, out_dir: str, schema=ACCIDENT_REPORTS) -> DataFrame:
     """The curated table: latest version per report."""
-    return _logged_versions(spark, out_dir, schema)[0]
-
-
-def compact_curated_versions(spark: SparkSession, out_dir: str, schema=ACCIDENT_REPORTS
-                             ) -> str | None:
-    """Write the current curated table as a table of its own and return its path.
-
-    The table is named after the newest log batch it includes; later reads start from it.
-    Compacting twice without new batches reuses the first table; with no batch yet there is
-    nothing to compact and the result is None.
-    """
-    return _compact_versions(spark, out_dir, schema)
+    return _logged_versions(spark, out_dir, schema)
 
 
 # Daily area counts with amendments ---------------------------------------------------------
@@ -186,7 +147,7 @@ def daily_area_counts_stream(reports: DataFrame, out_dir: str, checkpoint: str,
     """Keep per-day, per-area report counts current, each report under its newest version.
 
     The day and area of each report's newest version are logged per micro-batch. A version that a
-    newer one supersedes no longer counts when the log is read or compacted, so a report moves
+    newer one supersedes no longer counts when the log is read, so a report moves
     between cells, and an older or repeated version changes nothing.
     """
     placed = reports.select("report_id", "received_at", "accident_date", F.col(AREA).alias("area"))
@@ -195,19 +156,11 @@ def daily_area_counts_stream(reports: DataFrame, out_dir: str, checkpoint: str,
 
 def read_daily_area_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current ``accident_date, area, n``; reports without a day or an area are not counted."""
-    latest, _ = _logged_versions(spark, out_dir, PLACED_SCHEMA)
+    latest = _logged_versions(spark, out_dir, PLACED_SCHEMA)
     return (latest.where(F.col("accident_date").isNotNull() & F.col("area").isNotNull())
             .groupBy("accident_date", "area").agg(F.count(F.lit(1)).alias("n")))
 
 
-def compact_daily_area_counts(spark: SparkSession, out_dir: str) -> str | None:
-    """Fold the versions logged so far into one table named after the newest batch.
-
-    Returns None when no batch has been written yet.
-    """
-    return _compact_versions(spark, out_dir, PLACED_SCHEMA)
-
-
 # Upload ingestion ---------------------------------------------------------------------------
 
 RECORD_SCHEMA = T.StructType(

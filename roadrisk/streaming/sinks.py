@@ -32,9 +32,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     write_batch_table(df, batch_path(root, batch_id))
 
 
-def _batch_names(spark: SparkSession, root: str, after: str = "") -> list[str]:
-    """Names of the batch folders under ``root`` later than ``after``, oldest first."""
-    return sorted(n for n in child_names(spark, root) if n.startswith("batch_id=") and n > after)
+def _batch_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the batch folders under ``root``, oldest first."""
+    return sorted(n for n in child_names(spark, root) if n.startswith("batch_id="))
 
 
 def newest_batch(spark: SparkSession, root: str) -> str | None:
@@ -45,13 +45,13 @@ def newest_batch(spark: SparkSession, root: str) -> str | None:
     return None
 
 
-def committed_batches(spark: SparkSession, root: str, after: str = "") -> list[str]:
-    """Folders of the fully written batches of a stream later than ``after``, oldest first.
+def committed_batches(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the fully written batches of a stream, oldest first.
 
     A stream starts a batch only when the one before is complete, so only the newest folder can be
     unfinished, and only that one is checked.
     """
-    names = _batch_names(spark, root, after)
+    names = _batch_names(spark, root)
     if names and not exists(spark, os.path.join(root, names[-1], "_SUCCESS")):
         names.pop()
     return [os.path.join(root, n) for n in names]

@@ -6,7 +6,7 @@ from conftest import rows_of
 from pyspark.sql import functions as F
 
 from roadrisk.operators.versions import latest_versions, merge_feeds
-from roadrisk.plans.versions import CuratedTable
+from roadrisk.plans.versions import merge_into_curated
 from roadrisk.sources.tables import read_partner_reports, read_reports
 
 
@@ -15,19 +15,16 @@ def test_batches_in_reverse_order(spark, sf_small, tmp_path):
     cut = reports.agg(F.percentile(F.col("received_at").cast("double"), 0.5)).first()[0]
     late = reports.where(F.col("received_at").cast("double") > cut)
     early = reports.where(F.col("received_at").cast("double") <= cut)
-    table = CuratedTable(spark, str(tmp_path / "curated"))
-    table.merge(late)
-    table.merge(early)
-    merged = table.current()
+    merge_into_curated(late, str(tmp_path / "curated"))
+    merged = merge_into_curated(early, str(tmp_path / "curated"))
     assert rows_of(merged) == rows_of(latest_versions(reports))
     assert merged.count() == reports.select("report_id").distinct().count()
 
 
 def test_merging_a_batch_again_changes_nothing(spark, sf_small, tmp_path):
     reports = read_reports(spark, sf_small)
-    table = CuratedTable(spark, str(tmp_path / "curated"))
-    once = rows_of(table.merge(reports))
-    assert rows_of(table.merge(reports)) == once
+    once = rows_of(merge_into_curated(reports, str(tmp_path / "curated")))
+    assert rows_of(merge_into_curated(reports, str(tmp_path / "curated"))) == once
 
 
 def test_merged_feeds_law(spark, sf_small):
@@ -37,26 +34,3 @@ def test_merged_feeds_law(spark, sf_small):
                 + partner.select("partner_report_id").distinct().count())
     assert merged.count() == expected
     assert merged.where("source = 'police' AND agency IS NOT NULL").count() == 0
-
-
-def test_a_half_written_merge_is_no_obstacle(spark, sf_small, tmp_path):
-    reports = read_reports(spark, sf_small)
-    path = tmp_path / "curated"
-    table = CuratedTable(spark, str(path))
-    table.merge(reports.where("report_id % 2 = 0"))
-    # What a merge that failed while writing leaves behind: a folder without a success marker.
-    (path / "00000002-failed-batch").mkdir()
-    (path / "00000002-failed-batch" / "part-00000.parquet").write_bytes(b"unfinished")
-    merged = table.merge(reports.where("report_id % 2 = 1"))
-    assert rows_of(merged) == rows_of(latest_versions(reports))
-
-
-def test_small_batches_are_appended_and_folded_now_and_then(spark, sf_small, tmp_path):
-    reports = read_reports(spark, sf_small)
-    path = tmp_path / "curated"
-    table = CuratedTable(spark, str(path), compact_every=3)
-    for i in range(5):
-        merged = table.merge(reports.where(F.col("report_id") % 5 == i))
-        kinds = [p.name.rsplit("-", 1)[1] for p in sorted(path.iterdir())]
-        assert kinds.count("full") == (1 if i >= 3 else 0)
-    assert rows_of(merged) == rows_of(latest_versions(reports))
