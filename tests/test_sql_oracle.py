@@ -73,6 +73,7 @@ CASES = [
     ("revisions", "validate_reports", "VALIDATE_REPORTS_SQL"),
     ("revisions", "refresh_monthly_figures", "REFRESH_MONTHLY_FIGURES_SQL"),
     ("conditions", "severe_share_by_conditions", "SEVERE_SHARE_BY_CONDITIONS_SQL"),
+    ("drift", "incoming_drift", "INCOMING_DRIFT_SQL"),
     ("incidents", "unusual_area_days", "UNUSUAL_AREA_DAYS_SQL"),
     ("incidents", "accident_runs", "ACCIDENT_RUNS_SQL"),
 ]
