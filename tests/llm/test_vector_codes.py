@@ -1,4 +1,4 @@
-"""Vector codes: against plain Lloyd rounds on whole numbers, odd rows and recall of neighbours."""
+"""Vector codes: against plain Lloyd rounds on whole numbers, and odd rows."""
 
 from __future__ import annotations
 
