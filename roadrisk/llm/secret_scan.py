@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.llm import ragged
+from roadrisk.llm.storage import stored
 
 LEAST = 16  # characters of a run
 RUN = re.compile(rf"(?<![\w+/=-])[A-Za-z0-9+/_=-]{{{LEAST},}}")
@@ -83,19 +85,27 @@ def common_words(docs: DataFrame, text_column: str = "text", most: int = DICTION
     words = F.array_distinct(F.regexp_extract_all(F.lower(text_column), F.lit(r"\b\p{L}{3,12}\b"),
                                                   F.lit(0)))
     counted = docs.select(F.explode(words).alias("word")).groupBy("word").count()
-    return frozenset(r.word for r in counted.where("count > 1").orderBy(F.desc("count"), "word")
-                     .limit(most).collect())
+    # Stored before it is collected, so that only the chosen words reach the driver, not every
+    # partition's candidates for them.
+    chosen = stored(counted.where("count > 1").orderBy(F.desc("count"), "word").limit(most)
+                    .select("word"), "dictionary")
+    return frozenset(r.word for r in chosen.collect())
 
 
 def candidates(docs: DataFrame, words: frozenset[str], id_column: str = "doc_id",
                text_column: str = "text", path_column: str | None = None) -> DataFrame:
-    """One row per candidate in the whole texts: id, ``start`` and ``length`` in characters,
-    ``value_sha256``, and its ``FEATURES``. Null and empty texts have none."""
+    """One row per candidate in the whole texts: id, ``start`` in characters, ``value_sha256``,
+    ``beside`` (a hash of the text around it) and its ``FEATURES``.
+
+    Null and empty texts have none, an empty table gives an empty one. Repeated rows give repeated
+    candidates, a null id stays null, and a null path counts as empty. Other columns of ``docs`` are
+    not read.
+    """
     kind = docs.schema[id_column].dataType.simpleString()
     path = F.col(path_column).cast("string") if path_column else F.lit("")
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.coalesce(path, F.lit("")).alias("path"))
-    names = ["id", "start", "value_sha256", *FEATURES]
+    names = ["id", "start", "value_sha256", "beside", *FEATURES]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in ragged.text_chunks(batches):
@@ -103,16 +113,18 @@ def candidates(docs: DataFrame, words: frozenset[str], id_column: str = "doc_id"
             for row, (text, path) in enumerate(zip(chunk.column("text").to_pylist(),
                                                    chunk.column("path").to_pylist())):
                 for a, b in spans(text or ""):
-                    value = text[a:b]
-                    found.append((row, a, hashlib.sha256(value.encode()).hexdigest(), *features(
-                        value, text[max(a - BESIDE, 0):a], text[b:b + BESIDE], path, words)))
+                    value, before, after = text[a:b], text[max(a - BESIDE, 0):a], text[b:b + BESIDE]
+                    found.append((row, a, hashlib.sha256(value.encode()).hexdigest(),
+                                  xxhash.xxh3_64_intdigest(f"{before}\0{after}") >> 1,
+                                  *features(value, before, after, path, words)))
             if found:
                 columns = [pa.array(c) for c in zip(*found)]
                 columns[0] = chunk.column("id").take(columns[0])
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = ", ".join(f"{f} double" for f in FEATURES)
-    return rows.mapInArrow(find, f"id {kind}, start bigint, value_sha256 string, {schema}"
+    return rows.mapInArrow(find, f"id {kind}, start bigint, value_sha256 string, "
+                                 f"beside bigint, {schema}"
                            ).withColumnRenamed("id", id_column)
 
 
@@ -132,9 +144,12 @@ def fit_forest(labelled: DataFrame, most: int = TRAINING_FINDINGS, seed: int = 4
                          .limit(most) for kind in (1, 0))
     sample = secrets.union(harmless).persist()
     try:
-        if sample.select("label").distinct().count() < 2:
+        kinds = [r["count"] for r in sample.groupBy("label").count().collect()]
+        if len(kinds) < 2:
             raise NothingToLearn("labelled findings must hold both secrets and false alarms")
-        forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed)
+        # Leaves of several findings, where there are enough, so that no single wrong label decides.
+        forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed,
+                                        minInstancesPerNode=max(1, min(5, min(kinds) // 10)))
         return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
                                 forest]).fit(sample)
     finally:
@@ -144,12 +159,11 @@ def fit_forest(labelled: DataFrame, most: int = TRAINING_FINDINGS, seed: int = 4
 def judged(found: DataFrame, forest: PipelineModel, least: float = 0.5) -> DataFrame:
     """Candidates with ``p_secret`` and ``is_secret``; false alarms stay, marked as such."""
     scored = forest.transform(found).withColumn("p_secret", vector_to_array("probability")[1])
-    return scored.drop(*FEATURES, "features", "rawPrediction", "probability", "prediction"
+    return scored.drop(*FEATURES, "beside", "features", "rawPrediction", "probability", "prediction"
                        ).withColumn("is_secret", F.col("p_secret") >= least)
 
 
-def judged_by_labels(labelled: DataFrame) -> DataFrame:
-    """The columns of ``judged``, for findings that a forest can learn nothing from: each keeps its
-    own label, with a ``p_secret`` of 0 or 1."""
-    own = labelled.withColumn("p_secret", F.col("is_secret").cast("double"))
-    return own.select(*(c for c in own.columns if c not in (*FEATURES, "is_secret")), "is_secret")
+def judged_alike(found: DataFrame, is_secret: bool) -> DataFrame:
+    """The columns of ``judged``, where labelled findings are all of one kind: so is each candidate."""
+    return found.drop(*FEATURES, "beside").withColumn(
+        "p_secret", F.lit(float(is_secret))).withColumn("is_secret", F.lit(is_secret))

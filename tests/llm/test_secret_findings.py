@@ -27,6 +27,28 @@ def test_unquoted_and_known_keys_are_secrets(spark, tmp_path):
     assert all(r.is_secret == (r.doc_id % 7 < 4) for r in found)
 
 
+def test_forest_removes_a_placeholder_that_its_context_speaks_for(spark, tmp_path):
+    rng = random.Random(8)
+    words = ["road", "bridge", "weather", "driver", "collision", "signal", "morning", "council"]
+
+    def assigned(value):
+        return " ".join(rng.choice(words) for _ in range(12)) + f' token = "{value}" ' + str(rng.random())
+
+    # Made-up keys and placeholders, for this test only. Forty placeholders occur in eight texts each,
+    # the last four in one.
+    keys = [hashlib.sha256(str(rng.random()).encode()).hexdigest()[:40] for _ in range(200)]
+    fillers = sorted({"_".join(rng.sample(words, 4)) for _ in range(60)})
+    rng.shuffle(fillers)
+    texts = [*map(assigned, keys), *(assigned(f) for f in fillers[:40] for _ in range(8)),
+             *map(assigned, fillers[40:44])]
+    spark.createDataFrame([(i, t, "src") for i, t in enumerate(texts)],
+                          "doc_id bigint, text string, source string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    found = {r.value_sha256: r.is_secret for r in document_secrets(spark, str(tmp_path)).collect()}
+    assert all(found[hashlib.sha256(k.encode()).hexdigest()] for k in keys)
+    assert not any(found[hashlib.sha256(f.encode()).hexdigest()] for f in fillers[:44])
+
+
 @pytest.mark.parametrize("texts,expected", [
     (["no long word here", None], []),
     (["a roadbridgeweathersignal"], [False]),
