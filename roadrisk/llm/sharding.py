@@ -3,12 +3,14 @@
 The tree is split level by level. Each node is cut along the metadata dimension in which its
 documents spread widest, at the value that deals its bytes to both sides in proportion to their
 shards. Those weighted medians are found for all nodes of a level at once, by summing bytes in a
-grid and refining the cell that holds the median; only the grid's sums reach the driver. Documents
-with equal metadata, such as copies, stay together unless they hold too many bytes for that.
+grid and refining the cell that holds the median; only the grid's sums reach the driver. Among
+documents with equal metadata a hash decides, which keeps copies together unless they hold too many
+bytes for that.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -79,23 +81,26 @@ def _with_cuts(points: DataFrame, cuts: list[_Cut], names: list[str]) -> DataFra
         "value", F.when(F.col("tied").isNull(), F.col("own")).otherwise(F.col("tie")))
 
 
-def kd_shards(docs: DataFrame, dimensions: list[str], n_shards: int, weight: str = "size"
-              ) -> DataFrame:
+def kd_shards(docs: DataFrame, dimensions: list[str], n_shards: int, weight: str = "size",
+              together: Sequence[str] = ()) -> DataFrame:
     """``docs`` with its ``shard``, from 0 to ``n_shards`` - 1, and its ``slot`` there, from 0
     without gaps.
 
     ``dimensions`` are columns of whole numbers, ``weight`` is a column of positive numbers; in
-    both null counts as 0. Rows with equal dimensions may be split by an arbitrary but fixed order.
+    both null counts as 0. Rows with equal dimensions may be split by an arbitrary but fixed order,
+    in which rows that are also equal in the columns ``together`` follow each other.
     Repeated rows get slots of their own; an empty table gives an empty one. Columns named
     ``shard`` or ``slot`` are replaced.
     """
+    half = 1 << 26  # the upper half of a tie-breaker's bits comes from the group, the lower from the row
     rows = stored(docs.drop("shard", "slot").select(
         F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "points")
     points = rows.select(
         "row", F.coalesce(F.col(f"doc.`{weight}`"), F.lit(0)).cast("double").alias("weight"),
         *(F.coalesce(F.col(f"doc.`{d}`"), F.lit(0)).cast("double").alias(f"d{i}")
           for i, d in enumerate(dimensions)),
-        (F.pmod(F.xxhash64("row"), F.lit(1 << 40)) / F.lit(float(1 << 40))).alias("tie"),
+        ((F.pmod(F.xxhash64(F.lit(0), *(F.col(f"doc.`{c}`") for c in together)), F.lit(half)) * half
+          + F.pmod(F.xxhash64("row"), F.lit(half))) / F.lit(float(half * half))).alias("tie"),
         F.lit(0).alias("node"))
     names = [f"d{i}" for i in range(len(dimensions))]
     bounds = [f(n) for n in names for f in (F.min, F.max)]
@@ -146,11 +151,15 @@ def kd_shards(docs: DataFrame, dimensions: list[str], n_shards: int, weight: str
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """24 shards of the documents with nearly equal bytes, by length and content digest."""
+    """24 shards of the documents with nearly equal bytes, by language and length.
+
+    Copies of a text agree in both, so they stay together. Their sources differ, which is why the
+    source is no dimension here.
+    """
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, tables_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"),
-        F.crc32(text).alias("text_crc32"))
-    return kd_shards(docs, ["size", "text_crc32"], 24).select(
+        F.crc32(text).alias("text_crc32"), F.crc32("lang").alias("language"))
+    return kd_shards(docs, ["language", "size"], 24, together=["text_crc32"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

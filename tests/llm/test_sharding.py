@@ -23,6 +23,20 @@ def test_documents(spark, sf_mid):
     check(rows, 24, 1.2)  # the longest document has a third of a shard's bytes
 
 
+def test_shards_follow_metadata_and_keep_copies_together(spark):
+    docs = spark.range(0, 24_000, 1, 4).select(
+        F.lit(10).alias("size"), (F.col("id") % 3).alias("language"),
+        F.floor(F.col("id") / 6).alias("text"))
+    rows = kd_shards(docs, ["language", "size"], 6, together=["text"]).collect()
+    check(rows, 6, 1.02)
+    languages, places = defaultdict(Counter), defaultdict(set)
+    for r in rows:
+        languages[r.shard][r.language] += 1
+        places[r.language, r.text].add(r.shard)
+    assert all(max(c.values()) >= 0.98 * sum(c.values()) for c in languages.values())
+    assert sum(len(s) > 1 for s in places.values()) <= 6
+
+
 def test_hot_group_is_split_and_small_groups_are_not(spark):
     docs = spark.range(0, 20_000, 1, 4).select(
         F.col("id").alias("doc_id"), F.lit(10).alias("size"),
