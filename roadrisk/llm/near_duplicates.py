@@ -32,6 +32,7 @@ from roadrisk.sources.tables import read_table
 SKETCH = 48
 OVERLAP = 24
 BLOCK = 500  # classes of each side that one task compares at a time
+SALTS = 64  # tasks that share a component's classes where they meet its number of blocks
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -220,17 +221,18 @@ class _Graph:
         core = self.lists.select("node").distinct().join(roots, "node", "left").select(
             F.coalesce("root", "node").alias("hub"), "node")
         hubs = outside.groupBy("hub").agg(F.count("*").alias("queries"))
-        core = core.join(hubs, "hub").select("hub", "node", F.col("hub").alias("root"))
-        targets = outside.union(core)
+        targets = outside.union(core.select("hub", "node", F.col("hub").alias("root")))
         blocks = (targets.groupBy("hub").agg(F.count("*").alias("targets")).join(hubs, "hub")
                   .select("hub", F.ceil(F.col("queries") / BLOCK).alias("rows"),
-                          F.ceil(F.col("targets") / BLOCK).alias("columns")))
+                          F.ceil(F.col("targets") / BLOCK).alias("columns"),
+                          F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
 
         def dealt(side: DataFrame, query: bool) -> DataFrame:
             """Each class in its own block of one side, once for every block of the other."""
             own, other = ("row", "column") if query else ("column", "row")
             block = F.pmod(F.xxhash64("node"), F.col(f"{own}s"))
-            return (side.join(blocks, "hub").withColumn(own, block)
+            salted = side.withColumn("salt", F.pmod(F.hash("node"), F.lit(SALTS)))
+            return (salted.join(blocks, ["hub", "salt"]).withColumn(own, block)
                     .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
                     .select("hub", "row", "column", "node", "root", F.lit(query).alias("query")))
 
