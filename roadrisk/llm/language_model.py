@@ -54,6 +54,15 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.starts, hashes[words.codes]
 
 
+def looked_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each key among the sorted ``known`` ones; a key that isn't there is an error."""
+    at = np.searchsorted(known, keys)
+    if len(keys) and (at.max() >= len(known) or (known[at] != keys).any()):
+        raise ValueError("the model lacks entries for a chunk: its rows came in another order when "
+                         "they were read again; score a stored table")
+    return values[at]
+
+
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for positive numbers, by Stirling's series from x + 8."""
     y = x + 8
@@ -236,21 +245,18 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         key, value = known.column("key").to_numpy(), known.column("value").to_numpy()
         sides = {side: (key[is_word == side], value[is_word == side]) for side in (True, False)}
 
-        def values(keys: np.ndarray, word: bool) -> np.ndarray:
-            return sides[word][1][np.searchsorted(sides[word][0], keys)] if len(keys) else np.zeros(0)
-
         parts = []
         for part in ragged.text_chunks(texts.to_batches(), limit=SLICE_BYTES):
             starts, own = tokens(part.column("text"))
             places, gram = grams(part.column("text"))
-            count, n_tokens = values(own, True), np.diff(starts) + 1
+            count, n_tokens = looked_up(own, *sides[True]), np.diff(starts) + 1
             parts.append(pa.record_batch({
                 "id": part.column("id"), "held_out": part.column("held_out"), "n_tokens": n_tokens,
                 "n_known": ragged.sums((count > 0).astype(np.int64), starts) + (n_train > 0),
                 "train_tokens": np.full(len(n_tokens), train_tokens),
                 "base_score": ragged.sums(np.log10(count + 1), starts) + np.log10(n_train + 1)
                 - n_tokens * scale,
-                "score": ragged.sums(values(gram, False), places)}))
+                "score": ragged.sums(looked_up(gram, *sides[False]), places)}))
         return pa.Table.from_batches(parts)
 
     scored = rows.groupBy("chunk").cogroup(needed.groupBy("chunk")).applyInArrow(

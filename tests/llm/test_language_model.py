@@ -5,7 +5,10 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
-from roadrisk.llm.language_model import DEPTH, document_scores, score_texts
+import numpy as np
+import pytest
+
+from roadrisk.llm.language_model import DEPTH, document_scores, looked_up, score_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -80,3 +83,14 @@ def test_codes_held_out_documents(spark, sf_mid):
     rows = [r for r in document_scores(spark, sf_mid).collect() if r.held_out]
     bits = -sum(r.score for r in rows) * math.log2(10) / sum(size[r.doc_id] for r in rows)
     assert bits < 2.5  # per byte
+
+
+def test_missing_model_entries_are_an_error():
+    known, values = np.array([2, 5, 9]), np.array([0.2, 0.5, 0.9])
+    assert looked_up(np.array([9, 2, 2]), known, values).tolist() == [0.9, 0.2, 0.2]
+    assert looked_up(known[:0], known[:0], values[:0]).tolist() == []
+    for keys in ([3], [10], [2, 6]):
+        with pytest.raises(ValueError):
+            looked_up(np.array(keys), known, values)
+    with pytest.raises(ValueError):
+        looked_up(np.array([2]), known[:0], values[:0])
