@@ -9,8 +9,9 @@ similarity of the full sets decides on the rest.
 
 Copies are one class from the start. Each list's members are first compared with its most typical
 member, which joins most groups of near-copies at a cost in proportion to their size. Members that
-stay apart are then compared with all they may still link with, in blocks of bounded size whose
-tasks return no more links than they have members. No link between components is lost.
+stay apart meet again in the rarest shingles of their full sets, which few of them share, and are
+compared there in blocks of bounded size, whose tasks return no more links than they have members.
+No link between components is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadrisk.llm import ragged
@@ -203,23 +204,47 @@ class _Graph:
         """Full sets; one that fits into a sketch is its own sketch."""
         return self.sets.union(self.classes.where(F.col("n") <= SKETCH).select("node", "sketch"))
 
-    def _apart(self, roots: DataFrame) -> DataFrame:
-        """Links between members of a list that the first comparisons left in two components.
+    def _rarest(self, roots: DataFrame) -> DataFrame:
+        """``value``, ``node`` and ``root`` for the shingles in which classes of two components
+        must meet to be similar.
 
-        Around the largest component of each list gather all members outside it that meet it in
-        some list. These are the queries; they are compared with each other and the component.
+        Similar sets have ``percent`` per cent of each in common. So a class takes part only if other
+        components hold that many of its shingles, and all but that many, the rarest, suffice to
+        find its partners. Pages that share a template but differ in the rest drop out here.
         """
         members = (self.lists.select("value", "node").join(roots, "node", "left")
                    .select("value", "node", F.coalesce("root", "node").alias("root")))
+        apart = (members.groupBy("value").agg(F.count("*").alias("all"), F.min("root").alias("least"),
+                                              F.max("root").alias("most"))
+                 .where("least < most and all > 2")  # of two members, one was compared with the other
+                 .select("value"))
+        held = (members.join(apart, "value").select("node", "root").distinct()
+                .join(self._items().toDF("node", "items"), "node")
+                .select("node", "root", F.ceil(F.size("items") * self.percent / 100).alias("needed"),
+                        F.explode("items").alias("value")))
+        shared = (held.groupBy("value").agg(F.count("*").alias("known"), F.min("root").alias("least"),
+                                            F.max("root").alias("most"))
+                  .where("least < most").select("value", "known"))
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("known"), "value")
+        return stored(held.join(shared, "value")
+                      .withColumn("rank", F.row_number().over(commonest_first))
+                      .where("rank >= needed").select("value", "node", "root"), "rarest")
+
+    def _apart(self, roots: DataFrame) -> DataFrame:
+        """Links between members of a list that the first comparisons left in two components.
+
+        Those that may still link share one of the rarest shingles of their full sets. Around the
+        largest component that holds such a shingle gather all others that hold it. These are the
+        queries; they are compared with each other and the component.
+        """
+        members = self._rarest(roots)
         largest = (members.groupBy("value", "root").agg(F.count("*").alias("size"))
                    .groupBy("value").agg(F.max(F.struct("size", "root")).alias("x"),
-                                         F.count("*").alias("apart"), F.sum("size").alias("all"))
-                   .where("apart > 1 and all > 2")  # of two members, one was compared with the other
-                   .select("value", F.col("x.root").alias("hub")))
+                                         F.count("*").alias("apart"))
+                   .where("apart > 1").select("value", F.col("x.root").alias("hub")))
         outside = stored(members.join(largest, "value").where("root != hub")
                          .select("hub", "node", "root").distinct(), "apart")
-        core = self.lists.select("node").distinct().join(roots, "node", "left").select(
-            F.coalesce("root", "node").alias("hub"), "node")
+        core = members.select(F.col("root").alias("hub"), "node").distinct()
         hubs = outside.groupBy("hub").agg(F.count("*").alias("queries"))
         targets = outside.union(core.select("hub", "node", F.col("hub").alias("root")))
         blocks = (targets.groupBy("hub").agg(F.count("*").alias("targets")).join(hubs, "hub")

@@ -50,6 +50,17 @@ def test_groups_match_plain_version(spark, monkeypatch, block):
         assert r.kept == (r.doc_id == r.component_id)
 
 
+def test_pages_of_one_template_link_only_where_the_rest_agrees(spark):
+    template = [f"t{i}" for i in range(240)]
+    texts = []
+    for page in range(30):
+        own = [f"p{page}w{i}" for i in range(85)]
+        texts += [" ".join(template + own), " ".join(template + own[:80] + [f"end{page}"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, shingle_words=4).collect()}
+    assert found == dict(enumerate(plain(texts, 4)[1])) == {i: i - i % 2 for i in range(60)}
+
+
 def test_filter_keeps_one_row_of_each_group(spark):
     text = "a road was closed after two cars had met on the bridge"
     docs = spark.createDataFrame(
