@@ -7,7 +7,7 @@ for the classes with the largest remainders (ties to the smaller label).
 Rows of a class are ordered by a seeded hash, cut into buckets whose sizes are a small table at any
 scale. All buckets before the one that reaches the class's training size are training rows and all
 after it are test rows; only the rows of that one bucket per class are ranked. The table itself is
-never shuffled.
+read once and never shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadrisk.session import checkpoint_root
+from roadrisk.session import run_folder
 
 TRAIN, TEST = "train", "test"
 
@@ -53,15 +53,19 @@ def stratified_split(df: DataFrame, label: str, key: Sequence[str], test_fractio
     """``df`` with ``split_col`` set to ``'train'`` or ``'test'``, class proportions kept.
 
     ``key`` names columns that identify a row (rows equal in ``key`` must be identical), so the
-    split is the same however the input is partitioned. One job counts the rows of every class and
-    bucket and checkpoints that table (at most ``n_buckets`` rows per class) to the shared
-    checkpoint folder. The result is one pass that labels the rows of settled buckets where they
-    are, and a second that ranks about one row in ``n_buckets``.
+    split is the same however the input is partitioned. The rows are first written to the shared
+    checkpoint folder, so select only the columns needed. The rows of every class and bucket are
+    counted there (at most ``n_buckets`` counts per class). The result is one pass over the written
+    rows that labels those of settled buckets where they are, and a second that ranks about one row
+    in ``n_buckets``.
     """
+    spark = df.sparkSession
     hashed = F.xxhash64(F.lit(seed), *[F.col(k) for k in key])
     keyed = df.withColumn("__h", hashed).withColumn(
         "__bucket", F.pmod(F.col("__h"), F.lit(n_buckets)))
-    checkpoint_root(df.sparkSession)
+    path = run_folder(spark, "stratified_split")
+    keyed.write.parquet(path)
+    keyed = spark.read.schema(keyed.schema).parquet(path)
     bucket_sizes = keyed.groupBy(label, "__bucket").agg(
         F.count(F.lit(1)).alias("__size")).checkpoint()
     counts = {r[label]: r["n"] for r in

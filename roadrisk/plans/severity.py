@@ -164,6 +164,6 @@ SEVERITY_FEATURES_SQL = _features_sql(SEVERITY_CATEGORIES)
 
 def stratified_split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and test rows per severity class of the seeded 80/20 stratified split."""
-    labelled = label_severity(clean_reports(spark, tables_dir), SEVERITY)
+    labelled = label_severity(clean_reports(spark, tables_dir), SEVERITY).select(*KEY, "label")
     return split_counts(stratified_split(labelled, "label", KEY, 0.2, 42), "label").select(
         F.col("label").cast("int").alias("label"), "n_train", "n_test")
