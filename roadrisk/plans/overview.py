@@ -182,23 +182,26 @@ def data_overview(raw: DataFrame, clean: DataFrame, out_dir: str) -> DataFrame:
 
     ``result`` is one row: ``n_rows`` and ``n_columns`` of the clean table, its distinct areas
     and the severity summary. Beside it are the ten-row preview, the column types and the
-    missing-value profile of the raw table. One aggregate over the raw table yields both the
-    clean-table figures (rows are tested for completeness inside the aggregate) and the null
-    counts of every column; the preview is a per-partition top ten of ``clean``.
+    missing-value profile of the raw table. One grouping of the raw table by area and severity
+    yields both the clean-table figures (rows are tested for completeness inside the aggregate)
+    and the null counts of every column; the preview is a per-partition top ten of ``clean``.
     """
     spark = raw.sparkSession
     ok = complete_row(raw)
     # Figures about a column that the table lacks are null.
     area, sev = (F.col(c) if c in raw.columns else F.lit(None).cast("string")
                  for c in (AREA, SEVERITY))
-    row = raw.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        F.count_if(ok).alias("n_rows"),
-        F.count_distinct(F.when(ok, area)).alias("n_areas"),
-        F.count_if(ok & is_number(sev)).alias("n_numeric"),
-        F.avg(F.when(ok, parse_number(sev))).alias("mean"),
-        F.count_distinct(F.when(ok, sev)).alias("n_categories"),
-        *[F.count_if(F.col(c).isNull()).alias(f"__null_{i}") for i, c in enumerate(raw.columns)],
+    counts = {"__rows": F.count(F.lit(1)), "n_rows": F.count_if(ok),
+              "n_numeric": F.count_if(ok & is_number(sev)),
+              **{f"__null_{i}": F.count_if(F.col(c).isNull()) for i, c in enumerate(raw.columns)}}
+    groups = raw.groupBy(F.when(ok, area).alias("area"), F.when(ok, sev).alias("severity")).agg(
+        F.sum(F.when(ok, parse_number(sev))).alias("total"),
+        *[count.alias(name) for name, count in counts.items()])
+    row = groups.agg(
+        F.count_distinct("area").alias("n_areas"),
+        F.count_distinct("severity").alias("n_categories"),
+        F.try_divide(F.sum("total"), F.sum("n_numeric")).alias("mean"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts],
     ).first()
     has_area, has_severity = AREA in raw.columns, SEVERITY in raw.columns
     numeric = row["n_numeric"] > 0
