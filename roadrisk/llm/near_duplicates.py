@@ -132,7 +132,11 @@ def _first_row(id_column: str) -> Column:
 
 
 class _Graph:
-    """Classes of equal shingle sets, and the links found between them."""
+    """Classes of equal shingle sets, and the links found between them.
+
+    Figures per value are written before they are joined back: Spark splits the rows of a very
+    common value over several tasks only in joins whose inputs were not aggregated in the same stage.
+    """
 
     def __init__(self, docs: DataFrame, width: int, percent: int):
         self.width, self.percent = width, percent
@@ -214,17 +218,19 @@ class _Graph:
         """
         members = (self.lists.select("value", "node").join(roots, "node", "left")
                    .select("value", "node", F.coalesce("root", "node").alias("root")))
-        apart = (members.groupBy("value").agg(F.count("*").alias("all"), F.min("root").alias("least"),
-                                              F.max("root").alias("most"))
-                 .where("least < most and all > 2")  # of two members, one was compared with the other
-                 .select("value"))
+        apart = stored(
+            members.groupBy("value").agg(F.count("*").alias("all"), F.min("root").alias("least"),
+                                         F.max("root").alias("most"))
+            .where("least < most and all > 2")  # of two members, one was compared with the other
+            .select("value"), "apart")
         held = (members.join(apart, "value").select("node", "root").distinct()
                 .join(self._items().toDF("node", "items"), "node")
                 .select("node", "root", F.ceil(F.size("items") * self.percent / 100).alias("needed"),
                         F.explode("items").alias("value")))
-        shared = (held.groupBy("value").agg(F.count("*").alias("known"), F.min("root").alias("least"),
-                                            F.max("root").alias("most"))
-                  .where("least < most").select("value", "known"))
+        shared = stored(
+            held.groupBy("value").agg(F.count("*").alias("known"), F.min("root").alias("least"),
+                                      F.max("root").alias("most"))
+            .where("least < most").select("value", "known"), "shared")
         commonest_first = Window.partitionBy("node").orderBy(F.desc("known"), "value")
         return stored(held.join(shared, "value")
                       .withColumn("rank", F.row_number().over(commonest_first))
@@ -238,10 +244,11 @@ class _Graph:
         queries; they are compared with each other and the component.
         """
         members = self._rarest(roots)
-        largest = (members.groupBy("value", "root").agg(F.count("*").alias("size"))
-                   .groupBy("value").agg(F.max(F.struct("size", "root")).alias("x"),
-                                         F.count("*").alias("apart"))
-                   .where("apart > 1").select("value", F.col("x.root").alias("hub")))
+        largest = stored(
+            members.groupBy("value", "root").agg(F.count("*").alias("size"))
+            .groupBy("value").agg(F.max(F.struct("size", "root")).alias("x"),
+                                  F.count("*").alias("apart"))
+            .where("apart > 1").select("value", F.col("x.root").alias("hub")), "hubs")
         outside = stored(members.join(largest, "value").where("root != hub")
                          .select("hub", "node", "root").distinct(), "apart")
         core = members.select(F.col("root").alias("hub"), "node").distinct()
@@ -268,7 +275,8 @@ class _Graph:
 
     def linked(self) -> DataFrame:
         """``node`` and ``root`` of every class linked with a smaller one."""
-        pivots = self.lists.groupBy("value").agg(F.max(F.struct("typical", "node")).alias("pivot"))
+        pivots = stored(self.lists.groupBy("value").agg(
+            F.max(F.struct("typical", "node")).alias("pivot")), "pivots")
         pairs = (self.lists.join(pivots, "value")
                  .select(F.least("node", "pivot.node").alias("a"),
                          F.greatest("node", "pivot.node").alias("b")).where("a < b").distinct())
