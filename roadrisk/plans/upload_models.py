@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadrisk.functions import SEVERE_KEYWORDS, contains_any, day_number, hour_of_day, parse_number
 from roadrisk.operators import small_forests
@@ -27,11 +28,15 @@ from roadrisk.sources.uploads import (
 FEATURES = (TIME, DAY, "Sex_of_driver", "Type_of_vehicle", "Weather_conditions",
             "Light_conditions", "Road_surface_type")
 LEAST_ROWS = 10
-MODEL_SCHEMA = """
-    upload_id bigint, n_train bigint, n_test bigint, n_right bigint, reason string,
-    encoders array<struct<column_name: string, known: array<string>>>,
-    trees array<struct<feature: array<bigint>, cut: array<bigint>, share: array<double>>>,
-    predictions array<struct<line_no: int, label: int, prediction: int>>"""
+# What comes of an upload: one row of figures and encoders, then one per tree and one per test line. A
+# row stays small, however many uploads there are and however long they are.
+FITTED = pa.schema({
+    "upload_id": pa.int64(), "part": pa.string(),
+    "n_train": pa.int64(), "n_test": pa.int64(), "n_right": pa.int64(), "reason": pa.string(),
+    "encoders": pa.list_(pa.struct({"column_name": pa.string(), "known": pa.list_(pa.string())})),
+    "tree": pa.int32(), "feature": pa.list_(pa.int32()), "cut": pa.list_(pa.int32()),
+    "child": pa.list_(pa.int32()), "share": pa.list_(pa.float64()),
+    "line_no": pa.int32(), "label": pa.int32(), "prediction": pa.int32()})
 
 
 def label_per_upload(records: DataFrame) -> DataFrame:
@@ -49,18 +54,24 @@ def label_per_upload(records: DataFrame) -> DataFrame:
         "__median")
 
 
-def _fit_upload(rows: pd.DataFrame, num_trees: int) -> pd.DataFrame:
-    """Train and test one upload's forest; without one, ``reason`` says why."""
-    rows = rows.sort_values("line_no")
+def _fit_upload(table: pa.Table, num_trees: int) -> pa.Table:
+    """Train and test one upload's forest, as rows of ``FITTED``; without one, ``reason`` says why."""
+    rows = table.to_pandas().sort_values("line_no")
+    upload = rows["upload_id"].iloc[0]
+
+    def part(name: str, size: int, **columns) -> pa.Table:
+        columns = {"upload_id": [upload] * size, "part": [name] * size} | columns
+        return pa.table(columns, pa.schema([FITTED.field(c) for c in columns]))
+
+    def together(*parts: pa.Table) -> pa.Table:
+        return pa.concat_tables([FITTED.empty_table(), *parts], promote_options="default")
+
     labels = rows["label"].to_numpy(np.int64)
-    result = {"upload_id": rows["upload_id"].iloc[0], "n_train": None, "n_test": None,
-              "n_right": None, "reason": None, "encoders": None, "trees": None,
-              "predictions": None}
     columns = [c for c in FEATURES if rows[c].notna().all()]  # a column is there for all or none
     try:
         sizes = split_sizes({int(c): int(n) for c, n in zip(*np.unique(labels, return_counts=True))})
     except ValueError as problem:
-        return pd.DataFrame([result | {"reason": str(problem)}])
+        return together(part("model", 1, reason=[str(problem)]))
     # Codes follow the order of the values and cover all rows, as in the models of the reports.
     known, codes = zip(*(np.unique(rows[c].to_numpy(str), return_inverse=True) for c in columns))
     x = np.stack(codes, 1)
@@ -70,23 +81,23 @@ def _fit_upload(rows: pd.DataFrame, num_trees: int) -> pd.DataFrame:
         train[order[labels[order] == label][:n_train]] = True
     trees = small_forests.fit(x[train], labels[train], num_trees, seed=42)
     found = small_forests.predict(trees, x[~train])
-    result |= {
-        "n_train": int(train.sum()), "n_test": int((~train).sum()),
-        "n_right": int((found == labels[~train]).sum()),
-        "encoders": [{"column_name": c, "known": k.tolist()} for c, k in zip(columns, known)],
-        "trees": [{"feature": t.feature.tolist(), "cut": t.cut.tolist(), "share": t.share.tolist()}
-                  for t in trees],
-        "predictions": [{"line_no": int(n), "label": int(a), "prediction": int(b)} for n, a, b in
-                        zip(rows["line_no"].to_numpy()[~train], labels[~train], found)]}
-    return pd.DataFrame([result])
+    n_test = len(found)
+    return together(
+        part("model", 1, n_train=[len(rows) - n_test], n_test=[n_test],
+             n_right=[int((found == labels[~train]).sum())],
+             encoders=[[{"column_name": c, "known": k.tolist()} for c, k in zip(columns, known)]]),
+        part("tree", num_trees, tree=range(num_trees), **{
+            name: [getattr(t, name) for t in trees] for name in ("feature", "cut", "child", "share")}),
+        part("test", n_test, line_no=rows["line_no"].to_numpy()[~train], label=labels[~train],
+             prediction=found))
 
 
 def fit_upload_models(lines: DataFrame, out_dir: str, num_trees: int = 50) -> DataFrame:
     """Fit a forest on every accepted upload that allows one; one row per accepted upload.
 
-    Writes ``quarantine`` (over-long lines of rejected uploads), ``models`` (each fitted forest with
-    its category codes and feature list), ``test_predictions`` and ``without_model`` (with reasons)
-    under ``out_dir``. Uploads are files that people send, so one fits into a task; they are trained
+    Writes ``quarantine`` (over-long lines of rejected uploads), ``models`` (the category codes and
+    feature list of each fitted forest), ``trees`` (its trees, one a row), ``test_predictions`` and
+    ``without_model`` (with reasons) under ``out_dir``. Uploads are files that people send, so one fits into a task; they are trained
     in parallel, each by the task that holds its rows.
     """
     tokens = materialize(tokenize_lines(lines), os.path.join(out_dir, "fields"))
@@ -104,14 +115,18 @@ def fit_upload_models(lines: DataFrame, out_dir: str, num_trees: int = 50) -> Da
         TIME: F.when(F.col(TIME).isNotNull(), F.lpad(hour_of_day(TIME).cast("string"), 2, "0")),
         DAY: F.when(F.col(DAY).isNotNull(), day_number(DAY).cast("string"))}).drop(SEVERITY)
     fitted = materialize(
-        inputs.groupBy("upload_id").applyInPandas(lambda rows: _fit_upload(rows, num_trees),
-                                                  MODEL_SCHEMA), os.path.join(out_dir, "fitted"))
-
-    trained = fitted.where("trees IS NOT NULL")
-    write_table(trained.select("upload_id", "encoders", "trees"), os.path.join(out_dir, "models"))
-    write_table(trained.select("upload_id", F.inline("predictions")),
+        inputs.groupBy("upload_id").applyInArrow(lambda rows: _fit_upload(rows, num_trees),
+                                                 from_arrow_schema(FITTED)),
+        os.path.join(out_dir, "fitted"))
+
+    models = fitted.where("part = 'model'")
+    write_table(models.where("n_train IS NOT NULL").select("upload_id", "encoders"),
+                os.path.join(out_dir, "models"))
+    write_table(fitted.where("part = 'tree'").select(
+        "upload_id", "tree", "feature", "cut", "child", "share"), os.path.join(out_dir, "trees"))
+    write_table(fitted.where("part = 'test'").select("upload_id", "line_no", "label", "prediction"),
                 os.path.join(out_dir, "test_predictions"))
-    result = accepted.join(fitted.select("upload_id", "n_train", "n_test", "n_right", "reason"),
+    result = accepted.join(models.select("upload_id", "n_train", "n_test", "n_right", "reason"),
                            "upload_id", "left")
     reason = (F.when(~F.col("has_severity"), f"no column {SEVERITY}")
               .when(F.size("present") == 0, "no feature column")

@@ -105,6 +105,9 @@ def test_a_model_for_every_upload_that_allows_one(spark, sf_mid, tmp_path):
     for _, part in predictions.groupby("upload_id"):
         majority += part.label.value_counts().max()
     assert right >= majority - 0.1 * tested
+    kept = spark.read.parquet(os.path.join(out, "models"))
+    trees = spark.read.parquet(os.path.join(out, "trees")).groupBy("upload_id").count()
+    assert kept.join(trees, "upload_id").where("count = 50").count() == kept.count() == trees.count()
     reasons = spark.read.parquet(os.path.join(out, "without_model"))
     assert reasons.where("reason IS NULL").count() == 0
 
@@ -121,3 +124,10 @@ def test_forest_learns_a_rule_of_two_features():
 def test_forest_on_equal_rows_gives_the_commoner_label():
     x, y = np.zeros((30, 2), np.int64), np.array([1] * 20 + [0] * 10)
     assert small_forests.predict(small_forests.fit(x, y, 50, seed=1), x[:2]).tolist() == [1, 1]
+
+
+def test_a_kept_forest_is_no_larger_than_its_rows_need():
+    draw = np.random.default_rng(5)
+    x, y = draw.integers(0, 20, (40, 7)), draw.integers(0, 2, 40)
+    trees = small_forests.fit(x, y, 50, seed=1)
+    assert len(trees) == 50 and all(len(t.share) < 2 * len(x) for t in trees)
