@@ -27,10 +27,11 @@ from roadrisk.operators.features import (
     fit_feature_stages,
     input_columns,
 )
-from roadrisk.operators.metrics import accuracy
 from roadrisk.operators.split import TEST, TRAIN, stratified_split
+from roadrisk.session import run_folder
 
 KEY = ("report_id", "received_at")
+SHARES = 4
 
 
 @dataclass
@@ -64,22 +65,44 @@ def record_key(df: DataFrame, key: Sequence[str] = KEY) -> list[str]:
     return [c for c in key if c in df.columns]
 
 
-def spread(df: DataFrame, rows_per_partition: int = 1_000_000) -> DataFrame:
+def spread(df: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
     """The rows of ``df`` dealt evenly to all cores, in more partitions if there are many rows."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(max(2 * cores, df.count() // rows_per_partition))
 
 
+def weighted_rows(prepared: DataFrame, shares: int = SHARES) -> DataFrame:
+    """``prepared`` with equal rows put together and their number added as ``weight``.
+
+    Up to ``shares`` rows stand for equal ones. A tree draws its sample by rows, so a
+    very common kind of row is in every sample about as often as among all rows.
+    """
+    share = F.pmod(F.monotonically_increasing_id(), F.lit(shares)).alias("__share")
+    return prepared.select("*", share).groupBy(*prepared.columns, "__share").agg(
+        F.count(F.lit(1)).cast("double").alias("weight")).drop("__share")
+
+
+def write_weighted_rows(prepared: DataFrame) -> DataFrame:
+    """``weighted_rows`` as a table written to the shared checkpoint folder, to be read many times."""
+    path = run_folder(prepared.sparkSession, "forest_rows")
+    weighted = weighted_rows(prepared)
+    weighted.write.parquet(path)
+    return prepared.sparkSession.read.schema(weighted.schema).parquet(path)
+
+
 def grow_forest(prepared: DataFrame, label: str, num_trees: int, seed: int = 42,
                 max_depth: int = 10, feature_subset: str = "2", max_bins: int = 32
                 ) -> RandomForestClassificationModel:
-    """A forest fitted on a feature vector and a ``label`` column.
+    """A forest fitted on a feature vector and a ``label`` column, by a ``weight`` column if it is there.
 
-    It makes a pass over its rows per tree level, so these narrow rows are dealt out evenly first,
-    wherever they lay before.
+    Growing makes a pass over the rows per tree level. So equal rows are first put together: their
+    number follows the different features that occur, not the length of the table. They are dealt out
+    evenly, wherever they lay before.
     """
+    if "weight" not in prepared.columns:
+        prepared = write_weighted_rows(prepared.select(FEATURES_COLUMN, label))
     return RandomForestClassifier(
-        featuresCol=FEATURES_COLUMN, labelCol=label, numTrees=num_trees, seed=seed,
+        featuresCol=FEATURES_COLUMN, labelCol=label, weightCol="weight", numTrees=num_trees, seed=seed,
         maxDepth=max_depth, featureSubsetStrategy=feature_subset, maxBins=max_bins,
         cacheNodeIds=True, maxMemoryInMB=512).fit(spread(prepared))
 
@@ -127,8 +150,12 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ()) -> Data
 
 def evaluate(fitted: FittedForest) -> DataFrame:
     """One row: ``n_train``, ``n_test``, ``num_trees`` and test ``accuracy``."""
-    scored = score(fitted.model, fitted.test, keep=[fitted.label])
-    acc = accuracy(scored, fitted.label, "prediction")
+    # Equal rows get equal predictions, so each kind of row is scored once.
+    *stages, forest = fitted.model.stages
+    rows = weighted_rows(PipelineModel(stages=stages).transform(fitted.test).select(
+        FEATURES_COLUMN, fitted.label), shares=1)
+    right = F.when(F.col("prediction") == F.col(fitted.label), F.col("weight")).otherwise(0)
+    acc = forest.transform(rows).agg((F.sum(right) / F.sum("weight")).alias("accuracy"))
     sizes = fitted.split.agg(
         F.count_if(F.col("split") == TRAIN).cast("long").alias("n_train"),
         F.count_if(F.col("split") == TEST).cast("long").alias("n_test"))

@@ -22,7 +22,7 @@ from roadrisk.operators.features import (
     input_columns,
 )
 from roadrisk.operators.labels import label_severity
-from roadrisk.operators.models import grow_forest, save_model
+from roadrisk.operators.models import grow_forest, save_model, write_weighted_rows
 from roadrisk.plans.common import clean_reports
 from roadrisk.plans.output import materialize
 from roadrisk.session import run_folder
@@ -37,15 +37,18 @@ def cross_validate(rows: DataFrame, settings: Sequence[tuple[int, int]], folds:
                    at_once: int = FITS_AT_ONCE) -> dict[tuple[int, int], tuple[int, int]]:
     """Rows predicted and rows predicted right, for each setting of trees and depth.
 
-    ``rows`` has the feature vector, a double ``label`` and its ``fold`` from 0 on. It is read by every
-    fit, so it should be a written table. Several forests grow at once, since the upper levels of one
+    ``rows`` has the feature vector, a double ``label`` and its ``fold`` from 0 on. Equal rows of a fold
+    are put together first, since every fit reads them. Several forests grow at once, since the upper levels of one
     don't keep a cluster busy.
     """
+    rows = write_weighted_rows(rows)
+
     def right(task: tuple[tuple[int, int], int]) -> tuple[int, int]:
         (trees, depth), fold = task
         forest = grow_forest(rows.where(F.col("fold") != fold), "label", trees, max_depth=depth)
+        hit = F.when(F.col("prediction") == F.col("label"), F.col("weight")).otherwise(0)
         return tuple(forest.transform(rows.where(F.col("fold") == fold)).agg(
-            F.count(F.lit(1)), F.count_if(F.col("prediction") == F.col("label"))).first())
+            F.sum("weight").cast("long"), F.sum(hit).cast("long")).first())
 
     tasks = [(setting, fold) for setting in settings for fold in range(folds)]
     with ThreadPool(at_once) as pool:

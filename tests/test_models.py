@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from roadrisk.operators.features import AREA_CATEGORIES, SEVERITY_CATEGORIES
@@ -18,6 +19,7 @@ from roadrisk.operators.models import (
     held_out_predictions,
     score,
     spread,
+    weighted_rows,
 )
 from roadrisk.plans.common import clean_reports
 from roadrisk.plans.models import fit_severity_model, severity_model_by_month
@@ -132,6 +134,16 @@ def test_training_rows_lie_evenly_over_all_cores(spark):
     assert max(sizes) < 2 * min(sizes)
 
 
+def test_the_rows_of_a_forest_follow_the_kinds_of_reports_not_their_number(spark):
+    rows = spark.range(20_000).select(
+        array_to_vector(F.array((F.col("id") % 5).cast("double"))).alias("features"),
+        (F.col("id") % 2).cast("double").alias("label"))
+    weighted = weighted_rows(rows, shares=4)
+    assert weighted.count() <= 4 * 10
+    sums = weighted.groupBy("features", "label").agg(F.sum("weight").alias("n")).collect()
+    assert len(sums) == 10 and {r.n for r in sums} == {2000}
+
+
 def test_accuracy_by_month_covers_all_later_reports(spark, sf_mid):
     months = severity_model_by_month(spark, sf_mid).collect()
     later = clean_reports(spark, sf_mid).where("accident_date >= '2024-01-01'").count()
