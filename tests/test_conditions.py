@@ -6,7 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from roadrisk.plans.conditions import condition_sets
+from roadrisk.plans.conditions import condition_sets, count_sets, larger_sets
 
 
 def test_sets_equal_plain_counting(spark):
@@ -30,3 +30,13 @@ def test_sets_equal_plain_counting(spark):
     assert {(r.conditions, r.n, r.n_severe) for r in got} == expected and len(got) == len(expected)
     assert all(abs(r.lift - r.n_severe / r.n / (total / len(rows))) < 1e-9 for r in got)
     assert condition_sets(df.where("label = 0"), ["first"]).collect() == []
+
+
+def test_sets_are_counted_over_all_batches_and_grow_from_frequent_parts(spark):
+    rows = spark.range(30_001).selectExpr(
+        "id % 3 = 0 AS severe", "IF(id % 2 = 0, array(0, 2), array(1)) AS items").coalesce(1)
+    assert count_sets(rows, [(0,), (1,)], 3) == {(0,): (15_001, 5001), (1,): (15_000, 5000)}
+    assert count_sets(rows, [(0, 2), (0, 1)], 3) == {(0, 2): (15_001, 5001), (0, 1): (0, 0)}
+    # Items 0 and 1 are values of one column; of three items, every two must be frequent together.
+    assert larger_sets([(0,), (1,), (2,)], [0, 0, 1]) == [(0, 2), (1, 2)]
+    assert larger_sets([(0, 1), (0, 2), (1, 2), (0, 3)], [0, 1, 2, 3]) == [(0, 1, 2)]
