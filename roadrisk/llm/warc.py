@@ -17,6 +17,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceReader, EqualTo, Filte
                                     InputPartition, IsNotNull)
 from pyspark.sql.types import StructType
 
+from roadrisk.llm.storage import stored
 from roadrisk.session import run_folder
 from roadrisk.sources.tables import read_table
 
@@ -28,6 +29,7 @@ HEADERS = {"record_type": "WARC-Type", "record_id": "WARC-Record-ID",
 SCHEMA = ("record_type string, record_id string, target_uri string, refers_to string, "
           "payload_digest string, payload_bytes bigint")
 GROUP_BYTES = 128 << 20  # small archives are read together up to about this size
+MARK_BITS = 1 << 26  # size of the bitmap (8 MB) that finds pages which may have copies
 
 
 def base32_sha1(text: Column) -> Column:
@@ -38,6 +40,25 @@ def base32_sha1(text: Column) -> Column:
                        "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def with_copies(rows: DataFrame, copied: DataFrame, bits: int = MARK_BITS) -> DataFrame:
+    """``rows`` with the columns that ``copied`` has for their ``digest``, null where it has none.
+
+    A bitmap of fixed size marks the digests in ``copied``. Only marked rows are shuffled with their
+    payloads; all others can't have a match.
+    """
+    place = F.pmod(F.xxhash64("digest"), F.lit(bits))
+    bit = F.bitmap_bit_position(place)
+    marks = copied.groupBy(F.bitmap_bucket_number(place).alias("__bucket")).agg(
+        F.bitmap_construct_agg(bit).alias("__marks"))
+    byte = F.conv(F.hex(F.substring("__marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    marked = F.coalesce(F.getbit(byte.cast("int"), (bit % 8).cast("int")) == 1, F.lit(False))
+    checked = rows.withColumn("__bucket", F.bitmap_bucket_number(place)).join(
+        F.broadcast(marks), "__bucket", "left").withColumn("__marked", marked)
+    found = checked.where("__marked").select(rows.columns).join(copied, "digest", "left")
+    return found.unionByName(checked.where("NOT __marked").select(rows.columns),
+                             allowMissingColumns=True)
+
+
 def write_warc(pages: DataFrame, path: str, fetched: str | None = None) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as WARC files into the new folder ``path``.
 
@@ -49,9 +70,9 @@ def write_warc(pages: DataFrame, path: str, fetched: str | None = None) -> None:
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20")
                         .alias("url"), html.alias("html"), base32_sha1(html).alias("digest"))
-    copied = rows.groupBy("digest").agg(F.max("page_id").alias("largest"),
-                                        F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = rows.join(copied, "digest", "left")
+    copied = stored(rows.groupBy("digest").agg(F.max("page_id").alias("largest"), F.count("*").alias(
+        "n")).where("n > 1").drop("n"), "copied-pages")
+    rows = with_copies(rows, copied)
     again = F.col("largest").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("largest"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
                           "Content-Length: "), F.octet_length("html"), F.lit(END))

@@ -3,10 +3,11 @@
 import base64
 import hashlib
 
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import EqualTo
 
 from roadrisk.session import run_folder
-from roadrisk.llm.warc import WarcReader, archived_pages, read_warc, write_warc
+from roadrisk.llm.warc import WarcReader, archived_pages, read_warc, with_copies, write_warc
 
 PAGES = [(1, "http://a.example/x y\r\nz", "<p>é</p>\r\n\r\nWARC/1.1\r\n"), (2, None, "same"),
          (5, "u", "same"), (3, "v", "same"), (None, "w", "same"), (7, "e", None), (8, "f", ""),
@@ -49,3 +50,13 @@ def test_pages(spark, sf_small):
              "response" if largest[p.html] == p.page_id else "revisit",
              None if largest[p.html] == p.page_id else largest[p.html]) for p in pages}
     assert {tuple(r) for r in archived_pages(spark, sf_small).collect()} == want
+
+
+def test_copies_are_found_whatever_the_size_of_the_bitmap(spark):
+    rows = spark.range(1000).selectExpr("id AS page_id", "sha1(string(id % 990)) AS digest")
+    copied = rows.groupBy("digest").agg(F.max("page_id").alias("largest"), F.count("*").alias(
+        "n")).where("n > 1").drop("n")
+    want = rows.join(copied, "digest", "left").select("page_id", "digest", "largest")
+    for bits in (1 << 26, 64, 1):  # with one bit, every row has to be looked up
+        got = with_copies(rows, copied, bits).select(want.columns)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
