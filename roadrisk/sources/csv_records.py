@@ -68,7 +68,9 @@ def inferred_column_types(df: DataFrame) -> dict[str, str]:
         v = F.col(f"`{c}`")
         checks += [
             F.bool_and(v.isNull() | v.rlike(INTEGER_PATTERN)).alias(f"{c}\x00int"),
-            F.bool_and(v.isNull() | v.try_cast("bigint").isNotNull()).alias(f"{c}\x00fits"),
+            # Casting other text is slow: Spark makes and catches an exception for each value.
+            F.bool_and(F.when(v.rlike(INTEGER_PATTERN), v.try_cast("bigint").isNotNull())
+                       .otherwise(True)).alias(f"{c}\x00fits"),
             F.bool_and(v.isNull() | v.rlike(NUMBER_PATTERN)).alias(f"{c}\x00num"),
             F.bool_and(F.coalesce(v.isin(list(BOOLEAN_WORDS)), F.lit(False))).alias(f"{c}\x00bool"),
             F.count_if(v.isNull()).alias(f"{c}\x00nulls"),
