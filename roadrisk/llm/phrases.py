@@ -26,7 +26,7 @@ from roadrisk.sources.tables import read_table
 
 CHUNK_BYTES = 2 << 20
 SUMMARY_BYTES = 32 << 20  # texts for each partition of phrases; bounds the size of its summary
-HELD = 1 << 21  # phrases that a task gathers before it merges them or passes them on
+HELD = 1 << 20  # phrases that a task gathers before it merges them or passes them on
 FILTER_BITS = 1 << 28  # these bits (32 MB) tell tasks which phrases to count, whatever their number
 
 _KINDS = np.zeros(256, np.uint8)  # 0 part of a word, 1 space, 2 end of a piece
@@ -205,7 +205,7 @@ def frequent_filter(texts: DataFrame, longest: int, least: int, bits: int = FILT
             for row in batch.to_pylist():
                 own = summaries.setdefault(row["part"], Summary(capacity))
                 once = np.frombuffer(row["once"], np.uint32)
-                own.add(once, np.ones(len(once), np.int64))
+                own.add(once, np.broadcast_to(np.int64(1), len(once)))
                 own.add(np.frombuffer(row["more"], np.uint32),
                         np.frombuffer(row["counts"], np.uint32).astype(np.int64))
         for part, own in summaries.items():
@@ -216,8 +216,9 @@ def frequent_filter(texts: DataFrame, longest: int, least: int, bits: int = FILT
 
     table = np.zeros((parts, share // 8), np.uint8)
     # A row holds up to ``HELD`` phrases, so tasks must not be sent thousands of rows at once.
-    with rows_per_batch(texts.sparkSession, 16):
-        summaries = gathered.repartition(parts, "part").mapInArrow(
+    # Each part has a task of its own, since a hash would give some tasks several summaries to hold.
+    with rows_per_batch(texts.sparkSession, 8):
+        summaries = gathered.repartitionById(parts, "part").mapInArrow(
             summarise, "part int, found binary").collect()
     for part, found in summaries:
         table[part] = np.frombuffer(found, np.uint8)

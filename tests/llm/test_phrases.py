@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from roadrisk.llm import phrases
 from roadrisk.llm.phrases import Summary, collocations
@@ -108,3 +109,18 @@ def test_summary_keeps_every_frequent_item():
 
 def test_empty_table(spark):
     assert found(spark, []) == []
+
+
+def test_each_task_holds_one_summary(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SUMMARY_BYTES", 64)
+    texts = spark.range(200).selectExpr("'en' AS group", "concat('word', id, ' next') AS text")
+    own, by_id = [], type(texts).repartitionById
+
+    def dealt(df, parts, column):
+        out = by_id(df, parts, column)
+        own.extend(out.select(column, F.spark_partition_id()).distinct().collect())
+        return out
+
+    monkeypatch.setattr(type(texts), "repartitionById", dealt)
+    phrases.frequent_filter(texts, 2, 10)
+    assert len(own) > 8 and len({task for _, task in own}) == len(own)
