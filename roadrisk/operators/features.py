@@ -16,7 +16,7 @@ from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadrisk.functions import CLOCK_PATTERN, DAYS
+from roadrisk.functions import CLOCK_PATTERN, DAYS, day_number, hour_of_day
 
 AREA_CATEGORIES = ("Sex_of_driver", "Type_of_vehicle", "Weather_conditions")
 SEVERITY_CATEGORIES = AREA_CATEGORIES + ("Light_conditions", "Road_surface_type")
@@ -59,6 +59,17 @@ def feature_names(columns: Sequence[str], time_col: str = "Time",
     return [parsed.get(c) or encoded_name(c) for c in columns]
 
 
+def plain_inputs(df: DataFrame, time_col: str = "Time", day_col: str = "Day_of_week") -> DataFrame:
+    """``df`` with times cut to the hour and unknown weekdays replaced by the one they count as.
+
+    The model inputs stay the same, and rows that give equal inputs become equal in these columns.
+    """
+    days = F.array(*map(F.lit, DAYS))
+    plain = {time_col: F.concat(hour_of_day(time_col), F.lit(":00:00")),
+             day_col: F.element_at(days, day_number(day_col).cast("int"))}
+    return df.withColumns({c: value for c, value in plain.items() if c in df.columns})
+
+
 def fit_feature_stages(df: DataFrame, categories: Sequence[str], time_col: str = "Time",
                        day_col: str = "Day_of_week") -> PipelineModel:
     """Fit the feature stages on ``df`` and return them as one ``PipelineModel``.

@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,20 +27,24 @@ from roadrisk.operators.features import (
     feature_names,
     fit_feature_stages,
     input_columns,
+    plain_inputs,
 )
 from roadrisk.operators.split import TEST, TRAIN, stratified_split
-from roadrisk.session import run_folder
 
 KEY = ("report_id", "received_at")
-SHARES = 4
+SAMPLE_PARTS = 250_000
 
 
 @dataclass
 class FittedForest:
-    """A fitted model with the rows it was trained and tested on."""
+    """A fitted model with the rows it was trained and tested on.
+
+    ``kinds`` has these rows with equal ones put together (see ``weighted_rows``); they get equal predictions.
+    """
 
     model: PipelineModel
     split: DataFrame
+    kinds: DataFrame
     features: list[str]
     num_trees: int
     label: str = "label"
@@ -56,8 +61,14 @@ class FittedForest:
     def forest(self) -> RandomForestClassificationModel:
         return self.model.stages[-1]
 
+    def sizes(self) -> tuple[int, int]:
+        """The numbers of training and test rows."""
+        counts = self.kinds.groupBy("split").agg(F.sum("weight").cast("long").alias("n")).collect()
+        rows = {r["split"]: r["n"] for r in counts}
+        return rows[TRAIN], rows[TEST]
+
     def release(self) -> None:
-        self.split.unpersist()
+        self.kinds.unpersist()
 
 
 def record_key(df: DataFrame, key: Sequence[str] = KEY) -> list[str]:
@@ -65,46 +76,46 @@ def record_key(df: DataFrame, key: Sequence[str] = KEY) -> list[str]:
     return [c for c in key if c in df.columns]
 
 
-def spread(df: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
+def spread(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
     """The rows of ``df`` dealt evenly to all cores, in more partitions if there are many rows."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(max(2 * cores, df.count() // rows_per_partition))
 
 
-def weighted_rows(prepared: DataFrame, shares: int = SHARES) -> DataFrame:
-    """``prepared`` with equal rows put together and their number added as ``weight``.
+def in_shares(weighted: DataFrame, shares: Column) -> DataFrame:
+    """``weighted`` with each row dealt out to ``shares`` equal rows that divide its ``weight``."""
+    return weighted.withColumn("__shares", shares.cast("int")).withColumn(
+        "weight", F.col("weight") / F.col("__shares")).withColumn(
+        "__share", F.explode(F.sequence(F.lit(1), "__shares"))).drop("__shares", "__share")
 
-    Up to ``shares`` rows stand for equal ones. A tree draws its sample by rows, so a
-    very common kind of row is in every sample about as often as among all rows.
-    """
-    share = F.pmod(F.monotonically_increasing_id(), F.lit(shares)).alias("__share")
-    return prepared.select("*", share).groupBy(*prepared.columns, "__share").agg(
-        F.count(F.lit(1)).cast("double").alias("weight")).drop("__share")
 
+def weighted_rows(rows: DataFrame, shares: int = 1) -> DataFrame:
+    """``rows`` with equal rows put together and their number, or the sum of their weights, as ``weight``.
 
-def write_weighted_rows(prepared: DataFrame) -> DataFrame:
-    """``weighted_rows`` as a table written to the shared checkpoint folder, to be read many times."""
-    path = run_folder(prepared.sparkSession, "forest_rows")
-    weighted = weighted_rows(prepared)
-    weighted.write.parquet(path)
-    return prepared.sparkSession.read.schema(weighted.schema).parquet(path)
+    Up to ``shares`` rows stand for equal ones.
+    """
+    weight = F.sum("weight") if "weight" in rows.columns else F.count(F.lit(1)).cast("double")
+    together = rows.groupBy(*[c for c in rows.columns if c != "weight"]).agg(weight.alias("weight"))
+    return together if shares == 1 else in_shares(together, F.least(F.lit(shares), F.ceil("weight")))
 
 
 def grow_forest(prepared: DataFrame, label: str, num_trees: int, seed: int = 42,
                 max_depth: int = 10, feature_subset: str = "2", max_bins: int = 32
                 ) -> RandomForestClassificationModel:
-    """A forest fitted on a feature vector and a ``label`` column, by a ``weight`` column if it is there.
+    """A forest fitted on a feature vector, a ``label`` and a ``weight`` column (see ``weighted_rows``).
 
-    Growing makes a pass over the rows per tree level. So equal rows are first put together: their
-    number follows the different features that occur, not the length of the table. They are dealt out
-    evenly, wherever they lay before.
+    Growing makes a pass over the rows per tree level, so equal rows should be put together first: their
+    number follows the different features that occur, not the length of the table. A tree draws its sample
+    by rows. So that a common kind of row is in every sample about as often as among all rows, none
+    weighs more than one part in ``SAMPLE_PARTS`` of them all, or than a single row.
     """
-    if "weight" not in prepared.columns:
-        prepared = write_weighted_rows(prepared.select(FEATURES_COLUMN, label))
+    total = prepared.agg(F.sum("weight")).first()[0]
+    rows = in_shares(prepared.select(FEATURES_COLUMN, label, "weight"),
+                     F.ceil(F.col("weight") / max(1.0, total / SAMPLE_PARTS)))
     return RandomForestClassifier(
         featuresCol=FEATURES_COLUMN, labelCol=label, weightCol="weight", numTrees=num_trees, seed=seed,
         maxDepth=max_depth, featureSubsetStrategy=feature_subset, maxBins=max_bins,
-        cacheNodeIds=True, maxMemoryInMB=512).fit(spread(prepared))
+        cacheNodeIds=True, maxMemoryInMB=512).fit(spread(rows))
 
 
 def fit_forest(labelled: DataFrame, categories: Sequence[str], num_trees: int,
@@ -123,18 +134,19 @@ def fit_forest(labelled: DataFrame, categories: Sequence[str], num_trees: int,
         raise ValueError("no feature column to train on")
     key = record_key(labelled, key)
     rows = labelled.select(*dict.fromkeys([*key, label, *columns]))
-    split = stratified_split(rows, label, key or [label, *columns], test_fraction, seed).persist(
+    split = stratified_split(rows, label, key or [label, *columns], test_fraction, seed)
+    kinds = weighted_rows(plain_inputs(split.select(*dict.fromkeys([label, "split", *columns])))).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        stages = fit_feature_stages(split, categories)
-        prepared = stages.transform(split.where(F.col("split") == TRAIN)).select(
-            FEATURES_COLUMN, F.col(label).cast("double").alias(label))
+        stages = fit_feature_stages(kinds, categories)
+        prepared = stages.transform(kinds.where(F.col("split") == TRAIN)).select(
+            FEATURES_COLUMN, F.col(label).cast("double").alias(label), "weight")
         forest = grow_forest(prepared, label, num_trees, seed, max_depth, feature_subset, max_bins)
     except Exception:
-        split.unpersist()
+        kinds.unpersist()
         raise
     model = PipelineModel(stages=[*stages.stages, forest])
-    return FittedForest(model, split, feature_names(columns), num_trees, label)
+    return FittedForest(model, split, kinds, feature_names(columns), num_trees, label)
 
 
 def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -148,27 +160,34 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ()) -> Data
         vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
+def score_table(model: PipelineModel, df: DataFrame, keep: Sequence[str] = KEY) -> DataFrame:
+    """What ``score`` gives, for a table with many rows of equal model inputs.
+
+    Asking every tree costs more than a join, so each kind of row is scored once and joined to its rows.
+    """
+    indexers = [s for s in model.stages if isinstance(s, StringIndexerModel)]
+    columns = input_columns(df, [c for s in indexers for c in s.getInputCols()])
+    rows = plain_inputs(df.select(*dict.fromkeys([*keep, *columns])))
+    kinds = score(model, rows.select(*columns).distinct(), columns).withColumnsRenamed(
+        {c: f"__{c}" for c in columns})
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in columns]
+    return rows.join(kinds, same).select(*keep, "prediction", "probability")
+
+
 def evaluate(fitted: FittedForest) -> DataFrame:
     """One row: ``n_train``, ``n_test``, ``num_trees`` and test ``accuracy``."""
-    # Equal rows get equal predictions, so each kind of row is scored once.
-    *stages, forest = fitted.model.stages
-    rows = weighted_rows(PipelineModel(stages=stages).transform(fitted.test).select(
-        FEATURES_COLUMN, fitted.label), shares=1)
+    scored = fitted.model.transform(fitted.kinds.where(F.col("split") == TEST))
     right = F.when(F.col("prediction") == F.col(fitted.label), F.col("weight")).otherwise(0)
-    acc = forest.transform(rows).agg((F.sum(right) / F.sum("weight")).alias("accuracy"))
-    sizes = fitted.split.agg(
-        F.count_if(F.col("split") == TRAIN).cast("long").alias("n_train"),
-        F.count_if(F.col("split") == TEST).cast("long").alias("n_test"))
-    row = sizes.first()
-    return acc.select(F.lit(row["n_train"]).cast("long").alias("n_train"),
-                      F.lit(row["n_test"]).cast("long").alias("n_test"),
+    acc = scored.agg((F.sum(right) / F.sum("weight")).alias("accuracy"))
+    n_train, n_test = fitted.sizes()
+    return acc.select(F.lit(n_train).cast("long").alias("n_train"), F.lit(n_test).cast("long").alias("n_test"),
                       F.lit(fitted.num_trees).cast("int").alias("num_trees"), "accuracy")
 
 
 def held_out_predictions(fitted: FittedForest, key: Sequence[str] = KEY) -> DataFrame:
     """The held-out rows: the columns of ``key`` they have, true ``label`` and ``prediction``."""
     key = record_key(fitted.split, key)
-    scored = score(fitted.model, fitted.test, keep=[*key, fitted.label])
+    scored = score_table(fitted.model, fitted.test, keep=[*key, fitted.label])
     return scored.select(*key, F.col(fitted.label).cast("int").alias("label"), "prediction")
 
 

@@ -20,12 +20,12 @@ from roadrisk.operators.features import (
     SEVERITY_CATEGORIES,
     fit_feature_stages,
     input_columns,
+    plain_inputs,
 )
 from roadrisk.operators.frequency import frequencies
 from roadrisk.operators.labels import label_severity
 from roadrisk.operators.metrics import confusion_matrix, per_class_scores
 from roadrisk.operators.models import (
-    KEY,
     FittedForest,
     evaluate,
     feature_importance,
@@ -35,6 +35,8 @@ from roadrisk.operators.models import (
     save_model,
     held_out_predictions,
     score,
+    score_table,
+    weighted_rows,
 )
 from roadrisk.operators.risk import (
     group_size_buckets,
@@ -127,7 +129,7 @@ def saved_model_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = save_model(fitted.model, os.path.join(out, "model"))
     fitted.release()
     reloaded = load_model(path)
-    return materialize(score(reloaded, clean, keep=KEY), os.path.join(out, "scores"))
+    return materialize(score_table(reloaded, clean), os.path.join(out, "scores"))
 
 
 def score_reports(model_path: str, reports: DataFrame, out_path: str) -> DataFrame:
@@ -136,7 +138,7 @@ def score_reports(model_path: str, reports: DataFrame, out_path: str) -> DataFra
     Nulls and categories unseen in training get the extra code the encoders keep for them, so
     every row is scored.
     """
-    return materialize(score(load_model(model_path), reports, keep=KEY), out_path)
+    return materialize(score_table(load_model(model_path), reports), out_path)
 
 
 def score_incoming_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,23 +161,23 @@ def severity_model_by_month(spark: SparkSession, tables_dir: str, trained_until:
     """
     out = run_folder(spark, "severity_model_by_month")
     labelled = label_severity(clean_reports(spark, tables_dir), SEVERITY)
-    rows = materialize(labelled.select(
-        "accident_date", "label", *input_columns(labelled, SEVERITY_CATEGORIES)),
-        os.path.join(out, "labelled"))
     early = F.col("accident_date") < F.lit(trained_until).cast("date")
-    train = rows.where(early)
-    if len(train.take(10)) < 10:
+    rows = materialize(weighted_rows(plain_inputs(labelled.select(
+        F.trunc("accident_date", "month").alias("month"), early.alias("early"), "label",
+        *input_columns(labelled, SEVERITY_CATEGORIES)))), os.path.join(out, "labelled"))
+    train = weighted_rows(rows.where("early").drop("month", "early"))
+    if (train.agg(F.sum("weight")).first()[0] or 0) < 10:
         raise ValueError("need at least 10 reports to train on")
     stages = fit_feature_stages(train, SEVERITY_CATEGORIES)
     forest = grow_forest(stages.transform(train).select(
-        FEATURES_COLUMN, F.col("label").cast("double").alias("label")), "label", SEVERITY_TREES)
+        FEATURES_COLUMN, F.col("label").cast("double").alias("label"), "weight"), "label", SEVERITY_TREES)
     model = PipelineModel(stages=[*stages.stages, forest])
     save_model(model, os.path.join(out, "model"))
-    scored = score(model, rows.where(~early), keep=["accident_date", "label"])
-    return materialize(scored.groupBy(F.trunc("accident_date", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("label").alias("n_severe"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")),
-        os.path.join(out, "months"))
+    scored = score(model, rows.where("NOT early"), keep=["month", "label", "weight"])
+    right = F.when(F.col("prediction") == F.col("label"), F.col("weight")).otherwise(0)
+    return materialize(scored.groupBy("month").agg(
+        F.sum("weight").cast("long").alias("n"), F.sum(F.col("weight") * F.col("label")).cast("long").alias("n_severe"),
+        (F.sum(right) / F.sum("weight")).alias("accuracy")), os.path.join(out, "months"))
 
 
 def severity_prediction(clean: DataFrame, out_dir: str) -> DataFrame:
@@ -196,9 +198,7 @@ def severity_prediction(clean: DataFrame, out_dir: str) -> DataFrame:
         write_table(feature_importance(fitted.forest, fitted.features, spark),
                     os.path.join(out_dir, "feature_importance"))
         write_table(frequencies(clean, SEVERITY), os.path.join(out_dir, "severity_distribution"))
-        sizes = fitted.split.agg(
-            F.count_if(F.col("split") == "train").cast("long").alias("n_train"),
-            F.count_if(F.col("split") == "test").cast("long").alias("n_test")).first()
+        n_train, n_test = fitted.sizes()
     finally:
         fitted.release()
     total = F.sum("n")
@@ -210,7 +210,7 @@ def severity_prediction(clean: DataFrame, out_dir: str) -> DataFrame:
                         F.first("recall").alias("recall_1"))
     row = {**acc.first().asDict(), **one.first().asDict()}
     return spark.createDataFrame(
-        [(sizes["n_train"], sizes["n_test"], row["accuracy"],
+        [(n_train, n_test, row["accuracy"],
           float(row["precision_1"] or 0.0), float(row["recall_1"] or 0.0))],
         "n_train bigint, n_test bigint, accuracy double, precision_1 double, recall_1 double")
 

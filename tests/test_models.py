@@ -18,6 +18,7 @@ from roadrisk.operators.models import (
     save_model,
     held_out_predictions,
     score,
+    score_table,
     spread,
     weighted_rows,
 )
@@ -144,6 +145,24 @@ def test_the_rows_of_a_forest_follow_the_kinds_of_reports_not_their_number(spark
     assert len(sums) == 10 and {r.n for r in sums} == {2000}
 
 
+def test_reports_with_equal_inputs_are_put_together_before_training(spark):
+    # Made-up reports that differ in minute and label only.
+    df = _small(spark, 400, [0, 1]).withColumn("Time", F.format_string("7:%d:00", F.col("report_id") % 60))
+    fitted = fit_forest(df, SEVERITY_CATEGORIES, 2)
+    try:
+        assert fitted.kinds.count() == 4  # two labels, in training and held out
+        assert fitted.sizes() == (320, 80)
+    finally:
+        fitted.release()
+
+
+def test_a_table_scored_by_kind_gets_the_scores_of_its_rows(spark, severity_fit, sf_small):
+    incoming, keys = read_incoming_reports(spark, sf_small), ["report_id", "received_at"]
+    by_row = score(severity_fit.model, incoming, keys).collect()
+    by_kind = score_table(severity_fit.model, incoming, keys).collect()
+    assert sorted(map(tuple, by_kind), key=repr) == sorted(map(tuple, by_row), key=repr)
+
+
 def test_accuracy_by_month_covers_all_later_reports(spark, sf_mid):
     months = severity_model_by_month(spark, sf_mid).collect()
     later = clean_reports(spark, sf_mid).where("accident_date >= '2024-01-01'").count()
