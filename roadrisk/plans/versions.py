@@ -13,7 +13,7 @@ from roadrisk.operators.versions import (
     merge_feeds,
 )
 from roadrisk.plans.common import PARTNER_SQL, REPORTS_SQL
-from roadrisk.plans.output import write_table
+from roadrisk.plans.output import exists, write_table
 from roadrisk.session import run_folder
 from roadrisk.sources.schemas import ACCIDENT_REPORTS
 from roadrisk.sources.tables import read_partner_reports, read_reports
@@ -28,11 +28,14 @@ def merge_into_curated(batch: DataFrame, path: str) -> DataFrame:
     """Upsert a batch of report versions into the curated table at ``path`` and return the table.
 
     The batch's newest versions are appended, so the cost follows the batch. Which version is current
-    is decided on reading: batches may come in any order, or again after a failure.
+    is decided on reading: batches may come in any order, or again after a failure. A first batch is
+    the table as it is.
     """
+    spark = batch.sparkSession
+    first = not exists(spark, path)
     rows = latest_versions(batch.select(*ACCIDENT_REPORTS.fieldNames()))
     write_table(rows, path, mode="append")
-    return read_curated(batch.sparkSession, path)
+    return spark.read.schema(ACCIDENT_REPORTS).parquet(path) if first else read_curated(spark, path)
 
 
 def curate_report_versions(spark: SparkSession, tables_dir: str,

@@ -34,3 +34,11 @@ def test_merged_feeds_law(spark, sf_small):
                 + partner.select("partner_report_id").distinct().count())
     assert merged.count() == expected
     assert merged.where("source = 'police' AND agency IS NOT NULL").count() == 0
+
+
+def test_versions_of_a_first_batch_are_compared_once(spark, sf_small, tmp_path, capsys):
+    reports = read_reports(spark, sf_small)
+    merged = merge_into_curated(reports, str(tmp_path / "curated"))
+    assert rows_of(merged) == rows_of(latest_versions(reports))
+    merged.explain()
+    assert "Exchange" not in capsys.readouterr().out
