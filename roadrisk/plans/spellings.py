@@ -65,13 +65,16 @@ def standardise_spellings(spark: SparkSession, tables_dir: str, out_dir: str | N
                           ) -> DataFrame:
     """Elect a standard spelling for each category, and write both feeds with it.
 
-    Writes ``spellings`` (the result), ``accident_reports`` and ``partner_reports``.
+    Writes ``spellings`` (the result), ``accident_reports`` and ``partner_reports``. The values that
+    change are few among millions of free texts. They are written as ``changed`` as well, so that Spark
+    knows how small that list is and broadcasts it, instead of bringing equal values into one task.
     """
     out = out_dir or run_folder(spark, "standardise_spellings")
     police, partner = read_reports(spark, tables_dir), read_partner_reports(spark, tables_dir)
     spellings = materialize(standard_spellings(police, partner), os.path.join(out, "spellings"))
+    changed = materialize(spellings.where("value <> standard"), os.path.join(out, "changed"))
     for name, feed in (("accident_reports", police), ("partner_reports", partner)):
-        write_table(with_standard_spellings(feed, spellings), os.path.join(out, name))
+        write_table(with_standard_spellings(feed, changed), os.path.join(out, name))
     return spellings
 
 
