@@ -99,23 +99,29 @@ def weighted_rows(rows: DataFrame, shares: int = 1) -> DataFrame:
     return together if shares == 1 else in_shares(together, F.least(F.lit(shares), F.ceil("weight")))
 
 
-def grow_forest(prepared: DataFrame, label: str, num_trees: int, seed: int = 42,
+def training_rows(prepared: DataFrame, label: str) -> DataFrame:
+    """Rows to grow forests on, from a feature vector, a ``label`` and a ``weight`` (see ``weighted_rows``).
+
+    A tree draws its sample by rows. So that a common kind of row is in every sample about as often as
+    among all rows, none weighs more than one part in ``SAMPLE_PARTS`` of them all, or than a single row.
+    """
+    total = prepared.agg(F.sum("weight")).first()[0]
+    return spread(in_shares(prepared.select(FEATURES_COLUMN, label, "weight"),
+                            F.ceil(F.col("weight") / max(1.0, total / SAMPLE_PARTS))))
+
+
+def grow_forest(rows: DataFrame, label: str, num_trees: int, seed: int = 42,
                 max_depth: int = 10, feature_subset: str = "2", max_bins: int = 32
                 ) -> RandomForestClassificationModel:
-    """A forest fitted on a feature vector, a ``label`` and a ``weight`` column (see ``weighted_rows``).
+    """A forest fitted on ``training_rows``.
 
     Growing makes a pass over the rows per tree level, so equal rows should be put together first: their
-    number follows the different features that occur, not the length of the table. A tree draws its sample
-    by rows. So that a common kind of row is in every sample about as often as among all rows, none
-    weighs more than one part in ``SAMPLE_PARTS`` of them all, or than a single row.
+    number follows the different features that occur, not the length of the table.
     """
-    total = prepared.agg(F.sum("weight")).first()[0]
-    rows = in_shares(prepared.select(FEATURES_COLUMN, label, "weight"),
-                     F.ceil(F.col("weight") / max(1.0, total / SAMPLE_PARTS)))
     return RandomForestClassifier(
         featuresCol=FEATURES_COLUMN, labelCol=label, weightCol="weight", numTrees=num_trees, seed=seed,
         maxDepth=max_depth, featureSubsetStrategy=feature_subset, maxBins=max_bins,
-        cacheNodeIds=True, maxMemoryInMB=512).fit(spread(rows))
+        cacheNodeIds=True, maxMemoryInMB=512).fit(rows)
 
 
 def fit_forest(labelled: DataFrame, categories: Sequence[str], num_trees: int,
@@ -141,7 +147,7 @@ def fit_forest(labelled: DataFrame, categories: Sequence[str], num_trees: int,
         stages = fit_feature_stages(kinds, categories)
         prepared = stages.transform(kinds.where(F.col("split") == TRAIN)).select(
             FEATURES_COLUMN, F.col(label).cast("double").alias(label), "weight")
-        forest = grow_forest(prepared, label, num_trees, seed, max_depth, feature_subset, max_bins)
+        forest = grow_forest(training_rows(prepared, label), label, num_trees, seed, max_depth, feature_subset, max_bins)
     except Exception:
         kinds.unpersist()
         raise

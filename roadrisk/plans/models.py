@@ -36,6 +36,7 @@ from roadrisk.operators.models import (
     held_out_predictions,
     score,
     score_table,
+    training_rows,
     weighted_rows,
 )
 from roadrisk.operators.risk import (
@@ -169,8 +170,9 @@ def severity_model_by_month(spark: SparkSession, tables_dir: str, trained_until:
     if (train.agg(F.sum("weight")).first()[0] or 0) < 10:
         raise ValueError("need at least 10 reports to train on")
     stages = fit_feature_stages(train, SEVERITY_CATEGORIES)
-    forest = grow_forest(stages.transform(train).select(
-        FEATURES_COLUMN, F.col("label").cast("double").alias("label"), "weight"), "label", SEVERITY_TREES)
+    forest = grow_forest(training_rows(stages.transform(train).select(
+        FEATURES_COLUMN, F.col("label").cast("double").alias("label"), "weight"), "label"),
+        "label", SEVERITY_TREES)
     model = PipelineModel(stages=[*stages.stages, forest])
     save_model(model, os.path.join(out, "model"))
     scored = score(model, rows.where("NOT early"), keep=["month", "label", "weight"])

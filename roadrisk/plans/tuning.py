@@ -23,7 +23,7 @@ from roadrisk.operators.features import (
     plain_inputs,
 )
 from roadrisk.operators.labels import label_severity
-from roadrisk.operators.models import grow_forest, save_model, weighted_rows
+from roadrisk.operators.models import grow_forest, save_model, spread, training_rows, weighted_rows
 from roadrisk.plans.common import clean_reports
 from roadrisk.plans.output import materialize
 from roadrisk.session import run_folder
@@ -39,13 +39,14 @@ def cross_validate(rows: DataFrame, settings: Sequence[tuple[int, int]], folds:
     """Rows predicted and rows predicted right, for each setting of trees and depth.
 
     ``rows`` has the feature vector, a double ``label``, its ``fold`` from 0 on and maybe a ``weight``. Equal
-    rows are put together first, since several fits read them. Several forests grow at once, since the upper
-    levels of one don't keep a cluster busy.
+    rows are put together and dealt out once per fold, since several fits read them. Several forests grow at
+    once, since the upper levels of one don't keep a cluster busy.
     """
     kept = StorageLevel.MEMORY_AND_DISK
-    tests = [weighted_rows(rows.where(F.col("fold") == fold)).persist(kept) for fold in range(folds)]
-    trains = [weighted_rows(rows.where(F.col("fold") != fold).drop("fold")).persist(kept)
-              for fold in range(folds)]
+    tests = [spread(weighted_rows(rows.where(F.col("fold") == fold))).persist(kept)
+             for fold in range(folds)]
+    trains = [training_rows(weighted_rows(rows.where(F.col("fold") != fold).drop("fold")), "label")
+              .persist(kept) for fold in range(folds)]
 
     def right(task: tuple[tuple[int, int], int]) -> tuple[int, int]:
         (trees, depth), fold = task
@@ -84,7 +85,8 @@ def tune_severity_model(spark: SparkSession, tables_dir: str,
         os.path.join(out, "features"))
     counts = cross_validate(rows, settings)
     best = min(settings, key=lambda s: (-counts[s][1], s))
-    forest = grow_forest(weighted_rows(rows.drop("fold")), "label", best[0], max_depth=best[1])
+    forest = grow_forest(training_rows(weighted_rows(rows.drop("fold")), "label"), "label", best[0],
+                         max_depth=best[1])
     save_model(PipelineModel(stages=[*stages.stages, forest]), os.path.join(out, "model"))
     return spark.createDataFrame(
         [(*s, counts[s][0], counts[s][1] / counts[s][0], s == best) for s in settings],

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from roadrisk.operators.models import load_model, score
+from roadrisk.operators.models import load_model, score, training_rows
 from roadrisk.plans import tuning
 from roadrisk.plans.common import clean_reports
 
@@ -33,6 +33,15 @@ def test_each_row_is_predicted_by_forests_that_did_not_see_its_fold(spark):
     assert tuning.cross_validate(table, [(3, 2)], folds=2) == {(3, 2): (80, 0)}
 
 
+def test_settings_share_the_training_rows_of_a_fold(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(tuning, "training_rows", lambda *a: dealt.append(a) or training_rows(*a))
+    table = spark.createDataFrame([(Vectors.dense([i % 5]), float(i % 2), i % 3) for i in range(60)],
+                                  ["features", "label", "fold"])
+    counts = tuning.cross_validate(table, [(2, 1), (2, 2), (3, 2)], folds=3)
+    assert [n for n, _ in counts.values()] == [60, 60, 60] and len(dealt) == 3
+
+
 def test_too_few_reports(spark, sf_small, monkeypatch):
     monkeypatch.setattr(tuning, "clean_reports", lambda *a: clean_reports(*a).limit(9))
     with pytest.raises(ValueError):
