@@ -45,8 +45,9 @@ def cross_validate(rows: DataFrame, settings: Sequence[tuple[int, int]], folds:
     kept = StorageLevel.MEMORY_AND_DISK
     tests = [spread(weighted_rows(rows.where(F.col("fold") == fold))).persist(kept)
              for fold in range(folds)]
-    trains = [training_rows(weighted_rows(rows.where(F.col("fold") != fold).drop("fold")), "label")
-              .persist(kept) for fold in range(folds)]
+    others = [weighted_rows(rows.where(F.col("fold") != fold).drop("fold")).persist(kept)
+              for fold in range(folds)]
+    trains = [training_rows(table, "label").persist(kept) for table in others]
 
     def right(task: tuple[tuple[int, int], int]) -> tuple[int, int]:
         (trees, depth), fold = task
@@ -58,7 +59,7 @@ def cross_validate(rows: DataFrame, settings: Sequence[tuple[int, int]], folds:
     tasks = [(setting, fold) for setting in settings for fold in range(folds)]
     with ThreadPool(at_once) as pool:
         counts = pool.map(inheritable_thread_target(rows.sparkSession)(right), tasks, chunksize=1)
-    for table in (*tests, *trains):
+    for table in (*tests, *trains, *others):
         table.unpersist()
     return {s: tuple(map(sum, zip(*(c for (own, _), c in zip(tasks, counts) if own == s))))
             for s in settings}
